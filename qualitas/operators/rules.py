@@ -4,8 +4,9 @@ A row fails only when the predicate is TRUE; a NULL predicate (for example a com
 a NULL value) does not fail. Predicates are built lazily, because a Spark ``Column`` needs a
 running session, so presets can be declared at import time.
 
-Floating columns go through ``nan_as_null`` first: in Spark NaN sorts above every number, so
-``NaN > 5`` would otherwise fail a range rule.
+In Spark NaN sorts above every number, so ``NaN > 5`` is TRUE; rules that test "above" add an
+``isnan`` guard, while "below" comparisons need none. Comparisons stay plain so that a filter
+on a rule reaches the Parquet scan as a pushed filter.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ..functions.columns import as_date, blank, col, full_match, nan_as_null, not_blank
+from ..functions.columns import as_date, blank, col, full_match, not_blank
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,11 @@ class Rule:
         """Strict boolean: TRUE for failing rows, FALSE otherwise (never NULL)."""
         return F.coalesce(self.build(), F.lit(False))
 
+    def where(self) -> Column:
+        """Filter condition for failing rows (a NULL predicate drops the row, like FALSE);
+        kept bare so its comparisons can be pushed into the scan."""
+        return self.build()
+
 
 def not_blank_rule(name: str, column: str) -> Rule:
     """Fails when the value is NULL or empty after trimming spaces."""
@@ -56,28 +62,33 @@ def none_missing_rule(name: str, columns: Sequence[str]) -> Rule:
     return Rule(name, build, cols)
 
 
+def _not_nan(c: str) -> Column:
+    return ~F.isnan(col(c))
+
+
 def at_least_rule(name: str, column: str, low: float) -> Rule:
-    """Fails when the value is below ``low``; NULL and NaN pass."""
-    return Rule(name, lambda: nan_as_null(column) < F.lit(low), (column,))
+    """Fails when the value is below ``low``; NULL and NaN pass (NaN sorts above numbers).
+
+    Written as a plain comparison so a filter on it reaches the Parquet scan."""
+    return Rule(name, lambda: col(column) < F.lit(low), (column,))
 
 
 def at_most_rule(name: str, column: str, high: float) -> Rule:
     """Fails when the value is above ``high``; NULL and NaN pass."""
-    return Rule(name, lambda: nan_as_null(column) > F.lit(high), (column,))
+    return Rule(name, lambda: (col(column) > F.lit(high)) & _not_nan(column), (column,))
 
 
 def within_rule(name: str, column: str, low: float, high: float) -> Rule:
     """Fails when the value lies outside ``[low, high]``; NULL and NaN pass."""
-    return Rule(name, lambda: ~nan_as_null(column).between(low, high), (column,))
+    return Rule(name, lambda: ((col(column) < F.lit(low)) | (col(column) > F.lit(high))) & _not_nan(column), (column,))
 
 
 def ordered_rule(name: str, low_column: str, high_column: str, numeric: bool = True) -> Rule:
     """Fails when both values are present and ``low_column > high_column``."""
 
     def build() -> Column:
-        low = nan_as_null(low_column) if numeric else col(low_column)
-        high = nan_as_null(high_column) if numeric else col(high_column)
-        return low > high
+        out = col(low_column) > col(high_column)
+        return out & _not_nan(low_column) & _not_nan(high_column) if numeric else out
 
     return Rule(name, build, (low_column, high_column))
 
@@ -92,7 +103,7 @@ def keyword_floor_rule(name: str, text_column: str, keywords: Sequence[str], amo
         hit = F.lit(False)
         for w in words:
             hit = hit | text.contains(w)
-        return hit & (nan_as_null(amount_column) < F.lit(floor))
+        return hit & (col(amount_column) < F.lit(floor))
 
     return Rule(name, build, (text_column, amount_column))
 

@@ -200,7 +200,7 @@ SELECT record_id, email FROM customer_accounts WHERE email IS NOT NULL AND NOT (
 def invalid_emails_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """E-mails lacking a character each side of '@' and of a later dot."""
     rule = like_rule("invalid_email_strict", "email", P.STRICT_EMAIL_PATTERN)
-    return _customers(spark, data_dir).filter(rule.fails()).select("record_id", "email")
+    return _customers(spark, data_dir).filter(rule.where()).select("record_id", "email")
 
 
 DUPLICATE_EMAIL_SQL = """

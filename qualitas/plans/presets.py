@@ -166,6 +166,6 @@ def senior_grade_rule() -> Rule:
     """Rows whose grade mentions 'senior' (any case) with maximum pay under the floor."""
     return predicate_rule(
         "senior_grade_low_pay",
-        lambda: col("grade").ilike("%senior%") & (F.when(~F.isnan("payscale_max"), F.col("payscale_max")) < SENIOR_PAY_FLOOR),
+        lambda: col("grade").ilike("%senior%") & (col("payscale_max") < F.lit(SENIOR_PAY_FLOOR)),
         ("grade", "payscale_max"),
     )

@@ -94,7 +94,7 @@ def senior_grade_low_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     rule = P.senior_grade_rule()
     return (
         _workforce(spark, data_dir)
-        .filter(rule.fails())
+        .filter(rule.where())
         .select("record_id", "grade", "generic_job_title", "payscale_min", "payscale_max")
         .orderBy("payscale_max")
     )
@@ -109,7 +109,7 @@ GROUP BY parent_department ORDER BY invalid_fte_rows DESC
 
 def invalid_fte_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with FTE outside 0 to 1.5 per parent department, largest first."""
-    rows = _workforce(spark, data_dir).filter(P.FTE_OUT_OF_RANGE.fails())
+    rows = _workforce(spark, data_dir).filter(P.FTE_OUT_OF_RANGE.where())
     return rows.groupBy("parent_department").agg(F.count(F.lit(1)).alias("invalid_fte_rows")).orderBy(
         F.col("invalid_fte_rows").desc()
     )
@@ -124,7 +124,7 @@ GROUP BY organisation ORDER BY invalid_pay_rows DESC
 
 def pay_inversions_by_organisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose minimum pay exceeds the maximum, per organisation, largest first."""
-    rows = _workforce(spark, data_dir).filter(P.PAY_INVERSION.fails())
+    rows = _workforce(spark, data_dir).filter(P.PAY_INVERSION.where())
     return rows.groupBy("organisation").agg(F.count(F.lit(1)).alias("invalid_pay_rows")).orderBy(
         F.col("invalid_pay_rows").desc()
     )

@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.columns import MICROS_PER_DAY
 
@@ -83,6 +84,12 @@ def ensure_table(spark: SparkSession, path: str, seed: DataFrame, partition_cols
         replace_table(seed, path, partition_cols)
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a store; with ``schema`` an existing but empty store reads as no rows."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
+
+
 def upsert(
     spark: SparkSession,
     new_rows: DataFrame,
@@ -98,12 +105,12 @@ def upsert(
     if not path_exists(spark, path):
         replace_table(new_rows, path, [partition_col])
         return
-    existing = spark.read.parquet(path)
+    existing = read_parquet(spark, path, new_rows.schema)
     touched = new_rows.select(partition_col).distinct()
     keys = new_rows.select(*key_cols).distinct()
     kept = existing.join(touched, partition_col, "left_semi").join(keys, key_cols, "left_anti")
     merged = kept.unionByName(new_rows.select(*existing.columns))
     stage = staging_path(path)
     replace_table(merged, stage, [partition_col])
-    overwrite_partitions(spark.read.parquet(stage), path, [partition_col])
+    overwrite_partitions(read_parquet(spark, stage, new_rows.schema), path, [partition_col])
     _remove_own_folder(spark, stage)
