@@ -48,7 +48,7 @@ WITH m AS ({AUDIT_LOG_MERGE_SQL}),
 l AS (SELECT dataset_name, max(check_timestamp) AS latest_run FROM m GROUP BY dataset_name)
 SELECT l.dataset_name, l.latest_run, count(*) AS checks,
   count(*) FILTER (WHERE m.failed_rows > 0) AS failing_checks,
-  coalesce(sum(m.failed_rows), 0) AS failed_rows_total
+  CAST(coalesce(sum(m.failed_rows), 0) AS BIGINT) AS failed_rows_total
 FROM l JOIN m ON m.dataset_name = l.dataset_name AND m.check_timestamp = l.latest_run
 GROUP BY l.dataset_name, l.latest_run
 """
@@ -182,7 +182,7 @@ def failure_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FAILURE_TREND_SQL = f"""
-SELECT run_id, check_name, check_timestamp, {_RATE_SQL} AS pct_failed, 0.05 AS reference_rate FROM history_log
+SELECT run_id, check_name, check_timestamp, {_RATE_SQL} AS pct_failed, CAST(0.05 AS DOUBLE) AS reference_rate FROM history_log
 ORDER BY check_name, check_timestamp, run_id
 """
 
