@@ -176,6 +176,32 @@ def customer_check_counts(customers: DataFrame) -> DataFrame:
     return total.select("total_rows", F.inline(F.array(*structs)))
 
 
+def append_history(spark: SparkSession, counts: DataFrame, path: str, run_ts: datetime, dataset: str) -> DataFrame:
+    """Append one run's ``seq, check_name, failed_rows, total_rows`` rows to the history store
+    and return them as stored.
+
+    ``run_id`` numbers rows, continuing after the largest id of *earlier* runs in ``seq``
+    order, and ``pct_failed`` is measured from the run's own row count. Rerunning the same
+    run replaces its rows and keeps its ids.
+    """
+    this_run = (F.col("dataset_name") == dataset) & (F.col("check_timestamp") == timestamp_literal(run_ts))
+    base = 0
+    if path_exists(spark, path):
+        earlier = read_store(spark, path, ["run_id", "dataset_name", "check_timestamp"]).filter(~this_run)
+        base = earlier.agg(F.max("run_id")).first()[0] or 0
+    rows = counts.select(
+        (F.lit(int(base)) + F.col("seq")).alias("run_id"),
+        F.lit(dataset).alias("dataset_name"),
+        "check_name",
+        F.col("failed_rows").cast("long"),
+        F.col("total_rows").cast("long"),
+        safe_ratio("failed_rows", "total_rows").alias("pct_failed"),
+        timestamp_literal(run_ts).alias("check_timestamp"),
+    )
+    upsert(spark, _with_month(rows), path, "run_month", RUN_KEY)
+    return read_store(spark, path, logs.HISTORY_COLUMNS).filter(this_run)
+
+
 def customer_checks(
     spark: SparkSession,
     customers: DataFrame,
@@ -194,22 +220,7 @@ def customer_checks(
     audit = f"{out_dir}/audit_log"
     if history_seed is not None:
         ensure_table(spark, history, _with_month(history_seed.select(*logs.HISTORY_COLUMNS)), ["run_month"])
-    this_run = (F.col("dataset_name") == P.CUSTOMER_DATASET) & (F.col("check_timestamp") == timestamp_literal(run_ts))
-    base = 0
-    if path_exists(spark, history):
-        base = read_store(spark, history, ["run_id", "dataset_name", "check_timestamp"]).filter(~this_run).agg(F.max("run_id")).first()[0] or 0
-    counts = customer_check_counts(customers)
-    rows = counts.select(
-        (F.lit(int(base)) + F.col("seq")).alias("run_id"),
-        F.lit(P.CUSTOMER_DATASET).alias("dataset_name"),
-        "check_name",
-        "failed_rows",
-        "total_rows",
-        safe_ratio("failed_rows", "total_rows").alias("pct_failed"),
-        timestamp_literal(run_ts).alias("check_timestamp"),
-    )
-    upsert(spark, _with_month(rows), history, "run_month", RUN_KEY)
-    new_rows = read_store(spark, history, logs.HISTORY_COLUMNS).filter(this_run)
+    new_rows = append_history(spark, customer_check_counts(customers), history, run_ts, P.CUSTOMER_DATASET)
     ensure_audit_store(spark, audit, audit_seed)
     append_audit(spark, new_rows, audit, P.CUSTOMER_DATASET)
     export_csv(logs.chronological(read_store(spark, history, logs.HISTORY_COLUMNS)), f"{out_dir}/history_csv")
@@ -470,6 +481,15 @@ def extract_contract_validation(spark: SparkSession, data_dir: str) -> DataFrame
     return validate_extract_headers(spark, read_table(spark, data_dir, EXTRACT_LINES), workspace(spark, data_dir, "extract_contract_validation"))
 
 
+def failure_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-rule counts of every delivered file whose header drifted from its contract:
+    ``file_name, check_name, failed_rows, total_rows`` (the workforce rules for workforce
+    files, the customer row checks for customer files), zeros included."""
+    path = workspace(spark, data_dir, "extract_contract_validation")
+    validate_extract_headers(spark, read_table(spark, data_dir, EXTRACT_LINES), path)
+    return spark.read.parquet(f"{path}/drifted_rule_counts").select("file_name", "check_name", "failed_rows", "total_rows")
+
+
 def invalid_calendar_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw customer date fields in delivered files that are not real calendar dates."""
     lines = read_table(spark, data_dir, EXTRACT_LINES)

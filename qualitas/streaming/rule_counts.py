@@ -48,17 +48,23 @@ def start_rule_count_stream(
     rules: Sequence[Rule],
     files_per_batch: int = 1,
     available_now: bool = True,
+    state_partitions: int = 4,
 ) -> StreamingQuery:
     """Start the stream over Parquet files landing in ``source_dir``.
 
     Files are taken oldest first, ``files_per_batch`` at a time. With ``available_now`` the
     query processes what has landed and stops; otherwise it keeps running.
+
+    The state holds one row per reporting month whatever the input size (each batch is
+    aggregated map-side before its shuffle), so it is spread over a few ``state_partitions``
+    rather than the session's shuffle partitions. The number is fixed by the checkpoint at
+    the first start.
     """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     state = monthly_rule_state(stream, rules)
 
     def write_batch(batch: DataFrame, _epoch: int) -> None:
-        overwrite_partitions(_long_counts(batch, rules), table_path, ["reporting_month"])
+        overwrite_partitions(_long_counts(batch, rules).coalesce(1), table_path, ["reporting_month"])
 
     writer = (
         state.writeStream.outputMode("update")
@@ -66,7 +72,12 @@ def start_rule_count_stream(
         .foreachBatch(write_batch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def read_counts(spark: SparkSession, table_path: str) -> DataFrame:

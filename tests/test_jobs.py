@@ -152,3 +152,29 @@ def test_profile_job_counts_each_report(spark, data_root, scratch_dir):
     assert got["missing_values_pct"] == 1 and got["recency_rank"] == customers.count()
     for name, n in got.items():
         assert spark.read.option("header", "true").csv(f"{scratch_dir}/{name}").count() == n
+
+
+def test_read_csv_cleans_tokens_and_types(spark, scratch_dir):
+    from qualitas.sources.csv_io import read_csv
+
+    # Made-up Latin-1 file with a renamed header, NULL tokens, a quoted comma and bad values.
+    text = (
+        "Payscale Minimum (£),Grade,signup_date,note\n"
+        '21500,AO,2024-02-29,"a, ""b"""\n'
+        "N/A,#N/A,2023-02-30, keep \n"
+        "abc,EO,15/03/2024,\n"
+    )
+    path = f"{scratch_dir}/in.csv"
+    with open(path, "wb") as fh:
+        fh.write(text.encode("latin-1"))
+    df = read_csv(
+        spark, path, schema="payscale_min double, grade string, signup_date date, note string, missing bigint",
+        encoding="ISO-8859-1", rename={"Payscale Minimum (£)": "payscale_min"}, dates=["signup_date"],
+    )
+    rows = [tuple(r) for r in df.orderBy(F.col("grade").asc_nulls_first()).collect()]
+    assert df.columns == ["payscale_min", "grade", "signup_date", "note", "missing"]
+    assert rows == [
+        (None, None, None, " keep ", None),
+        (21500.0, "AO", dt.date(2024, 2, 29), 'a, "b"', None),
+        (None, "EO", None, None, None),
+    ]
