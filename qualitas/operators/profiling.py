@@ -80,16 +80,16 @@ def table_shape(df: DataFrame) -> DataFrame:
     return row.select(F.inline(cols), "row_count", F.lit(len(names)).alias("column_count"))
 
 
-def duplicates(df: DataFrame, key: str, count_name: str = "freq") -> DataFrame:
-    """Each non-NULL value of ``key`` found on more than one row, with its row count,
-    most frequent first (ties by value)."""
-    return (
+def duplicates(df: DataFrame, key: str, count_name: str = "freq", ordered: bool = True) -> DataFrame:
+    """Each non-NULL value of ``key`` found on more than one row, with its row count; most
+    frequent first (ties by value) unless ``ordered`` is False."""
+    dups = (
         df.filter(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias(count_name))
         .filter(F.col(count_name) > 1)
-        .orderBy(F.col(count_name).desc(), F.col(key).asc())
     )
+    return dups.orderBy(F.col(count_name).desc(), F.col(key).asc()) if ordered else dups
 
 
 def count_duplicated_keys(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

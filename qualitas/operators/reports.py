@@ -17,17 +17,23 @@ from ..functions.columns import age_micros, as_date, MICROS_PER_DAY, rounded_age
 PERSON_COLUMNS = ["record_id", "customer_id", "name", "country", "last_active"]
 
 
-def inactive(df: DataFrame, as_of: datetime | str, days: int = 365, date_col: str = "last_active") -> DataFrame:
-    """Rows idle for more than ``days`` (age rounded half away from zero), longest first.
+def inactive_rows(df: DataFrame, as_of: datetime | str, days: int = 365, date_col: str = "last_active") -> DataFrame:
+    """Rows idle for more than ``days`` (age rounded half away from zero), in no order.
 
-    NULL and future dates never qualify.
+    NULL and future dates never qualify. Use this when the rows feed an aggregate, so no
+    global sort is planned.
     """
     idle = rounded_age_days(date_col, as_of).alias("days_inactive")
-    return (
-        df.select(*PERSON_COLUMNS, idle)
-        .filter(F.col("days_inactive") > days)
-        .orderBy(F.col("days_inactive").desc(), F.col("record_id").asc())
-    )
+    return df.select(*PERSON_COLUMNS, idle).filter(F.col("days_inactive") > days)
+
+
+def longest_idle_first(rows: DataFrame) -> DataFrame:
+    return rows.orderBy(F.col("days_inactive").desc(), F.col("record_id").asc())
+
+
+def inactive(df: DataFrame, as_of: datetime | str, days: int = 365, date_col: str = "last_active") -> DataFrame:
+    """The inactivity report: rows idle for more than ``days``, longest idle first."""
+    return longest_idle_first(inactive_rows(df, as_of, days, date_col))
 
 
 def slice_rows(df: DataFrame, column: str, members: Sequence[str | None]) -> DataFrame:
@@ -39,12 +45,9 @@ def slice_rows(df: DataFrame, column: str, members: Sequence[str | None]) -> Dat
     return df.filter(cond)
 
 
-def inactive_slice(inactive_rows: DataFrame, countries: Sequence[str | None], at_least: int) -> DataFrame:
-    return (
-        slice_rows(inactive_rows, "country", countries)
-        .filter(F.col("days_inactive") >= at_least)
-        .orderBy(F.col("days_inactive").desc(), F.col("record_id").asc())
-    )
+def inactive_slice(idle: DataFrame, countries: Sequence[str | None], at_least: int) -> DataFrame:
+    """Inactive rows of the chosen countries idle at least ``at_least`` days, longest first."""
+    return longest_idle_first(slice_rows(idle, "country", countries).filter(F.col("days_inactive") >= at_least))
 
 
 def activity_summary(df: DataFrame, as_of: datetime | str, date_col: str = "last_active") -> DataFrame:
@@ -71,14 +74,16 @@ def mean_by(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
     return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.avg(F.col(value).cast("double")).alias(alias))
 
 
-def cohorts(df: DataFrame, date_col: str = "signup_date", key: str = "country") -> DataFrame:
-    """Rows per signup month (``yyyy-MM``) and ``key``; NULL months and keys are groups."""
+def cohort_counts(df: DataFrame, date_col: str = "signup_date", key: str = "country") -> DataFrame:
+    """Rows per signup month (``yyyy-MM``) and ``key``, in no order; NULL months and keys
+    are groups."""
     month = F.date_format(F.col(date_col), "yyyy-MM").alias("signup_month")
-    return (
-        df.groupBy(month, F.col(key))
-        .agg(F.count(F.lit(1)).alias("total_customers"))
-        .orderBy(F.col("signup_month").asc_nulls_last(), F.col(key).asc_nulls_last())
-    )
+    return df.groupBy(month, F.col(key)).agg(F.count(F.lit(1)).alias("total_customers"))
+
+
+def cohorts(df: DataFrame, date_col: str = "signup_date", key: str = "country") -> DataFrame:
+    """The cohort report: counts per signup month and ``key``, ordered by both (NULL last)."""
+    return cohort_counts(df, date_col, key).orderBy(F.col("signup_month").asc_nulls_last(), F.col(key).asc_nulls_last())
 
 
 def cohort_matrix(cohort_rows: DataFrame, values: Sequence[str], key: str = "country") -> DataFrame:

@@ -22,7 +22,7 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _inactive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.inactive(_customers(spark, data_dir), P.AS_OF)
+    return reports.inactive_rows(_customers(spark, data_dir), P.AS_OF)
 
 
 # Idle days as of 2026-07-01 12:00 UTC, in DuckDB.
@@ -41,7 +41,7 @@ ORDER BY days_inactive DESC, record_id
 
 def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers idle for more than a year as of 2026-07-01 12:00 UTC, longest idle first."""
-    return _inactive(spark, data_dir)
+    return reports.longest_idle_first(_inactive(spark, data_dir))
 
 
 INACTIVE_FILTERED_SQL = f"""
@@ -121,7 +121,7 @@ COHORTS_FILTERED_SQL = f"SELECT * FROM ({SIGNUP_COHORTS_SQL}) WHERE country IN (
 
 def cohorts_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signup cohorts of the chosen countries."""
-    return reports.slice_rows(reports.cohorts(_customers(spark, data_dir)), "country", P.SLICE_COUNTRIES).orderBy(
+    return reports.slice_rows(reports.cohort_counts(_customers(spark, data_dir)), "country", P.SLICE_COUNTRIES).orderBy(
         "signup_month", "country"
     )
 
@@ -132,7 +132,7 @@ FIRST_COHORTS_SQL = f"SELECT * FROM ({SIGNUP_COHORTS_SQL}) ORDER BY 1 NULLS LAST
 def first_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty earliest signup cohorts."""
     return profiling.preview(
-        reports.cohorts(_customers(spark, data_dir)), 20,
+        reports.cohort_counts(_customers(spark, data_dir)), 20,
         [F.col("signup_month").asc_nulls_last(), F.col("country").asc_nulls_last()],
     )
 
@@ -152,7 +152,7 @@ GROUP BY signup_month ORDER BY signup_month
 
 def cohort_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signup month by contract country matrix of customer counts."""
-    return reports.cohort_matrix(reports.cohorts(_customers(spark, data_dir)), P.CONTRACT_COUNTRIES)
+    return reports.cohort_matrix(reports.cohort_counts(_customers(spark, data_dir)), P.CONTRACT_COUNTRIES)
 
 
 RECENCY_RANK_SQL = """
@@ -230,7 +230,9 @@ TOP_DUPLICATES_SQL = f"SELECT * FROM ({DUPLICATE_VALUES_SQL}) ORDER BY freq DESC
 
 def top_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most repeated e-mails."""
-    return profiling.preview(profiling.duplicates(_customers(spark, data_dir), "email"), 10, [F.col("freq").desc(), F.col("email").asc()])
+    return profiling.preview(
+        profiling.duplicates(_customers(spark, data_dir), "email", ordered=False), 10, [F.col("freq").desc(), F.col("email").asc()]
+    )
 
 
 DUPLICATE_HISTOGRAM_SQL = f"""
@@ -243,7 +245,7 @@ GROUP BY bins.freq ORDER BY bins.freq
 
 def duplicate_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated e-mails per repetition frequency, every frequency from 2 to the largest."""
-    return profiling.frequency_histogram(spark, profiling.duplicates(_customers(spark, data_dir), "email"))
+    return profiling.frequency_histogram(spark, profiling.duplicates(_customers(spark, data_dir), "email", ordered=False))
 
 
 MISSING_VALUES_PCT_SQL = """
@@ -290,7 +292,7 @@ GROUP BY customer_id HAVING count(*) > 1
 
 def duplicate_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids found on more than one row."""
-    dups = profiling.duplicates(_customers(spark, data_dir), "customer_id", count_name="rows")
+    dups = profiling.duplicates(_customers(spark, data_dir), "customer_id", count_name="rows", ordered=False)
     return dups.select("customer_id", "rows")
 
 
