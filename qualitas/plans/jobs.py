@@ -485,7 +485,7 @@ def failure_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-rule counts of every delivered file whose header drifted from its contract:
     ``file_name, check_name, failed_rows, total_rows`` (the workforce rules for workforce
     files, the customer row checks for customer files), zeros included."""
-    path = workspace(spark, data_dir, "extract_contract_validation")
+    path = workspace(spark, data_dir, "failure_counts_by_file")
     validate_extract_headers(spark, read_table(spark, data_dir, EXTRACT_LINES), path)
     return spark.read.parquet(f"{path}/drifted_rule_counts").select("file_name", "check_name", "failed_rows", "total_rows")
 

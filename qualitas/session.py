@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 
 WORKSPACE_CONF = "qualitas.workspace"
 
+# Version of the layout of job stores (log partitioning, columns, stream state).
+STORE_LAYOUT = 1
+
 # Settings the jobs are written for: adaptive execution (runtime broadcast of small sides,
 # skew splitting, partition coalescing) and UTC as the session zone for any text rendering.
 RECOMMENDED_CONF = {
@@ -21,7 +24,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 
@@ -54,10 +56,12 @@ def workspace(spark: SparkSession, data_dir: str, name: str) -> str:
     """Folder for the stores of job ``name`` run over the tables in ``data_dir``.
 
     Each input folder gets its own subfolder, so jobs over different inputs never share
-    stores, while reruns over the same input find (and idempotently update) their own.
+    stores, while reruns over the same input find (and idempotently update) their own. The
+    store layout version is part of the path, so a new layout never reads an old store or
+    resumes an old stream checkpoint.
     """
     root = checkpoint_root(spark)
     if root is None:
         raise RuntimeError(f"set {WORKSPACE_CONF} or spark.checkpoint.dir to a shared folder")
     key = hashlib.sha1(str(data_dir).rstrip("/").encode()).hexdigest()[:12]
-    return f"{root.rstrip('/')}/qualitas/{key}/{name}"
+    return f"{root.rstrip('/')}/qualitas/v{STORE_LAYOUT}/{key}/{name}"

@@ -51,7 +51,8 @@ def run_month(ts_col: str = "check_timestamp"):
 
 
 def replace_table(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+    """Replace the whole table, including partitions the new rows do not touch."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
