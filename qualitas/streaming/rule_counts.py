@@ -46,21 +46,25 @@ def start_rule_count_stream(
     table_path: str,
     checkpoint_path: str,
     rules: Sequence[Rule],
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     state_partitions: int = 4,
 ) -> StreamingQuery:
     """Start the stream over Parquet files landing in ``source_dir``.
 
-    Files are taken oldest first, ``files_per_batch`` at a time. With ``available_now`` the
-    query processes what has landed and stops; otherwise it keeps running.
+    Files are taken oldest first, at most ``files_per_batch`` per micro-batch when given. With
+    ``available_now`` the query processes what has landed and stops; otherwise it keeps
+    running.
 
     The state holds one row per reporting month whatever the input size (each batch is
     aggregated map-side before its shuffle), so it is spread over a few ``state_partitions``
     rather than the session's shuffle partitions. The number is fixed by the checkpoint at
     the first start.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(source_dir)
     state = monthly_rule_state(stream, rules)
 
     def write_batch(batch: DataFrame, _epoch: int) -> None:

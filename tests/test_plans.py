@@ -44,7 +44,7 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
 
 @pytest.mark.parametrize("name,fn", _pure_queries(), ids=[n for n, _ in _pure_queries()])
 def test_no_python_evaluation(spark, data_root, name, fn):
-    if name in ("customer_duplicate_clusters", "duplicate_histogram", "findings_with_owners"):
+    if name in ("customer_duplicate_clusters", "duplicate_histogram"):
         pytest.skip("runs jobs while planning")
     plan = _plan(fn(spark, f"{data_root}/sf0.001"))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):

@@ -45,13 +45,13 @@ def test_stream_counts_survive_restart_and_late_rows(spark, scratch_dir):
     schema = spark.createDataFrame([], SCHEMA).schema
 
     spark.createDataFrame(first, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-    start_rule_count_stream(spark, landing, schema, table, ckpt, P.WORKFORCE_RULES).awaitTermination()
+    start_rule_count_stream(spark, landing, schema, table, ckpt, P.WORKFORCE_RULES, files_per_batch=1).awaitTermination()
     after_first = {(r.reporting_month, r.check_name): r.failed_rows for r in read_counts(spark, table).collect()}
     assert after_first[(jan, "missing_parent_department")] == 1
 
     spark.createDataFrame(second, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-    start_rule_count_stream(spark, landing, schema, table, ckpt, P.WORKFORCE_RULES).awaitTermination()
-    start_rule_count_stream(spark, landing, schema, table, ckpt, P.WORKFORCE_RULES).awaitTermination()
+    start_rule_count_stream(spark, landing, schema, table, ckpt, P.WORKFORCE_RULES, files_per_batch=1).awaitTermination()
+    start_rule_count_stream(spark, landing, schema, table, ckpt, P.WORKFORCE_RULES, files_per_batch=1).awaitTermination()
 
     got = sorted(tuple(r) for r in read_counts(spark, table).collect())
     every = spark.createDataFrame(first + second, SCHEMA)
