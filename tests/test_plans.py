@@ -10,6 +10,7 @@ import pytest
 from qualitas.operators import checks, reports
 from qualitas.plans import customer_queries as cq
 from qualitas.plans import log_queries as lq
+from qualitas.plans import monitoring_queries as mq
 from qualitas.plans import presets as P
 from qualitas.plans import workforce_queries as wq
 
@@ -20,7 +21,7 @@ def _plan(df) -> str:
 
 def _pure_queries():
     out = []
-    for mod in (cq, wq, lq):
+    for mod in (cq, wq, lq, mq):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ == mod.__name__ and not name.startswith("_"):
                 out.append((name, fn))

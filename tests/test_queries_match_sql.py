@@ -18,6 +18,7 @@ PLAN_MODULES = [
     "qualitas.plans.workforce_queries",
     "qualitas.plans.log_queries",
     "qualitas.plans.jobs",
+    "qualitas.plans.monitoring_queries",
 ]
 
 
