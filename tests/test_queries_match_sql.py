@@ -30,14 +30,14 @@ def _pairs():
             obj = getattr(m, name)
             if callable(obj) and getattr(obj, "__module__", "") == m.__name__ and not name.startswith("_"):
                 funcs.setdefault(name, obj)
-    pairs = []
+    pairs = {}
     for m in modules:
         for name in dir(m):
             if name.endswith("_SQL") and not name.startswith("_"):
                 query = name[: -len("_SQL")].lower()
                 if query in funcs:
-                    pairs.append((query, funcs[query], getattr(m, name)))
-    return sorted(pairs, key=lambda p: p[0])
+                    pairs.setdefault(query, (query, funcs[query], getattr(m, name)))
+    return sorted(pairs.values(), key=lambda p: p[0])
 
 
 PAIRS = _pairs()
