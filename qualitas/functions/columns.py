@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
@@ -134,3 +134,15 @@ def rounded_ratio(
         up = twice >= d
     rounded = q + F.when(up, 1).otherwise(0)
     return F.when(d != 0, rounded.cast("double") / F.lit(float(10**scale)))
+
+
+def with_computed_once(df: DataFrame, keep: list[str], computed: dict[str, Column]) -> DataFrame:
+    """``keep`` columns plus ``computed`` ones, each evaluated exactly once per row.
+
+    The optimizer inlines a projected expression into every later filter and projection that
+    refers to it, so an expensive value (a regular-expression parse, say) referred to by
+    several rules or conditions would be recomputed for each. Producing it as the output of a
+    one-element ``inline`` generator keeps it a computed column that later steps only read.
+    """
+    packed = F.array(F.struct(*[e.alias(n) for n, e in computed.items()]))
+    return df.select(*keep, F.inline(packed))

@@ -337,23 +337,36 @@ def export_round_trip(spark: SparkSession, report: DataFrame, path: str) -> Data
 def ingest_extract(spark: SparkSession, lines: DataFrame, dataset: str, out_dir: str) -> DataFrame:
     """Parse a dataset's delivered files into typed rows and set aside rejected lines.
 
-    Parsed rows go to ``rows`` and rejected lines (with a reason) to ``rejected``; both are
-    partitioned by file, and rerunning on the same files replaces their partitions.
+    Parsed rows go to ``rows`` and rejected lines (with a reason) to ``rejected``. Both are
+    partitioned by the delivery month named in the file name, and rows are replaced by file:
+    rerunning on the same files rewrites only their months and adds no rows.
     """
     marker = extracts.WORKFORCE_MARKER if dataset == P.WORKFORCE_DATASET else extracts.CUSTOMER_MARKER
     split = extracts.split_lines(lines, marker).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         typed = extracts.workforce_rows(split) if dataset == P.WORKFORCE_DATASET else extracts.customer_rows(split)
         columns = typed.columns
-        overwrite_partitions(typed.withColumn("source_file", F.col("file_name")), f"{out_dir}/rows", ["source_file"])
-        overwrite_partitions(
-            extracts.rejected_lines(split).withColumn("source_file", F.col("file_name")), f"{out_dir}/rejected", ["source_file"]
-        )
+        month = extracts.delivery_month("file_name").alias("delivery_month")
+        upsert(spark, typed.select("*", month), f"{out_dir}/rows", "delivery_month", ["file_name"])
+        upsert(spark, extracts.rejected_lines(split).select("*", month), f"{out_dir}/rejected", "delivery_month", ["file_name"])
     finally:
         split.unpersist()
     return spark.read.parquet(f"{out_dir}/rows").select(*columns)
 
 
+def drifted_rule_counts(lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """Row-rule counts per file for the files listed in ``changes``: the workforce rules for
+    workforce files, the customer row checks for customer files, zeros included.
+
+    Lines are narrowed to the drifted files before they are parsed."""
+    drifted = lines.join(changes.select("file_name").distinct(), "file_name", "left_semi")
+    wf_rows = extracts.workforce_rows(extracts.split_lines(drifted, extracts.WORKFORCE_MARKER))
+    cu_rows = extracts.customer_rows(extracts.split_lines(drifted, extracts.CUSTOMER_MARKER))
+    return checks.rule_counts(wf_rows, P.WORKFORCE_RULES, by=["file_name"], with_total=True).unionByName(
+        checks.rule_counts(cu_rows, P.CUSTOMER_ROW_RULES, by=["file_name"], with_total=True)
+    )
+
+
 def validate_extract_headers(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Compare every delivered file's header with its dataset contract and rerun the
     dataset's row rules on the files that drifted.
@@ -361,20 +374,9 @@ def validate_extract_headers(spark: SparkSession, lines: DataFrame, out_dir: str
     Returns ``file_name, column_name, change``; the rule counts of drifted files are written
     to ``drifted_rule_counts`` (one row per file and rule).
     """
-    wf_headers = extracts.file_headers(lines, extracts.WORKFORCE_MARKER)
-    cu_headers = extracts.file_headers(lines, extracts.CUSTOMER_MARKER)
-    changes = extracts.header_changes(wf_headers, extracts.WORKFORCE_RAW_HEADERS, extracts.WORKFORCE_HEADER_ALIASES).unionByName(
-        extracts.header_changes(cu_headers, extracts.CUSTOMER_RAW_HEADERS)
-    )
-    replace_table(changes, f"{out_dir}/header_changes")
+    replace_table(extracts.contract_changes(lines), f"{out_dir}/header_changes")
     changes = spark.read.parquet(f"{out_dir}/header_changes")
-    drifted = changes.select("file_name").distinct()
-    wf_rows = extracts.workforce_rows(extracts.split_lines(lines, extracts.WORKFORCE_MARKER)).join(drifted, "file_name", "left_semi")
-    cu_rows = extracts.customer_rows(extracts.split_lines(lines, extracts.CUSTOMER_MARKER)).join(drifted, "file_name", "left_semi")
-    rerun = checks.rule_counts(wf_rows, P.WORKFORCE_RULES, by=["file_name"], with_total=True).unionByName(
-        checks.rule_counts(cu_rows, P.CUSTOMER_ROW_RULES, by=["file_name"], with_total=True)
-    )
-    replace_table(rerun, f"{out_dir}/drifted_rule_counts")
+    replace_table(drifted_rule_counts(lines, changes), f"{out_dir}/drifted_rule_counts")
     return changes.select("file_name", "column_name", "change")
 
 
@@ -485,9 +487,8 @@ def failure_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-rule counts of every delivered file whose header drifted from its contract:
     ``file_name, check_name, failed_rows, total_rows`` (the workforce rules for workforce
     files, the customer row checks for customer files), zeros included."""
-    path = workspace(spark, data_dir, "failure_counts_by_file")
-    validate_extract_headers(spark, read_table(spark, data_dir, EXTRACT_LINES), path)
-    return spark.read.parquet(f"{path}/drifted_rule_counts").select("file_name", "check_name", "failed_rows", "total_rows")
+    lines = read_table(spark, data_dir, EXTRACT_LINES)
+    return drifted_rule_counts(lines, extracts.contract_changes(lines))
 
 
 def invalid_calendar_date(spark: SparkSession, data_dir: str) -> DataFrame:
