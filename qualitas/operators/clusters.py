@@ -4,9 +4,9 @@ Rows are linked when they share a key value (for example a customer id or a norm
 e-mail). Instead of emitting all pairs inside a key group, each row is joined to its key
 values, giving a bipartite graph whose size is linear in the rows. Components are found by
 min-label propagation over that graph with pointer jumping (a row adopts the label of its
-label), repeated until no label changes. Each round is a few aggregations and joins; its
-result is checkpointed to the shared checkpoint folder, so lineage stays short and a lost
-executor costs at most one round.
+label), repeated until every key's rows share one label. Each round is a few aggregations
+and joins; its result is checkpointed to the shared checkpoint folder, so lineage stays
+short and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -30,6 +30,12 @@ def _members(df: DataFrame, id_col: str, links: dict[str, Column]) -> DataFrame:
     return members.distinct()
 
 
+def _keys_with_mixed_labels(edges: DataFrame, labels: DataFrame) -> int:
+    """0 when all rows of every key carry the same label (1 otherwise; stops at the first)."""
+    spread = edges.join(labels, "node").groupBy("key").agg((F.min("label") != F.max("label")).alias("_mixed"))
+    return spread.filter("_mixed").limit(1).count()
+
+
 def connected_rows(spark: SparkSession, df: DataFrame, id_col: str, links: dict[str, Column]) -> DataFrame:
     """``id_col, cluster_id, cluster_size`` for every row in a cluster of two or more rows.
 
@@ -42,20 +48,17 @@ def connected_rows(spark: SparkSession, df: DataFrame, id_col: str, links: dict[
     edges = members.join(shared, "key", "left_semi").checkpoint(eager=True)
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
 
-    while True:
+    # Labels are final once every key's rows share one label: then no row can lower its label
+    # further, and the shared label of a cluster is its smallest id.
+    while _keys_with_mixed_labels(edges, labels) > 0:
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("_kmin"))
         node_min = edges.join(key_min, "key").groupBy("node").agg(F.min("_kmin").alias("label"))
         parent = node_min.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = (
+        labels = (
             node_min.join(parent, F.col("label") == F.col("_p"), "left")
             .select("node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
             .checkpoint(eager=True)
         )
-        old = labels.select("node", F.col("label").alias("_old"))
-        changed = jumped.join(old, "node").filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
 
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
