@@ -114,11 +114,6 @@ QUALIFY row_number() OVER (PARTITION BY check_name ORDER BY check_timestamp DESC
 """
 
 
-def latest_findings_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each check's newest graded result (checks may come from different runs)."""
-    return sla.latest(_evaluated(spark, data_dir))
-
-
 REPEATED_BREACHES_SQL = f"""
 WITH r AS (
   SELECT check_name, check_timestamp, max(CASE WHEN sla_status = 'FAIL' THEN 1 ELSE 0 END) AS failed
