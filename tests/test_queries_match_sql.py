@@ -1,4 +1,4 @@
-"""Every named query with reference SQL returns the same rows and columns as DuckDB running
+"""Every named query that has DuckDB SQL returns the same rows and columns as DuckDB running
 that SQL over the same tables: the clean sf0.01 tables and the small dirty copy (NULLs,
 repeated rows, repeated keys)."""
 
