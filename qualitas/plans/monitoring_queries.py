@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import MICROS_PER_DAY
 from ..operators import checks, logs, sla
 from ..sources.tables import AUDIT_LOG, CHECK_CATALOG, HISTORY_LOG, RATE_LIMITS, SLA_RULES, WORKFORCE, read_table
 from . import presets as P
@@ -144,3 +145,45 @@ def check_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("history_runs", F.lit(0)).cast("long").alias("history_runs"),
         last.alias("last_run"),
     )
+
+
+WORKFORCE_RULE_TREND_BY_MONTH_SQL = f"""
+WITH {_W_SQL}, c AS (
+  SELECT CAST(date_trunc('month', reporting_date) AS DATE) AS reporting_month, count(*) AS total_rows,
+    {", ".join(f"count(*) FILTER (WHERE {p}) AS r{i}" for i, (_, p) in enumerate(WORKFORCE_RULE_PREDICATES))}
+  FROM w WHERE reporting_date IS NOT NULL GROUP BY 1
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT reporting_month, '{n}' AS check_name, r{i} AS failed_rows, total_rows, r{i} / total_rows AS failure_rate FROM c"
+    for i, (n, _) in enumerate(WORKFORCE_RULE_PREDICATES)
+)
+
+
+def workforce_rule_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reporting month and rule: failing rows, rows and the failure rate over the month's
+    rows (copies counted), to chart each rule's quality over the reporting period. Rows
+    without a reporting date are left out."""
+    df = read_table(spark, data_dir, WORKFORCE).filter(F.col("reporting_date").isNotNull())
+    month = F.trunc(F.col("reporting_date"), "month").alias("reporting_month")
+    counts = checks.rule_counts(df, P.WORKFORCE_RULES, by=[month], with_total=True)
+    return counts.withColumn("failure_rate", F.col("failed_rows").cast("double") / F.col("total_rows").cast("double"))
+
+
+LATE_ROWS_BY_ORGANISATION_SQL = """
+SELECT organisation, count(*) AS "rows",
+  count(*) FILTER (WHERE epoch_us(loaded_at) >=
+    epoch_us(CAST(reporting_date + INTERVAL 1 MONTH + INTERVAL 30 DAY AS TIMESTAMP))) AS late_rows
+FROM workforce_records WHERE reporting_date IS NOT NULL GROUP BY organisation
+"""
+
+
+def late_rows_by_organisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per organisation (exact text, NULL as a group): rows with a reporting date and those
+    loaded after their month's loading window closed (one month plus 30 days after the
+    reporting date), to find the bodies that deliver late."""
+    df = read_table(spark, data_dir, WORKFORCE).filter(F.col("reporting_date").isNotNull())
+    closes = F.unix_date(F.date_add(F.add_months(F.col("reporting_date"), 1), 30)).cast("long") * F.lit(MICROS_PER_DAY)
+    return df.groupBy("organisation").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.unix_micros(F.col("loaded_at")) >= closes).alias("late_rows"),
+    )
