@@ -28,11 +28,40 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(app_name: str = "qualitas", master: str | None = None, conf: dict | None = None) -> SparkSession:
+def sized_conf(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 * 1024, max_partitions: int = 100_000) -> dict:
+    """Shuffle and scan settings sized for an input of ``input_bytes`` on ``cores`` cores.
+
+    The initial shuffle width gives every partition about ``partition_bytes`` of input (at
+    least two per core, at most ``max_partitions``); adaptive execution then coalesces small
+    partitions to the advisory size and splits skewed ones, so a shuffle partition fits in
+    an executor's memory at any scale without a per-job setting.
+    """
+    wanted = -(-int(input_bytes) // partition_bytes)
+    partitions = min(max(2 * cores, wanted), max_partitions)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(min(partition_bytes, 128 * 1024 * 1024)),
+    }
+
+
+def build_session(
+    app_name: str = "qualitas",
+    master: str | None = None,
+    conf: dict | None = None,
+    input_bytes: int | None = None,
+    cores: int | None = None,
+) -> SparkSession:
+    """A session with the recommended settings; with ``input_bytes`` and ``cores`` the
+    shuffle is also sized for the data (see ``sized_conf``)."""
+    settings = dict(RECOMMENDED_CONF)
+    if input_bytes is not None and cores is not None:
+        settings.update(sized_conf(input_bytes, cores))
+    settings.update(conf or {})
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
