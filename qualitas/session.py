@@ -72,12 +72,16 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable, using the cluster's configured folder."""
+    """Make ``DataFrame.checkpoint`` usable: the cluster's ``spark.checkpoint.dir`` when set,
+    otherwise a ``checkpoints`` folder inside the configured workspace."""
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         root = sc.getConf().get("spark.checkpoint.dir", None)
         if root is None:
-            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for checkpoints")
+            workspace_root = spark.conf.get(WORKSPACE_CONF, None)
+            if workspace_root is None:
+                raise RuntimeError(f"set spark.checkpoint.dir or {WORKSPACE_CONF} to a shared folder for checkpoints")
+            root = f"{workspace_root.rstrip('/')}/checkpoints"
         sc.setCheckpointDir(root)
 
 
