@@ -51,9 +51,16 @@ def test_field_split_matches_csv_module(spark, rows):
         csv.writer(buf, lineterminator="").writerow(fields)
         lines.append(buf.getvalue())
     df = spark.createDataFrame([(line,) for line in lines], "line string")
-    got = df.select(
-        F.col("line").rlike(extracts.LINE_PATTERN).alias("ok"), extracts.split_fields(F.col("line")).alias("fields")
-    ).collect()
+    raw = extracts.raw_fields(F.col("line"))
+    got = df.select(extracts.well_formed(F.col("line"), raw).alias("ok"), extracts.split_fields(F.col("line")).alias("fields")).collect()
     for line, row in zip(lines, got):
         assert row.ok, line
         assert row.fields == next(csv.reader([line])), line
+
+
+def test_broken_quoting_is_detected(spark):
+    # Made-up malformed lines: an open quote, text after a closing quote, a lone quote.
+    lines = ['a,"b', '"abc"x,y', '"', 'a,b""c', '"a""b",c']
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    ok = [r[0] for r in df.select(extracts.well_formed(F.col("line"), extracts.raw_fields(F.col("line")))).collect()]
+    assert ok == [False, False, False, True, True]
