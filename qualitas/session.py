@@ -2,8 +2,9 @@
 
 Jobs write their stores (failure store, audit and history logs, exports, quarantine tables)
 under a workspace folder. On a cluster that folder must be shared storage; the library takes
-it from ``spark.checkpoint.dir`` (or ``qualitas.workspace`` when set), so the same folder holds
-checkpoints and stores, and nothing is written to a machine-local temporary folder.
+it from ``qualitas.workspace`` when set, else from ``spark.checkpoint.dir``, else from the
+session's table warehouse, so checkpoints and stores live where the cluster keeps shared data
+and nothing is written to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -66,9 +67,14 @@ def build_session(
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
+def checkpoint_root(spark: SparkSession) -> str:
+    """Root folder for job stores: ``qualitas.workspace`` when set, else the cluster's
+    ``spark.checkpoint.dir``, else a folder inside the session's table warehouse."""
     conf = spark.sparkContext.getConf()
-    return spark.conf.get(WORKSPACE_CONF, None) or conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get(WORKSPACE_CONF, None) or conf.get("spark.checkpoint.dir", None)
+    if root is None:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/qualitas-workspace"
+    return root
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -76,12 +82,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     otherwise a ``checkpoints`` folder inside the configured workspace."""
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        root = sc.getConf().get("spark.checkpoint.dir", None)
-        if root is None:
-            workspace_root = spark.conf.get(WORKSPACE_CONF, None)
-            if workspace_root is None:
-                raise RuntimeError(f"set spark.checkpoint.dir or {WORKSPACE_CONF} to a shared folder for checkpoints")
-            root = f"{workspace_root.rstrip('/')}/checkpoints"
+        root = sc.getConf().get("spark.checkpoint.dir", None) or f"{checkpoint_root(spark).rstrip('/')}/checkpoints"
         sc.setCheckpointDir(root)
 
 
@@ -94,7 +95,5 @@ def workspace(spark: SparkSession, data_dir: str, name: str) -> str:
     resumes an old stream checkpoint.
     """
     root = checkpoint_root(spark)
-    if root is None:
-        raise RuntimeError(f"set {WORKSPACE_CONF} or spark.checkpoint.dir to a shared folder")
     key = hashlib.sha1(str(data_dir).rstrip("/").encode()).hexdigest()[:12]
     return f"{root.rstrip('/')}/qualitas/v{STORE_LAYOUT}/{key}/{name}"
