@@ -103,3 +103,39 @@ def test_latest_finding_per_check_with_a_hot_check(spark):
     df = spark.createDataFrame(rows, "check_name string, failed_rows bigint, max_failed_rows bigint, severity string, sla_status string, check_timestamp timestamp")
     got = {r.check_name: (r.failed_rows, r.sla_status) for r in sla.latest(df).collect()}
     assert got == {"hot": (99, "FAIL"), "cold": (1, "FAIL")}
+
+
+def test_breach_streaks_across_months_match_a_sequential_scan(spark):
+    # Made-up graded runs: one check with many runs every 5 days, failing in stretches that
+    # cross month boundaries, copies at one time (FAIL if any copy fails), and a quiet check.
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(300):
+        ts = base + dt.timedelta(days=5 * i, hours=i % 7)
+        status = "FAIL" if (i // 9) % 2 == 0 or i % 23 == 0 else "PASS"
+        rows.append(("hot", ts, status))
+        if i % 31 == 0:
+            rows.append(("hot", ts, "PASS"))
+    rows += [("quiet", base, "FAIL"), ("quiet", base + dt.timedelta(days=40), "FAIL"), ("quiet", base + dt.timedelta(days=80), "PASS")]
+    df = spark.createDataFrame(
+        [(c, 0, 0, "LOW", s, t) for c, t, s in rows],
+        "check_name string, failed_rows bigint, max_failed_rows bigint, severity string, sla_status string, check_timestamp timestamp",
+    )
+    by_run = collections.defaultdict(lambda: False)
+    for c, t, s in rows:
+        by_run[(c, t)] = by_run[(c, t)] or s == "FAIL"
+    want, current = set(), {}
+    for (c, t) in sorted(by_run):
+        if by_run[(c, t)]:
+            start, end, n = current.get(c, (t, t, 0))
+            current[c] = (start, t, n + 1)
+        else:
+            if c in current and current[c][2] >= 2:
+                want.add((c, *current[c]))
+            current.pop(c, None)
+    want |= {(c, *v) for c, v in current.items() if v[2] >= 2}
+    got = {(r.check_name, r.streak_start, r.streak_end, r.runs) for r in sla.breach_streaks(df).collect()}
+    def epoch(rows):
+        return {(c, s.timestamp(), e.timestamp(), n) for c, s, e, n in rows}
+
+    assert epoch(got) == epoch(want)
