@@ -139,3 +139,15 @@ def test_breach_streaks_across_months_match_a_sequential_scan(spark):
         return {(c, s.timestamp(), e.timestamp(), n) for c, s, e, n in rows}
 
     assert epoch(got) == epoch(want)
+
+
+def test_run_positions_equal_row_numbers(spark):
+    # Made-up log: one hot check with runs every 7 hours over two years, two small checks.
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [("d", "hot", base + dt.timedelta(hours=7 * i)) for i in range(2500)]
+    rows += [("d", "a", base + dt.timedelta(days=40 * i)) for i in range(12)] + [("e", "a", base)]
+    df = spark.createDataFrame(rows, "dataset_name string, check_name string, check_timestamp timestamp")
+    w = Window.partitionBy("dataset_name", "check_name").orderBy("check_timestamp")
+    plain = {(r.dataset_name, r.check_name, r.check_timestamp): r.n for r in df.select("*", F.row_number().over(w).alias("n")).collect()}
+    got = {(r.dataset_name, r.check_name, r.check_timestamp): r._pos for r in sla.run_positions(df, ("dataset_name", "check_name")).collect()}
+    assert got == plain
