@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import MICROS_PER_DAY, safe_ratio, timestamp_literal
+from ..functions.columns import MICROS_PER_DAY, as_utc, safe_ratio, timestamp_literal
 from ..operators import checks, logs, profiling, reports, sla
 from ..operators.rules import Rule
 from ..session import workspace
@@ -57,11 +57,20 @@ def ensure_audit_store(spark: SparkSession, path: str, seed_raw: DataFrame | Non
         ensure_table(spark, path, _with_month(logs.typed_audit(seed_raw)), ["run_month"])
 
 
-def append_audit(spark: SparkSession, counts: DataFrame, path: str, dataset: str) -> None:
+def _month_value(run_ts: datetime | None) -> list[str] | None:
+    """The ``run_month`` partition value of a run time, when known."""
+    if run_ts is None:
+        return None
+    utc = as_utc(run_ts)
+    return [f"{utc.year:04d}-{utc.month:02d}-01"]
+
+
+def append_audit(spark: SparkSession, counts: DataFrame, path: str, dataset: str, run_ts: datetime | None = None) -> None:
     """Append one run's ``check_name, failed_rows, check_timestamp`` rows to the audit store,
-    replacing any earlier copy of the same run."""
+    replacing any earlier copy of the same run. ``run_ts``, when given, lets a run in a new
+    month be written without merging."""
     rows = counts.select(F.lit(dataset).alias("dataset_name"), "check_name", F.col("failed_rows").cast("long"), "check_timestamp")
-    upsert(spark, _with_month(rows), path, "run_month", RUN_KEY)
+    upsert(spark, _with_month(rows), path, "run_month", RUN_KEY, _month_value(run_ts))
 
 
 AUDIT_STORE_SCHEMA = "dataset_name string, check_name string, failed_rows bigint, check_timestamp timestamp, run_month date"
@@ -107,7 +116,7 @@ def workforce_audit(
     else:
         counts = checks.pair_counts(pairs, run_ts)
     ensure_audit_store(spark, audit, audit_seed)
-    append_audit(spark, counts, audit, P.WORKFORCE_DATASET)
+    append_audit(spark, counts, audit, P.WORKFORCE_DATASET, run_ts)
     graded = sla.evaluate_counts(read_store(spark, audit, logs.AUDIT_COLUMNS), policy)
     export_csv(sla.by_severity(graded), f"{out_dir}/sla_evaluation_csv")
     return graded
@@ -198,7 +207,7 @@ def append_history(spark: SparkSession, counts: DataFrame, path: str, run_ts: da
         safe_ratio("failed_rows", "total_rows").alias("pct_failed"),
         timestamp_literal(run_ts).alias("check_timestamp"),
     )
-    upsert(spark, _with_month(rows), path, "run_month", RUN_KEY)
+    upsert(spark, _with_month(rows), path, "run_month", RUN_KEY, _month_value(run_ts))
     return read_store(spark, path, logs.HISTORY_COLUMNS).filter(this_run)
 
 
@@ -222,7 +231,7 @@ def customer_checks(
         ensure_table(spark, history, _with_month(history_seed.select(*logs.HISTORY_COLUMNS)), ["run_month"])
     new_rows = append_history(spark, customer_check_counts(customers), history, run_ts, P.CUSTOMER_DATASET)
     ensure_audit_store(spark, audit, audit_seed)
-    append_audit(spark, new_rows, audit, P.CUSTOMER_DATASET)
+    append_audit(spark, new_rows, audit, P.CUSTOMER_DATASET, run_ts)
     export_csv(logs.chronological(read_store(spark, history, logs.HISTORY_COLUMNS)), f"{out_dir}/history_csv")
     return new_rows
 

@@ -97,15 +97,21 @@ def upsert(
     path: str,
     partition_col: str,
     key_cols: list[str],
+    partition_values: list[str] | None = None,
 ) -> None:
     """Replace the rows whose ``key_cols`` match ``new_rows`` and add the rest.
 
     Only the partitions that ``new_rows`` touch are rewritten; rerunning the same upsert
-    leaves the table unchanged.
+    leaves the table unchanged. When the caller knows the partitions the new rows fall in
+    (``partition_values``) and none of them exists yet, the rows are written straight into
+    new partitions, with nothing to merge.
     """
     if not path_exists(spark, path):
         replace_table(new_rows, path, [partition_col])
         return
+    if partition_values is not None and not any(path_exists(spark, f"{path}/{partition_col}={v}") for v in partition_values):
+        overwrite_partitions(new_rows, path, [partition_col])
+        return
     existing = read_parquet(spark, path, new_rows.schema)
     touched = new_rows.select(partition_col).distinct()
     keys = new_rows.select(*key_cols).distinct()
