@@ -178,3 +178,21 @@ def test_read_csv_cleans_tokens_and_types(spark, scratch_dir):
         (21500.0, "AO", dt.date(2024, 2, 29), 'a, "b"', None),
         (None, "EO", None, None, None),
     ]
+
+
+def test_schema_changes_against_a_contract(spark, data_root):
+    from qualitas.operators.contracts import schema_changes
+
+    df = _tables(spark, data_root, "customer_accounts")
+    contract = (
+        "record_id bigint, customer_id bigint, name string, email string, phone_number string, "
+        "signup_date date, country string, last_active date"
+    )
+    assert schema_changes(spark, df, contract).count() == 0
+    drifted = df.withColumnRenamed("country", "country_code").withColumn("signup_date", F.col("signup_date").cast("string"))
+    got = {tuple(r) for r in schema_changes(spark, drifted, contract).collect()}
+    assert got == {
+        ("country_code", "added", None, "string"),
+        ("country", "missing", "string", None),
+        ("signup_date", "retyped", "date", "string"),
+    }
