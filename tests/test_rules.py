@@ -31,6 +31,7 @@ def test_blank_trims_spaces_only(spark):
 
 
 def test_nan_and_null_never_fail_comparisons(spark):
+    # Made-up workforce rows with NaN, NULL, out-of-range and inverted values.
     rows = [
         (1, "D", "O", "AO", "Clerk", "London", NAN, NAN, 10.0, "G"),
         (2, "D", "O", "AO", "Clerk", "London", None, 5.0, None, "G"),

@@ -30,6 +30,7 @@ def _batch_counts(df):
 
 
 def test_stream_counts_survive_restart_and_late_rows(spark, scratch_dir):
+    # Made-up workforce rows in two arrival batches; the second holds late rows of January.
     jan, feb = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
     first = [
         _row(1, jan, dt.datetime(2025, 1, 5, tzinfo=UTC)),
