@@ -49,8 +49,9 @@ def connected_rows(spark: SparkSession, df: DataFrame, id_col: str, links: dict[
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
 
     # Labels are final once every key's rows share one label: then no row can lower its label
-    # further, and the shared label of a cluster is its smallest id.
-    while _keys_with_mixed_labels(edges, labels) > 0:
+    # further, and the shared label of a cluster is its smallest id. Rows start labelled with
+    # themselves, which is never final for a shared key, so the first round runs unchecked.
+    while True:
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("_kmin"))
         node_min = edges.join(key_min, "key").groupBy("node").agg(F.min("_kmin").alias("label"))
         parent = node_min.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
@@ -59,6 +60,8 @@ def connected_rows(spark: SparkSession, df: DataFrame, id_col: str, links: dict[
             .select("node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
             .checkpoint(eager=True)
         )
+        if _keys_with_mixed_labels(edges, labels) == 0:
+            break
 
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(

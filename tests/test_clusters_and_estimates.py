@@ -112,3 +112,10 @@ def test_pay_quantiles_within_rank_tolerance(spark, data_root):
             target = math.ceil(q * n)
             allowed = {values[i - 1] for i in range(max(1, target - slack), min(n, target + slack) + 1)}
             assert est in allowed, (grade, q, est)
+
+
+def test_no_shared_keys_give_no_clusters(spark):
+    # Made-up rows whose ids and e-mails are all distinct or missing.
+    df = spark.createDataFrame([(1, 1, "a@x.io"), (2, 2, None), (3, None, "c@x.io")], "record_id bigint, customer_id bigint, email string")
+    out = connected_rows(spark, df, "record_id", {"id": F.col("customer_id"), "email": F.col("email")})
+    assert out.count() == 0
