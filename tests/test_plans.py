@@ -30,8 +30,12 @@ def _pure_queries():
 
 def test_rule_suite_scans_once(spark, data_root):
     df = spark.read.parquet(f"{data_root}/sf0.01/workforce_records.parquet")
-    plan = _plan(checks.rule_counts(df, P.WORKFORCE_RULES + P.WORKFORCE_CONTRACT_RULES))
+    suite = checks.rule_counts(df, P.WORKFORCE_RULES + P.WORKFORCE_CONTRACT_RULES)
+    plan = _plan(suite)
     assert plan.count("FileScan parquet") == 1
+    suite.collect()
+    executed = _plan(suite)
+    assert "*(" in executed and "HashAggregate" in executed
     store = _plan(checks.failure_pairs(df, P.WORKFORCE_RULES, "record_id"))
     assert store.count("FileScan parquet") == 1 and "Exchange" not in store
 
