@@ -313,18 +313,20 @@ def quarantine(spark: SparkSession, records: DataFrame, catalog: DataFrame, out_
     rule names to ``quarantine``. Returns ``record_id, accepted, failed_rules`` for every
     input row. The catalog is a small declaration table; its blocking names are read to
     build the rule expressions.
+
+    Each table is written from its own scan of the input with the rules evaluated in the
+    scan, rather than caching the flagged table: at scale a second Parquet scan is cheaper
+    and safer than holding the whole table on executors (no eviction, no recomputation
+    cascade when an executor is lost).
     """
     names = [
         r["check_name"]
         for r in catalog.filter((F.col("dataset_name") == dataset) & F.col("blocking")).select("check_name").collect()
     ]
     blocking = [P.rule_by_name(n) for n in sorted(set(names))]
-    flagged = checks.quarantine_columns(records, blocking).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        replace_table(flagged.filter("accepted").select(*records.columns), f"{out_dir}/accepted")
-        replace_table(flagged.filter(~F.col("accepted")).select(*records.columns, "failed_rules"), f"{out_dir}/quarantine")
-    finally:
-        flagged.unpersist()
+    flagged = checks.quarantine_columns(records, blocking)
+    replace_table(flagged.filter("accepted").select(*records.columns), f"{out_dir}/accepted")
+    replace_table(flagged.filter(~F.col("accepted")).select(*records.columns, "failed_rules"), f"{out_dir}/quarantine")
     accepted = spark.read.parquet(f"{out_dir}/accepted").select(
         "record_id", F.lit(True).alias("accepted"), F.array().cast("array<string>").alias("failed_rules")
     )
