@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import rounded_age_days
 from ..operators import checks, clusters, profiling, reports
 from ..operators.rules import like_rule
 from ..operators.sql_checks import run_sql_checks
@@ -352,3 +353,22 @@ SELECT 'blank_phone', count(*) FROM customer_accounts WHERE phone_number IS NOT
 def sql_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-written SQL checks over the customer table, one row each."""
     return run_sql_checks(spark, P.CUSTOMER_SQL_CHECKS, {"customer_accounts": _customers(spark, data_dir)})
+
+
+CUSTOMER_ACTIVITY_GAP_BY_COHORT_SQL = f"""
+SELECT strftime(signup_date, '%Y-%m') AS signup_month, count(*) AS customers,
+  count(*) FILTER (WHERE {_IDLE_DAYS_SQL} > 365) AS inactive_customers,
+  (count(*) FILTER (WHERE {_IDLE_DAYS_SQL} > 365)) / count(*) AS inactive_share
+FROM customer_accounts GROUP BY 1
+"""
+
+
+def customer_activity_gap_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per signup month (NULL as its own group): customers, those idle for more than a year
+    as of 2026-07-01 12:00 UTC (the inactive-customer rule) and their share, to see whether
+    newer cohorts go idle sooner. One aggregate over the table."""
+    df = _customers(spark, data_dir)
+    is_idle = rounded_age_days("last_active", P.AS_OF) > 365
+    month = F.date_format("signup_date", "yyyy-MM").alias("signup_month")
+    counts = df.groupBy(month).agg(F.count(F.lit(1)).alias("customers"), F.count_if(is_idle).alias("inactive_customers"))
+    return counts.withColumn("inactive_share", F.col("inactive_customers").cast("double") / F.col("customers").cast("double"))
