@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .staging import Staging
+from .staging import Staging, rows_near_keys, rows_without_keys
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -52,16 +52,10 @@ def remember(arrivals: DataFrame, state_dir: str) -> DataFrame:
     )
 
 
-def _shared_digests(texts: DataFrame, groups: DataFrame, cells: int) -> tuple[DataFrame, DataFrame]:
+def _shared_digests(texts: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Whole texts of the digests seen more than once: one row per distinct text, and the
-    digests that stand for more than one.
-
-    Only texts whose digest falls into the same cell as a repeated digest are read on. There
-    are at most ``cells`` cells, so their list can be broadcast whatever the input's size.
-    """
-    cell = F.pmod(F.xxhash64("digest"), F.lit(cells))
-    repeated = groups.filter("group_size > 1").select(cell.alias("_cell")).distinct()
-    hits = texts.withColumn("_cell", cell).join(F.broadcast(repeated), "_cell", "left_semi")
+    digests that stand for more than one."""
+    hits = rows_near_keys(texts, groups.filter("group_size > 1"), "digest")
     distinct = hits.groupBy("digest", "_text").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     return distinct, distinct.groupBy("digest").count().filter("count > 1").select("digest")
 
@@ -71,7 +65,6 @@ def find_copies(
     docs: DataFrame,
     digest: Callable[[Column], Column] = lambda text: F.sha2(text, 256),
     state_dir: str | None = None,
-    cells: int = 1 << 18,
 ) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, digest`` for every row of ``docs`` (``doc_id, text``).
 
@@ -94,7 +87,7 @@ def find_copies(
 
     columns = ["doc_id", "keep_id", "group_size", "digest"]
     found = arrived.join(groups, "digest").select(*columns)
-    distinct, collided = _shared_digests(texts, groups, cells)
+    distinct, collided = _shared_digests(texts, groups)
     collided = stage.table("collided", collided)
     if not collided.isEmpty():
         apart = texts.join(collided, "digest", "left_semi").join(distinct, ["digest", "_text"]).select(*columns)
@@ -106,8 +99,7 @@ def find_copies(
 
 def drop_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    kept = find_copies(spark, docs).filter("kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    return rows_without_keys(docs, find_copies(spark, docs).filter("NOT kept"), "doc_id")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,10 @@ array of fixed size, so it can be broadcast however large the corpus is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,6 @@ ORDER = 7  # characters in a stretch: a context of six and the one it predicts
 BITS = 9  # bits a character takes in a stretch; characters from 510 on share codes
 CELLS = 1 << 21  # size of the broadcast model
 DISCOUNT = 1.5  # documents taken off every count and given to the shared backoff
-FEATURES = "doc_id long, mean double, top double, top3 double, density double"
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
@@ -120,33 +120,25 @@ def fit_models(docs: DataFrame) -> np.ndarray:
     return model
 
 
-def evidence(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """Per document: the likelihood difference per word over the whole text, of its most
-    suspicious word, of the three most suspicious, and the share of words above 2."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            index, distinct, counts = _words(batch.column("text"))
-            stretches, lengths = _stretches(distinct)
-            word = np.add.reduceat(shared.value[_cell(stretches)], np.cumsum(lengths) - lengths) if distinct else np.zeros(0)
-            value = word[index].astype(np.float64)
-            rows = np.zeros((4, len(counts)))
-            for i, (end, n) in enumerate(zip(np.cumsum(counts).tolist(), counts.tolist(), strict=True)):
-                if n:
-                    own = value[end - n : end]
-                    best = np.partition(own, -min(3, n))[-min(3, n) :]
-                    rows[:, i] = own.mean(), best.max(), best.mean(), (own > 2).mean()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, rows)], names=["doc_id", "mean", "top", "top3", "density"]
-            )
-
-    return docs.select("doc_id", "text").mapInArrow(run, FEATURES)
+def _evidence(texts: pa.Array, model: np.ndarray) -> np.ndarray:
+    """Per text: the likelihood difference per word over the whole text, of its most suspicious
+    word, of the three most suspicious, and the share of words above 2."""
+    index, distinct, counts = _words(texts)
+    stretches, lengths = _stretches(distinct)
+    word = np.add.reduceat(model[_cell(stretches)], np.cumsum(lengths) - lengths) if distinct else np.zeros(0)
+    value = word[index].astype(np.float64)
+    rows = np.zeros((4, len(counts)))
+    for i, (end, n) in enumerate(zip(np.cumsum(counts).tolist(), counts.tolist(), strict=True)):
+        if n:
+            own = value[end - n : end]
+            best = np.partition(own, -min(3, n))[-min(3, n) :]
+            rows[:, i] = own.mean(), best.max(), best.mean(), (own > 2).mean()
+    return rows
 
 
-def _inputs(rows) -> np.ndarray:
-    x = np.stack([rows["mean"] * 10, rows["top"], rows["top3"], np.sqrt(rows["density"]) * 10])
-    return np.concatenate([np.ones((1, x.shape[1])), x]).T
+def _inputs(rows: np.ndarray) -> np.ndarray:
+    mean, top, top3, density = rows
+    return np.stack([np.ones(len(mean)), mean * 10, top, top3, np.sqrt(density) * 10], axis=1)
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -159,16 +151,16 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarra
     return weights
 
 
-def score_toxicity(
+def toxicity_scorer(
     spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_rows: int = 100_000, fit_rows: int = 10_000
-) -> DataFrame:
-    """``doc_id, score`` for every row of ``docs`` (``doc_id, text``): 0 to 1, higher for toxic.
-
-    ``labels`` has ``doc_id, toxic``. At most ``sample_rows`` labelled documents are used, picked by
-    a hash of the identifier: the class models learn from three quarters of them, the logistic
-    function from up to ``fit_rows`` of the others, which the models have not seen. The shared
-    backoff counts cover every document. NULL and empty texts get the score of a text without
-    evidence. Without labels of both classes every score is 0.
+) -> Callable[[Column], Column]:
+    """A function that turns a text column into a score from 0 to 1, higher for toxic texts.
+
+    ``docs`` has ``doc_id, text`` and ``labels`` has ``doc_id, toxic``. At most ``sample_rows``
+    labelled documents are used, picked by a hash of the identifier: the class models learn from
+    three quarters of them, the logistic function from up to ``fit_rows`` of the others, which
+    the models have not seen. The shared backoff counts cover every document. NULL and empty texts
+    get the score of a text without evidence. Without labels of both classes every score is 0.
     """
     stage = Staging(spark, "toxicity")
     known = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
@@ -176,24 +168,30 @@ def score_toxicity(
     sample = stage.table("sample", known.orderBy(order).limit(sample_rows))
     to_fit = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    model = fit_models(texts.join(F.broadcast(sample.filter(~to_fit)), "doc_id", "left"))
-
-    chosen = sample.filter(to_fit).orderBy(order).limit(fit_rows)
-    rows = evidence(texts.join(F.broadcast(chosen), "doc_id", "left_semi"), model).join(sample, "doc_id").toPandas()
-    y = rows["label"].to_numpy(np.float64)
-    if len(set(y)) < 2:
-        return docs.select("doc_id", F.lit(0.0).alias("score"))
-    w = [float(v) for v in _fit_logistic(_inputs(rows), y)]
-    logit = (
-        F.lit(w[0]) + F.col("mean") * 10 * w[1] + F.col("top") * w[2] + F.col("top3") * w[3] + F.sqrt("density") * 10 * w[4]
-    )
-    return evidence(texts, model).select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"))
+    model = spark.sparkContext.broadcast(fit_models(texts.join(F.broadcast(sample.filter(~to_fit)), "doc_id", "left")))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [pa.array(r) for r in _evidence(batch.column("text"), model.value)]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), *rows], names=["label", "mean", "top", "top3", "density"])
+
+    chosen = texts.join(F.broadcast(sample.filter(to_fit).orderBy(order).limit(fit_rows)), "doc_id").select("label", "text")
+    rows = chosen.mapInArrow(gather, "label int, mean double, top double, top3 double, density double").toPandas().to_numpy(np.float64).T
+    if len(set(rows[0])) < 2:
+        return lambda text: F.lit(0.0)
+    weights = _fit_logistic(_inputs(rows[1:]), rows[0])
+
+    @F.pandas_udf("double")
+    def score(text: pd.Series) -> pd.Series:
+        x = _inputs(_evidence(pa.array(text, pa.string(), from_pandas=True), model.value))
+        return pd.Series(1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))))
+
+    return lambda text: score(text.cast("string"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, labels: DataFrame, limit: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that score below ``limit``, with all their columns."""
-    rejected = score_toxicity(spark, docs, labels).filter(F.col("score") >= limit).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    return docs.filter(toxicity_scorer(spark, docs, labels)(F.col("text")) < limit)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +199,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held out, so the scores of those show how well the models generalise."""
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    scores = score_toxicity(spark, docs, read_table(spark, data_dir, "labels").filter(~held_out))
-    predicted = (F.col("score") >= 0.3).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    score = toxicity_scorer(spark, docs, read_table(spark, data_dir, "labels").filter(~held_out))
+    scores = docs.select("doc_id", held_out.alias("held_out"), score(F.col("text")).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
