@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .staging import Staging, rows_near_keys, rows_without_keys
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, without space set aside in advance for each of the many small stores.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normal_text(text: Column) -> Column:
@@ -81,7 +85,8 @@ def find_copies(
     arrived = stage.table("arrivals", texts.select("digest", "doc_id", F.input_file_name().alias("file")))
 
     streaming = spark.newSession()
-    streaming.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    for key, value in STATE_CONF.items():
+        streaming.conf.set(key, value)
     stream = streaming.readStream.schema(arrived.schema).parquet(stage.path("arrivals"))
     groups = stage.table("groups", remember(stream, state_dir or stage.path("state")))
 
