@@ -47,13 +47,14 @@ class Codebook:
         self.bits = int(self.lengths.max(initial=1))
         spans = np.int64(1) << (self.bits - self.lengths)
         self._codes = (np.cumsum(spans) - spans) >> (self.bits - self.lengths)
-        self._spans = spans
+        table = np.repeat(np.arange(len(self.ids)), spans)
+        self._table = np.concatenate([table, np.zeros((1 << self.bits) - len(table), np.int64)])
+        self._by_id = np.zeros(int(self.ids.max(initial=0)) + 1, np.int64)
+        self._by_id[self.ids] = np.arange(len(self.ids))
 
     def pack(self, ids: np.ndarray) -> tuple[bytes, bytes]:
         """The code bits of ``ids``, and the bit length of each lane of ``LANE`` ids."""
-        by_id = np.zeros(int(self.ids.max(initial=0)) + 1, np.int64)
-        by_id[self.ids] = np.arange(len(self.ids))
-        symbol = by_id[ids]
+        symbol = self._by_id[ids]
         length = self.lengths[symbol]
         end = np.cumsum(length)
         start = end - length
@@ -67,8 +68,6 @@ class Codebook:
 
     def unpack(self, packed: bytes, lanes: bytes, count: int) -> np.ndarray:
         """Decode a block by table: all lanes advance together, each from its checkpoint."""
-        table = np.repeat(np.arange(len(self.ids)), self._spans)
-        table = np.concatenate([table, np.zeros((1 << self.bits) - len(table), np.int64)])
         raw = np.concatenate([np.frombuffer(packed, np.uint8), np.zeros(8, np.uint8)]).astype(np.int64)
         windows = (raw[:-4] << 32) | (raw[1:-3] << 24) | (raw[2:-2] << 16) | (raw[3:-1] << 8) | raw[4:]
         size = np.frombuffer(lanes, "<u2").astype(np.int64)
@@ -78,7 +77,7 @@ class Codebook:
         for step in range(LANE):
             live = len(size) if step < (count - 1) % LANE + 1 else len(size) - 1
             place = at[:live]
-            symbol = table[(windows[place >> 3] >> (40 - self.bits - (place & 7))) & mask]
+            symbol = self._table[(windows[place >> 3] >> (40 - self.bits - (place & 7))) & mask]
             out[:live, step] = symbol
             at[:live] += self.lengths[symbol]
         return self.ids[out.reshape(-1)[:count]]

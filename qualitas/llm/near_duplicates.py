@@ -187,11 +187,11 @@ def find_clusters(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     # Lists of the sets that share a prefix shingle; room is what can still follow in the order.
     entries = rows.select("node", "n", F.posexplode("prefix").alias("place", "shingle"))
-    entries = entries.groupBy("shingle", "node").agg(F.first("n").alias("n"), F.min(F.col("n") - F.col("place")).alias("room"))
+    entries = entries.select("shingle", "node", "n", (F.col("n") - F.col("place")).alias("room"))
     similar = F.floor(F.log("n") / F.log(F.lit(100 / PERCENT)))
-    by_size = Window.partitionBy("shingle").orderBy("n", "node")
-    in_list = F.lag("node").over(by_size).isNotNull() | F.lead("node").over(by_size).isNotNull()
-    shared = stage.table("shared", entries.withColumn("_in_list", in_list).filter("_in_list").drop("_in_list"))
+    in_list = Window.partitionBy("shingle")
+    several = F.min("node").over(in_list) < F.max("node").over(in_list)
+    shared = stage.table("shared", entries.withColumn("_several", several).filter("_several").drop("_several").distinct())
 
     verifier = _Verifier(stage, texts, sets)
     hub = F.min(F.struct("n", "node")).over(Window.partitionBy("shingle", similar))["node"]

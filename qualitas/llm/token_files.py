@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .huffman import Codebook, code_lengths
 from .staging import Staging
-from .tokenize import encoder, pieces_with_space, tokenizer_path
+from .tokenize import SLICE, encoder, pieces_with_space, tokenizer_path
 
 BLOCKS = (
     "part int, block int, doc_ids array<long>, doc_tokens array<long>, n_tokens long, lanes binary, packed binary"
@@ -34,7 +34,7 @@ def tokenize(docs: DataFrame, path: str, end_id: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoder(path, pieces_with_space)
-        for batch in batches:
+        for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             ids = [_shrink(np.append(x, np.uint32(end_id))) for x in tokenizer.encode(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
@@ -58,8 +58,9 @@ def _expand(raw: bytes) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column("ids"):
-            counts = np.bincount(_expand(ids.as_py()))
+        for start in range(0, batch.num_rows, 500):
+            ids = [_expand(x.as_py()) for x in batch.column("ids").slice(start, 500)]
+            counts = np.bincount(np.concatenate(ids))
             if len(counts) > len(total):
                 total = np.concatenate([total, np.zeros(len(counts) - len(total), np.int64)])
             total[: len(counts)] += counts

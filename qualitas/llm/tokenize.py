@@ -19,12 +19,14 @@ from tokenizers import Tokenizer
 _DOUBLE_SPACE = r"\s\s|[\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _SEPARATOR = "<|endoftext|>"
+_SIGNS = ".,;:!?|"
+SLICE = 2000  # texts whose pieces are looked up together
 
 
-def pieces_with_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def pieces_with_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray, bool]:
     """Pieces for byte-level tokenizers that join a space to the word after it: a cut before
     each space with other characters on both sides. Returns the pieces without that space, the
-    number of pieces per text, and whether each piece has the space."""
+    number of pieces per text, and whether all but the first of a text have the space."""
     plain = pc.split_pattern(texts, " ")
     irregular = np.flatnonzero(pc.match_substring_regex(texts, _DOUBLE_SPACE).to_numpy(zero_copy_only=False))
     if len(irregular):
@@ -33,16 +35,14 @@ def pieces_with_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray
             lists[i] = _SINGLE_SPACE.split(texts[i].as_py())
         plain = pa.array(lists, pa.list_(pa.string()))
     counts = pc.list_value_length(plain).to_numpy()
-    spaced = np.ones(int(counts.sum()), bool)
-    spaced[np.cumsum(counts) - counts] = False
-    return plain.flatten(), counts, spaced
+    return plain.flatten(), counts, True
 
 
-def pieces_without_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def pieces_without_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray, bool]:
     """Pieces for tokenizers that drop white space: the words."""
     words = pc.ascii_split_whitespace(texts)
     counts = pc.list_value_length(words).to_numpy()
-    return words.flatten(), counts, np.zeros(int(counts.sum()), bool)
+    return words.flatten(), counts, False
 
 
 def tokenizer_path(name: str) -> str:
@@ -53,20 +53,47 @@ def tokenizer_path(name: str) -> str:
 class PieceEncoder:
     """Ids of whole texts, as the tokenizer gives them without special tokens of its own."""
 
-    def __init__(self, path: str, split: Callable, most_pieces: int = 800_000):
+    def __init__(self, path: str, split: Callable, most_pieces: int = 700_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._separator = self._tokenizer.token_to_id(_SEPARATOR)
         self._split = split
         self._most = most_pieces
         self._ids: dict[str, bytes] = {"": b""}
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, many in one call with a special token between them."""
-        alone = [p for p in pieces if self._separator is None or _SEPARATOR in p]
-        for piece in alone:
-            self._ids[piece] = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        if alone:
-            pieces = [p for p in pieces if p not in self._ids]
+    def _look_up(self, pieces: list[str]) -> list[bytes]:
+        found = list(map(self._ids.get, pieces))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        learned = self._learn([pieces[i] for i in new])
+        for i in new:
+            found[i] = learned[pieces[i]]
+        if len(self._ids) + len(learned) > self._most:
+            self._ids = {"": b""}
+        self._ids.update(learned)
+        return found
+
+    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
+        """Encode new pieces. Signs after a letter or digit are tokens of their own, so a word and the
+        same word before a comma are encoded once."""
+        signed, plain = [], []
+        for piece in pieces:
+            word = piece.rstrip(_SIGNS)
+            if word and word != piece and word.lower()[-1].isalnum():
+                signed.append((piece, word, piece[len(word) :]))
+            else:
+                plain.append(piece)
+        parts = {part for _, word, signs in signed for part in (word, signs)}.difference(plain)
+        known = {part: ids for part in parts if (ids := self._ids.get(part))}
+        learned = self._encode_new([*plain, *(part for part in parts if part not in known)])
+        known |= learned
+        for piece, word, signs in signed:
+            learned[piece] = known[word] + known[signs]
+        return learned
+
+    def _encode_new(self, pieces: list[str]) -> dict[str, bytes]:
+        """Encode many pieces in one call, with a special token between them."""
+        alone = {p for p in pieces if self._separator is None or _SEPARATOR in p}
+        out = {p: np.array(self._tokenizer.encode(p, add_special_tokens=False).ids, "<u4").tobytes() for p in alone}
+        pieces = [p for p in pieces if p not in alone] if alone else pieces
         groups = [pieces[i : i + 500] for i in range(0, len(pieces), 500)]
         encoded = self._tokenizer.encode_batch_fast([_SEPARATOR.join(g) for g in groups], add_special_tokens=False)
         for group, one in zip(groups, encoded, strict=True):
@@ -74,35 +101,33 @@ class PieceEncoder:
             cuts = (np.flatnonzero(ids == self._separator) * 4).tolist()
             raw = ids.tobytes()
             for piece, start, end in zip(group, [-4, *cuts], [*cuts, len(raw)], strict=True):
-                self._ids[piece] = raw[start + 4 : end]
+                out[piece] = raw[start + 4 : end]
+        return out
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; none for NULL and empty texts."""
         out: list[np.ndarray] = []
-        for start in range(0, len(texts), 4000):
-            out.extend(self._encode(pc.fill_null(texts.slice(start, 4000), "")))
+        for start in range(0, len(texts), SLICE):
+            out.extend(self._encode(pc.fill_null(texts.slice(start, SLICE), "")))
         return out
 
     def _encode(self, texts: pa.Array) -> list[np.ndarray]:
-        pieces, counts, spaced = self._split(texts)
+        pieces, counts, first_alone = self._split(texts)
         coded = pieces.dictionary_encode()
-        keys, inverse = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        if spaced.any():
-            which, inverse = np.unique(inverse.astype(np.int64) * 2 + spaced, return_inverse=True)
-            keys = [" " + keys[w >> 1] if w & 1 else keys[w >> 1] for w in which.tolist()]
-        if len(self._ids) > self._most:
-            self._ids = {"": b""}
-        found = list(map(self._ids.get, keys))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        self._learn([keys[i] for i in new])
-        for i in new:
-            found[i] = self._ids[keys[i]]
-
+        keys, place = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        if first_alone:
+            # Only the first piece of a text stands without a space before it.
+            first = (np.cumsum(counts) - counts)[counts > 0]
+            starts = [keys[i] for i in place[first].tolist()]
+            keys = [" " + key for key in keys] + starts
+            place = place.copy()
+            place[first] = np.arange(len(keys) - len(starts), len(keys))
+        found = self._look_up(keys)
         size = np.fromiter(map(len, found), np.int64, len(found)) // 4
         ids = np.frombuffer(b"".join(found), "<u4")
-        lengths = size[inverse]
+        lengths = size[place]
         ends = np.cumsum(lengths)
-        shift = (np.cumsum(size) - size)[inverse] - (ends - lengths)
+        shift = (np.cumsum(size) - size)[place] - (ends - lengths)
         ids = ids[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))]
         bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
         return [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]

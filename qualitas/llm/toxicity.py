@@ -28,7 +28,7 @@ from .staging import Staging
 
 ORDER = 7  # characters in a stretch: a context of six and the one it predicts
 BITS = 9  # bits a character takes in a stretch; characters from 510 on share codes
-CELLS = 1 << 21  # size of the broadcast model
+CELLS = 1 << 20  # size of the broadcast model
 DISCOUNT = 1.5  # documents taken off every count and given to the shared backoff
 
 
@@ -80,7 +80,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def fit_models(docs: DataFrame) -> np.ndarray:
+def fit_models(stage: Staging, docs: DataFrame) -> np.ndarray:
     """Log-likelihood difference of each stretch, averaged per cell of the model's array.
 
     ``docs`` has ``text`` and ``label`` (1 toxic, 0 ordinary, NULL unknown).
@@ -88,7 +88,7 @@ def fit_models(docs: DataFrame) -> np.ndarray:
     counted = docs.select("text", F.col("label").cast("int").alias("label")).mapInArrow(
         _count, "stretch long, toxic long, ordinary long, total long"
     )
-    counts = counted.groupBy("stretch").agg(*[F.sum(c).alias(c) for c in ("toxic", "ordinary", "total")])
+    counts = stage.table("counts", counted.groupBy("stretch").agg(*[F.sum(c).alias(c) for c in ("toxic", "ordinary", "total")]))
     # The shared backoff: in how many different places a shorter stretch occurs, over all documents.
     shorter = F.col("stretch").bitwiseAND(F.lit((1 << BITS * (ORDER - 1)) - 1))
     stretches = counts.withColumn("context", F.shiftright("stretch", BITS)).withColumn("shorter", shorter)
@@ -116,6 +116,7 @@ def fit_models(docs: DataFrame) -> np.ndarray:
     cells = scored.mapInArrow(by_cell, "cell long, total long, evidence double").groupBy("cell")
     table = cells.agg((F.sum(F.col("total") * F.col("evidence")) / F.sum("total")).cast("float").alias("evidence")).toPandas()
     model = np.zeros(CELLS, np.float32)
+    stage.drop("counts")
     model[table["cell"].to_numpy(np.int64)] = table["evidence"].to_numpy(np.float32)
     return model
 
@@ -168,7 +169,7 @@ def toxicity_scorer(
     sample = stage.table("sample", known.orderBy(order).limit(sample_rows))
     to_fit = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    model = spark.sparkContext.broadcast(fit_models(texts.join(F.broadcast(sample.filter(~to_fit)), "doc_id", "left")))
+    model = spark.sparkContext.broadcast(fit_models(stage, texts.join(F.broadcast(sample.filter(~to_fit)), "doc_id", "left")))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
