@@ -53,7 +53,10 @@ def connected_rows(spark: SparkSession, df: DataFrame, id_col: str, links: dict[
     # themselves, which is never final for a shared key, so the first round runs unchecked.
     while True:
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("_kmin"))
-        node_min = edges.join(key_min, "key").groupBy("node").agg(F.min("_kmin").alias("label"))
+        lowered = edges.join(key_min, "key").groupBy("node").agg(F.min("_kmin").alias("label"))
+        # The row that gave the old label hears of the new one too, so chains halve each round.
+        given = lowered.join(labels.withColumnRenamed("label", "_old"), "node").select(F.col("_old").alias("node"), "label")
+        node_min = lowered.unionByName(given).groupBy("node").agg(F.min("label").alias("label"))
         parent = node_min.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
         labels = (
             node_min.join(parent, F.col("label") == F.col("_p"), "left")

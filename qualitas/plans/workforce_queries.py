@@ -96,7 +96,7 @@ def senior_grade_low_pay(spark: SparkSession, data_dir: str) -> DataFrame:
         _workforce(spark, data_dir)
         .filter(rule.where())
         .select("record_id", "grade", "generic_job_title", "payscale_min", "payscale_max")
-        .orderBy("payscale_max")
+        .orderBy("payscale_max", "record_id")
     )
 
 

@@ -10,6 +10,7 @@ and nothing is written to a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -29,16 +30,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def sized_conf(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 * 1024, max_partitions: int = 100_000) -> dict:
+def sized_conf(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict:
     """Shuffle and scan settings sized for an input of ``input_bytes`` on ``cores`` cores.
 
     The initial shuffle width gives every partition about ``partition_bytes`` of input (at
-    least two per core, at most ``max_partitions``); adaptive execution then coalesces small
+    least two per core, without an upper limit); adaptive execution then coalesces small
     partitions to the advisory size and splits skewed ones, so a shuffle partition fits in
     an executor's memory at any scale without a per-job setting.
     """
-    wanted = -(-int(input_bytes) // partition_bytes)
-    partitions = min(max(2 * cores, wanted), max_partitions)
+    partitions = max(2 * cores, -(-int(input_bytes) // partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
@@ -69,11 +69,18 @@ def build_session(
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Root folder for job stores: ``qualitas.workspace`` when set, else the cluster's
-    ``spark.checkpoint.dir``, else a folder inside the session's table warehouse."""
+    ``spark.checkpoint.dir``, else a folder inside the session's table warehouse.
+
+    The warehouse is a folder of one machine unless it was configured, so on a cluster it is
+    only accepted when it names a file system.
+    """
     conf = spark.sparkContext.getConf()
     root = spark.conf.get(WORKSPACE_CONF, None) or conf.get("spark.checkpoint.dir", None)
     if root is None:
-        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/qualitas-workspace"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not conf.get("spark.master", "local").startswith("local") and urlsplit(warehouse).scheme in ("", "file"):
+            raise ValueError(f"set {WORKSPACE_CONF} or spark.checkpoint.dir to shared storage; {warehouse} is local to one machine")
+        root = f"{warehouse.rstrip('/')}/qualitas-workspace"
     return root
 
 

@@ -24,7 +24,7 @@ def _round_fraction(x: Fraction, half_even: bool) -> Fraction:
     return Fraction(floor, 100)
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=60, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 10**9), st.integers(1, 10**9)), min_size=50, max_size=200))
 def test_rounded_ratio_matches_fractions(spark, pairs):
     pairs = pairs + [(1, 800), (3, 800), (5, 8000), (1, 3), (2, 3)]
@@ -42,7 +42,7 @@ def test_rounded_ratio_matches_fractions(spark, pairs):
 FIELD = st.text(alphabet=st.sampled_from(list('ab ,"\t€é-N/A')), max_size=8)
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=60, deadline=None)
 @given(st.lists(st.lists(FIELD, min_size=1, max_size=6), min_size=30, max_size=80))
 def test_field_split_matches_csv_module(spark, rows):
     lines = []

@@ -11,7 +11,7 @@ import math
 
 import pytest
 
-from conftest import duck_views
+from duck_tables import duck_views
 
 PLAN_MODULES = [
     "qualitas.plans.customer_queries",

@@ -11,7 +11,7 @@ def test_shuffle_width_follows_input_size():
     big = sized_conf(10 * 10**12, cores=4000)
     assert big["spark.sql.shuffle.partitions"] == str(-(-10 * 10**12 // (256 * 2**20)))
     huge = sized_conf(10**16, cores=4000)
-    assert huge["spark.sql.shuffle.partitions"] == "100000"
+    assert huge["spark.sql.shuffle.partitions"] == "37252903"
 
 
 def test_workspace_is_per_input_folder(spark):
