@@ -114,10 +114,10 @@ def fit_models(stage: Staging, docs: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([cell, batch.column("total"), batch.column("evidence")], names=["cell", "total", "evidence"])
 
     cells = scored.mapInArrow(by_cell, "cell long, total long, evidence double").groupBy("cell")
-    table = cells.agg((F.sum(F.col("total") * F.col("evidence")) / F.sum("total")).cast("float").alias("evidence")).toPandas()
+    table = cells.agg((F.sum(F.col("total") * F.col("evidence")) / F.sum("total")).cast("float").alias("evidence")).toArrow()
     model = np.zeros(CELLS, np.float32)
     stage.drop("counts")
-    model[table["cell"].to_numpy(np.int64)] = table["evidence"].to_numpy(np.float32)
+    model[table["cell"].to_numpy()] = table["evidence"].to_numpy()
     return model
 
 
