@@ -6,10 +6,13 @@ least 0.75. The join is exact and compares few pairs:
 1. Documents with the same set are one group from here on.
 2. All sets are sorted alike, rare shingles first. Two linked sets must share a shingle among the
    first quarter of each (the prefix), at a place that leaves room for the overlap they need.
-3. In the list of groups that share a prefix shingle, each group is first compared with one of
+3. In the list of sets that share a prefix shingle, each set is first compared with one of
    similar size only. That joins large families of copies without comparing all their pairs.
-4. What is joined forms a larger group, and only pairs of different groups that share a prefix
-   shingle remain. These are expanded to their members and verified.
+4. Each joined set is grouped with a centre it is linked to, and its distance from the centre is
+   kept. Pairs of groups that share a prefix shingle remain, unless links join them already.
+5. Jaccard distance obeys the triangle inequality. So a pair of groups is ruled out where the
+   centres are further apart than the members' distances and one link can bridge. The few pairs
+   of groups left are expanded to their members and verified.
 
 Before texts are compared, small bitmaps of the sets rule out nearly all pairs that merely share a
 passage. "Rare" is judged by a table of counts of fixed size over all documents; any order gives
@@ -35,6 +38,8 @@ from .words import gram_hashes, split_words, word_hashes
 
 SHINGLE = 5
 PERCENT = 75
+LINKED = 1 - PERCENT / 100  # the largest distance of two linked sets
+ROUNDING = 1e-9  # allowed for when distances are compared
 CELLS, CHUNK = 1 << 21, 1 << 16
 
 
@@ -116,31 +121,36 @@ def _needed(n: Column, m: Column) -> Column:
     return F.ceil((n + m) * F.lit(PERCENT) / F.lit(100 + PERCENT))
 
 
-def _rule_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose bitmaps allow the overlap they need: every bit that only one set has
-    stands for at least one shingle the other lacks."""
+def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs that can be at most ``reach`` apart, with the least distance their bitmaps
+    allow: every bit that only one set has stands for at least one shingle the other lacks."""
     for batch in batches:
-        keep = []
         columns = [batch.column(c) for c in ("n_a", "n_b", "bits_a", "bits_b")]
-        for n, m, x, y in zip(columns[0].to_pylist(), columns[1].to_pylist(), columns[2], columns[3], strict=True):
+        apart = np.zeros(batch.num_rows)
+        for i, (n, m, x, y) in enumerate(zip(columns[0].to_pylist(), columns[1].to_pylist(), columns[2], columns[3], strict=True)):
             x, y = np.frombuffer(x.as_buffer(), "<u8"), np.frombuffer(y.as_buffer(), "<u8")
             while len(x) > len(y):
                 x = x[: len(x) // 2] | x[len(x) // 2 :]
             while len(y) > len(x):
                 y = y[: len(y) // 2] | y[len(y) // 2 :]
             most = min(n - int(np.bitwise_count(x & ~y).sum()), m - int(np.bitwise_count(y & ~x).sum()))
-            keep.append((100 + PERCENT) * most >= PERCENT * (n + m))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            apart[i] = 1 - most / (n + m - most)
+        keep = pa.array(apart <= batch.column("reach").to_numpy() + ROUNDING)
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(apart)], names=["a", "b", "apart"]).filter(keep)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the linked pairs, with their distance."""
     for batch in batches:
-        keep = []
+        keep, apart = [], []
         for x, y in zip(batch.column("text_a"), batch.column("text_b"), strict=True):
             x, y = shingles(x.as_py()), shingles(y.as_py())
             overlap = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * overlap >= PERCENT * (len(x) + len(y) - overlap))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            union = len(x) + len(y) - overlap
+            keep.append(100 * overlap >= PERCENT * union)
+            apart.append(1 - overlap / union)
+        columns = [batch.column("a"), batch.column("b"), pa.array(apart, pa.float64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "apart"]).filter(pa.array(keep, pa.bool_()))
 
 
 class _Verifier:
@@ -151,21 +161,25 @@ class _Verifier:
         self._bits = sets.select("node", "n", "bits")
         self._ids = sets.select("node", "doc_id")
 
-    def linked(self, pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs ``a, b`` of nodes that are linked."""
+    def near(self, pairs: DataFrame) -> DataFrame:
+        """The pairs ``a, b`` that can be at most ``reach`` apart, and the least distance ``apart``
+        that they can have."""
         for side in "ab":
             columns = [F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")]
             pairs = pairs.join(self._bits.select(*columns), side)
-        smaller, larger = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-        likely = pairs.filter(smaller * 100 >= larger * PERCENT).mapInArrow(_rule_out, "a long, b long")
-        likely = self._stage.table(f"{name}_likely", likely)
+        fits = F.lit(1.0) - F.least("n_a", "n_b") / F.greatest("n_a", "n_b") <= F.col("reach") + F.lit(ROUNDING)
+        return pairs.filter(fits).mapInArrow(_apart, "a long, b long, apart double")
+
+    def linked(self, pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs ``a, b`` of nodes that are linked, with their distance ``apart``."""
+        likely = self._stage.table(f"{name}_likely", self.near(pairs.withColumn("reach", F.lit(LINKED))).select("a", "b"))
         nodes = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = self._stage.table(f"{name}_ids", self._ids.join(nodes, "node"))
         texts = rows_near_keys(self._texts, wanted, "doc_id").join(wanted, "doc_id").select("node", "text")
         texts = self._stage.table(f"{name}_texts", texts.dropDuplicates(["node"]))
         both = likely.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         both = both.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        links = self._stage.table(f"{name}_links", both.mapInArrow(_compare, "a long, b long"))
+        links = self._stage.table(f"{name}_links", both.mapInArrow(_compare, "a long, b long, apart double"))
         self._stage.drop(f"{name}_texts", f"{name}_likely", f"{name}_ids")
         return links
 
@@ -199,24 +213,39 @@ def find_clusters(spark: SparkSession, docs: DataFrame) -> DataFrame:
     near = near.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
     links = verifier.linked(near, "near")
 
-    # Joined sets form larger groups; pairs of groups remain.
+    # Each joined set goes to the centre with most links among its neighbours and itself.
     joined = stage.table("joined", components(stage, links, "joined"))
-    grouped = sets.select("node", "n").join(joined, "node", "left")
-    members = stage.table("members", grouped.select("node", "n", F.coalesce("component", "node").alias("group")))
-    lists = shared.join(members.select("node", "group"), "node").groupBy("shingle", "group")
-    lists = lists.agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("room").alias("room"))
+    ends = links.select(F.col("a").alias("node"), F.col("b").alias("centre"), "apart")
+    ends = ends.unionByName(links.select(F.col("b").alias("node"), F.col("a").alias("centre"), "apart"))
+    degrees = ends.groupBy(F.col("node").alias("centre")).agg(F.count(F.lit(1)).alias("degree"))
+    itself = degrees.select(F.col("centre").alias("node"), "centre", F.lit(0.0).alias("apart"))
+    chosen = ends.unionByName(itself).join(degrees, "centre").groupBy("node").agg(F.max(F.struct("degree", "centre", "apart")).alias("to"))
+    members = sets.select("node", "n").join(joined, "node", "left").join(chosen, "node", "left")
+    members = stage.table("members", members.select(
+        "node", "n", F.coalesce("component", "node").alias("component"),
+        F.coalesce("to.centre", "node").alias("centre"), F.coalesce("to.apart", F.lit(0.0)).alias("away"),
+    ))
+
+    # Pairs of groups that no link joins yet and whose members can be near enough.
+    lists = shared.join(members.drop("n"), "node").groupBy("shingle", "component", "centre")
+    lists = lists.agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("room").alias("room"), F.max("away").alias("away"))
     x, y = lists.alias("x"), lists.alias("y")
     can_link = (
-        (F.col("x.group") < F.col("y.group"))
+        (F.col("x.component") < F.col("y.component"))
         & (F.col("x.least") * PERCENT <= F.col("y.most") * 100)
         & (F.col("y.least") * PERCENT <= F.col("x.most") * 100)
         & (F.least("x.room", "y.room") >= _needed(F.col("x.least"), F.col("y.least")))
     )
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & can_link)
-    pairs = pairs.select(F.col("x.group").alias("g"), F.col("y.group").alias("h")).distinct()
-    expanded = pairs.join(members.select(F.col("group").alias("g"), F.col("node").alias("a"), F.col("n").alias("n_g")), "g")
-    expanded = expanded.join(members.select(F.col("group").alias("h"), F.col("node").alias("b"), F.col("n").alias("n_h")), "h")
-    expanded = expanded.filter(F.least("n_g", "n_h") * 100 >= F.greatest("n_g", "n_h") * PERCENT).select("a", "b")
+    pairs = pairs.groupBy(F.col("x.centre").alias("a"), F.col("y.centre").alias("b"))
+    pairs = verifier.near(pairs.agg((F.max(F.col("x.away") + F.col("y.away")) + F.lit(LINKED)).alias("reach")))
+    pairs = pairs.select(F.col("a").alias("g"), F.col("b").alias("h"), "apart")
+    for group, node in (("g", "a"), ("h", "b")):
+        own = [F.col("centre").alias(group), F.col("node").alias(node), F.col("n").alias(f"n_{group}"), F.col("away").alias(f"away_{group}")]
+        pairs = pairs.join(members.select(*own), group)
+    bridged = F.col("apart") <= F.col("away_g") + F.col("away_h") + F.lit(LINKED + ROUNDING)
+    similar = F.least("n_g", "n_h") * 100 >= F.greatest("n_g", "n_h") * PERCENT
+    expanded = pairs.filter(bridged & similar).select("a", "b")
     links = links.unionByName(verifier.linked(expanded, "rest"))
 
     found = components(stage, links, "found")

@@ -40,6 +40,35 @@ def test_near_duplicates_link_similar_texts_only(spark):
     assert {r.doc_id: r.n_shingles for r in rows}[9] == 1
 
 
+def test_near_duplicates_match_a_comparison_of_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    passage = [f"p{i}" for i in range(30)]
+    texts = []
+    for family in range(12):
+        words = [f"f{family}x{i}" for i in range(int(rng.integers(20, 120)))] + (passage if family % 2 else [])
+        for _ in range(12):
+            edited = list(words)
+            for place in rng.integers(0, len(words), int(rng.integers(0, 5))):
+                edited[place] = f"e{rng.integers(1000)}"
+            texts.append(" ".join(edited[int(rng.integers(0, 6)) :]))
+            words = edited if rng.random() < 0.5 else words
+    sets = [set(near_duplicates.shingles(t).tolist()) for t in texts]
+    name = list(range(len(texts)))
+    for i, x in enumerate(sets):
+        for j in range(i):
+            if 100 * len(x & sets[j]) >= 75 * len(x | sets[j]) and name[i] != name[j]:
+                old, new = max(name[i], name[j]), min(name[i], name[j])
+                name = [new if n == old else n for n in name]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = near_duplicates.find_clusters(spark, docs).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(name))
+    assert 12 < len(set(name)) < len(texts) / 2
+
+
+def test_near_duplicates_of_an_empty_table(spark):
+    assert near_duplicates.find_clusters(spark, spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_repeated_windows_are_removed_everywhere(spark):
     rows = {r.doc_id: r for r in repeated_passages.remove_repeats(spark, _docs(spark)).collect()}
     assert rows[8].kept == "pre post"
