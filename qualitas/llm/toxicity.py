@@ -29,6 +29,7 @@ from .staging import Staging
 ORDER = 7  # characters in a stretch: a context of six and the one it predicts
 BITS = 9  # bits a character takes in a stretch; characters from 510 on share codes
 CELLS = 1 << 20  # size of the broadcast model
+SLICE = 2000  # texts whose words are held at a time
 DISCOUNT = 1.5  # documents taken off every count and given to the shared backoff
 
 
@@ -66,7 +67,7 @@ def _cell(stretch: np.ndarray) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many toxic, ordinary and all documents of a task have each stretch, once per word."""
     keys, sums = np.zeros(0, np.int64), np.zeros((3, 0))
-    for batch in batches:
+    for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
         index, distinct, counts = _words(batch.column("text"))
         rows = np.repeat(np.arange(len(counts)), counts)
         rows, index = np.divmod(np.unique(rows * max(1, len(distinct)) + index), max(1, len(distinct)))
@@ -124,6 +125,11 @@ def fit_models(stage: Staging, docs: DataFrame) -> np.ndarray:
 def _evidence(texts: pa.Array, model: np.ndarray) -> np.ndarray:
     """Per text: the likelihood difference per word over the whole text, of its most suspicious
     word, of the three most suspicious, and the share of words above 2."""
+    parts = [_evidence_of(texts.slice(i, SLICE), model) for i in range(0, len(texts), SLICE)]
+    return np.concatenate([np.zeros((4, 0)), *parts], axis=1)
+
+
+def _evidence_of(texts: pa.Array, model: np.ndarray) -> np.ndarray:
     index, distinct, counts = _words(texts)
     stretches, lengths = _stretches(distinct)
     word = np.add.reduceat(model[_cell(stretches)], np.cumsum(lengths) - lengths) if distinct else np.zeros(0)
