@@ -52,11 +52,6 @@ def rule_counts(
     return out.select(*ordered)
 
 
-def stamped_counts(df: DataFrame, rules: Sequence[Rule], run_ts: datetime | str) -> DataFrame:
-    """``check_name, failed_rows, check_timestamp`` for one run, zeros included."""
-    return rule_counts(df, rules).withColumn("check_timestamp", timestamp_literal(run_ts))
-
-
 def failed_rules(rules: Sequence[Rule]) -> Column:
     """Ascending array of the names of the rules a row fails (empty when none)."""
     names = _check_names(rules)
@@ -96,11 +91,17 @@ def count_rule(df: DataFrame, rule: Rule) -> DataFrame:
 def record_failed_rules(df: DataFrame, rules: Sequence[Rule], id_col: str) -> DataFrame:
     """One row per distinct ``id_col`` failing at least one rule, with its failed rule names.
 
-    Rows that share an id are copies, so the first row per id stands for all of them; the
-    de-duplication is a partial aggregate, safe under hot ids.
+    Rows that share an id are copies, so one row per id stands for all of them. The rules a row
+    fails are one integer with a bit per rule (at most 63), which a hash aggregate can hold; the
+    names are put back afterwards.
     """
-    flagged = df.select(F.col(id_col), failed_rules(rules).alias("failed_rules")).filter(F.size("failed_rules") > 0)
-    return flagged.groupBy(id_col).agg(F.first("failed_rules").alias("failed_rules"))
+    ordered = sorted(zip(_check_names(rules), rules, strict=True), key=lambda pair: pair[0])
+    if len(ordered) > 63:
+        raise ValueError("at most 63 rules can be listed per record")
+    bits = sum((F.when(rule.fails(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, (_, rule) in enumerate(ordered)), F.lit(0).cast("long"))
+    flagged = df.select(F.col(id_col), bits.alias("_bits")).filter("_bits <> 0").groupBy(id_col).agg(F.max("_bits").alias("_bits"))
+    names = [F.when(F.col("_bits").bitwiseAND(F.lit(1 << i)) != 0, F.lit(name)) for i, (name, _) in enumerate(ordered)]
+    return flagged.select(id_col, F.array_compact(F.array(*names)).alias("failed_rules"))
 
 
 def quarantine_columns(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -25,7 +25,7 @@ from ..operators.rules import Rule
 from ..session import workspace
 from ..sources import extracts
 from ..sources.csv_io import export_csv, read_csv_text
-from ..sources.store import ensure_table, overwrite_partitions, path_exists, replace_from_staging, replace_table, run_month, upsert
+from ..sources.store import overwrite_partitions, path_exists, read_parquet, replace_from_staging, replace_table, run_month, upsert
 from ..sources.tables import (
     AUDIT_LOG,
     CHECK_CATALOG,
@@ -51,10 +51,12 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("run_month", run_month("check_timestamp"))
 
 
-def ensure_audit_store(spark: SparkSession, path: str, seed_raw: DataFrame | None) -> None:
-    """Create the typed audit store from an existing text log the first time."""
-    if seed_raw is not None:
-        ensure_table(spark, path, _with_month(logs.typed_audit(seed_raw)), ["run_month"])
+def with_earlier_log(own: DataFrame, log: DataFrame | None) -> DataFrame:
+    """A job's own runs and the rows of ``log``, a log that others write to. The log is read as it
+    is now; a run that both hold counts once, as the job stored it."""
+    if log is None:
+        return own
+    return log.select(*own.columns).join(own.select(*RUN_KEY).distinct(), RUN_KEY, "left_anti").select(*own.columns).unionByName(own)
 
 
 def _month_value(run_ts: datetime | None) -> list[str] | None:
@@ -98,26 +100,27 @@ def workforce_audit(
     out_dir: str,
     run_ts: datetime,
     rules: Sequence[Rule] = P.WORKFORCE_RULES,
-    audit_seed: DataFrame | None = None,
+    audit_log: DataFrame | None = None,
     include_passing: bool = True,
 ) -> DataFrame:
     """Run the row rules, replace the failure store, log this run's counts, grade the whole
-    audit log against the count policy and export the graded rows by severity.
+    audit log (``audit_log``, as text, and this job's runs) against the count policy and export
+    the graded rows by severity.
 
     One scan of ``records`` writes the failure store; the run's counts are aggregated from
     the stored pairs (with zero rows for clean rules unless ``include_passing`` is False).
     """
     store = f"{out_dir}/failure_store"
-    audit = f"{out_dir}/audit_log"
+    audit = f"{out_dir}/audit_runs"
     replace_table(checks.failure_pairs(records, rules, "record_id"), store)
     pairs = spark.read.parquet(store)
     if include_passing:
         counts = checks.pair_counts_all(pairs, rules, run_ts)
     else:
         counts = checks.pair_counts(pairs, run_ts)
-    ensure_audit_store(spark, audit, audit_seed)
     append_audit(spark, counts, audit, P.WORKFORCE_DATASET, run_ts)
-    graded = sla.evaluate_counts(read_store(spark, audit, logs.AUDIT_COLUMNS), policy)
+    earlier = None if audit_log is None else logs.typed_audit(audit_log)
+    graded = sla.evaluate_counts(with_earlier_log(read_store(spark, audit, logs.AUDIT_COLUMNS), earlier), policy)
     export_csv(sla.by_severity(graded), f"{out_dir}/sla_evaluation_csv")
     return graded
 
@@ -131,7 +134,7 @@ def monthly_backfill(
 ) -> DataFrame:
     """Treat each reporting month as one run of the rules, stamped with the month's first
     day at 00:00 UTC; write the counts to a log partitioned by month (a rerun replaces its
-    months) and grade them against the count policy.
+    months) and grade those of the months in ``records`` against the count policy.
 
     All months are counted in one aggregate grouped by month, zeros included.
     """
@@ -147,7 +150,9 @@ def monthly_backfill(
     )
     path = f"{out_dir}/audit_log"
     overwrite_partitions(stamped, path, ["run_month"])
-    graded = sla.evaluate_counts(read_store(spark, path, logs.AUDIT_COLUMNS), policy)
+    months = dated.select(month.alias("run_month")).distinct()
+    stored = read_store(spark, path, [*logs.AUDIT_COLUMNS, "run_month"]).join(months, "run_month", "left_semi")
+    graded = sla.evaluate_counts(stored, policy)
     return graded.select("check_name", "check_timestamp", "failed_rows", "max_failed_rows", "severity", "sla_status")
 
 
@@ -185,19 +190,22 @@ def customer_check_counts(customers: DataFrame) -> DataFrame:
     return total.select("total_rows", F.inline(F.array(*structs)))
 
 
-def append_history(spark: SparkSession, counts: DataFrame, path: str, run_ts: datetime, dataset: str) -> DataFrame:
+def append_history(
+    spark: SparkSession, counts: DataFrame, path: str, run_ts: datetime, dataset: str, log: DataFrame | None = None
+) -> DataFrame:
     """Append one run's ``seq, check_name, failed_rows, total_rows`` rows to the history store
     and return them as stored.
 
-    ``run_id`` numbers rows, continuing after the largest id of *earlier* runs in ``seq``
-    order, and ``pct_failed`` is measured from the run's own row count. Rerunning the same
+    ``run_id`` numbers rows, continuing after the largest id of *earlier* runs (of the store and
+    of ``log``) in ``seq`` order, and ``pct_failed`` is measured from the run's own row count. Rerunning the same
     run replaces its rows and keeps its ids.
     """
     this_run = (F.col("dataset_name") == dataset) & (F.col("check_timestamp") == timestamp_literal(run_ts))
-    base = 0
+    columns = ["run_id", "dataset_name", "check_timestamp"]
+    earlier = [] if log is None else [log.select(*columns)]
     if path_exists(spark, path):
-        earlier = read_store(spark, path, ["run_id", "dataset_name", "check_timestamp"]).filter(~this_run)
-        base = earlier.agg(F.max("run_id")).first()[0] or 0
+        earlier.append(read_store(spark, path, columns))
+    base = max((ids.filter(~this_run).agg(F.max("run_id")).first()[0] or 0 for ids in earlier), default=0)
     rows = counts.select(
         (F.lit(int(base)) + F.col("seq")).alias("run_id"),
         F.lit(dataset).alias("dataset_name"),
@@ -216,23 +224,20 @@ def customer_checks(
     customers: DataFrame,
     out_dir: str,
     run_ts: datetime,
-    history_seed: DataFrame | None = None,
-    audit_seed: DataFrame | None = None,
+    history_log: DataFrame | None = None,
 ) -> DataFrame:
-    """Run the five customer checks once; append them to the audit and history logs, export
-    the whole history oldest first, and return this run's history rows.
+    """Run the five customer checks once; append them to the job's audit and history runs, export
+    the whole history (``history_log`` and these runs) oldest first, and return this run's
+    history rows.
 
     ``run_id`` continues after the largest id of earlier runs, so a retry of the same run
     keeps its ids and adds no rows.
     """
-    history = f"{out_dir}/history_log"
-    audit = f"{out_dir}/audit_log"
-    if history_seed is not None:
-        ensure_table(spark, history, _with_month(history_seed.select(*logs.HISTORY_COLUMNS)), ["run_month"])
-    new_rows = append_history(spark, customer_check_counts(customers), history, run_ts, P.CUSTOMER_DATASET)
-    ensure_audit_store(spark, audit, audit_seed)
-    append_audit(spark, new_rows, audit, P.CUSTOMER_DATASET, run_ts)
-    export_csv(logs.chronological(read_store(spark, history, logs.HISTORY_COLUMNS)), f"{out_dir}/history_csv")
+    history = f"{out_dir}/history_runs"
+    new_rows = append_history(spark, customer_check_counts(customers), history, run_ts, P.CUSTOMER_DATASET, history_log)
+    append_audit(spark, new_rows, f"{out_dir}/audit_runs", P.CUSTOMER_DATASET, run_ts)
+    whole = with_earlier_log(read_store(spark, history, logs.HISTORY_COLUMNS), history_log)
+    export_csv(logs.chronological(whole), f"{out_dir}/history_csv")
     return new_rows
 
 
@@ -349,8 +354,8 @@ def ingest_extract(spark: SparkSession, lines: DataFrame, dataset: str, out_dir:
     """Parse a dataset's delivered files into typed rows and set aside rejected lines.
 
     Parsed rows go to ``rows`` and rejected lines (with a reason) to ``rejected``. Both are
-    partitioned by the delivery month named in the file name, and rows are replaced by file:
-    rerunning on the same files rewrites only their months and adds no rows.
+    partitioned by the delivery month named in the file name. A delivered file replaces all that
+    either table holds of it, so a file that is now all good or all bad leaves nothing behind.
     """
     marker = extracts.WORKFORCE_MARKER if dataset == P.WORKFORCE_DATASET else extracts.CUSTOMER_MARKER
     split = extracts.split_lines(lines, marker).persist(StorageLevel.MEMORY_AND_DISK)
@@ -358,11 +363,13 @@ def ingest_extract(spark: SparkSession, lines: DataFrame, dataset: str, out_dir:
         typed = extracts.workforce_rows(split) if dataset == P.WORKFORCE_DATASET else extracts.customer_rows(split)
         columns = typed.columns
         month = extracts.delivery_month("file_name").alias("delivery_month")
-        upsert(spark, typed.select("*", month), f"{out_dir}/rows", "delivery_month", ["file_name"])
-        upsert(spark, extracts.rejected_lines(split).select("*", month), f"{out_dir}/rejected", "delivery_month", ["file_name"])
+        accepted, rejected = typed.select("*", month), extracts.rejected_lines(split).select("*", month)
+        files = lines.filter(F.col("file_name").contains(marker)).select("file_name", month).distinct()
+        upsert(spark, accepted, f"{out_dir}/rows", "delivery_month", ["file_name"], replaced=files)
+        upsert(spark, rejected, f"{out_dir}/rejected", "delivery_month", ["file_name"], replaced=files)
     finally:
         split.unpersist()
-    return spark.read.parquet(f"{out_dir}/rows").select(*columns)
+    return read_parquet(spark, f"{out_dir}/rows", accepted.schema).select(*columns)
 
 
 def drifted_rule_counts(lines: DataFrame, changes: DataFrame) -> DataFrame:
@@ -404,7 +411,7 @@ def workforce_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, SLA_RULES),
         workspace(spark, data_dir, "workforce_audit_job"),
         P.RUN_TS,
-        audit_seed=read_table(spark, data_dir, AUDIT_LOG),
+        audit_log=read_table(spark, data_dir, AUDIT_LOG),
     )
 
 
@@ -425,8 +432,7 @@ def customer_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, CUSTOMERS),
         workspace(spark, data_dir, "customer_check_job"),
         P.RUN_TS,
-        history_seed=read_table(spark, data_dir, HISTORY_LOG),
-        audit_seed=read_table(spark, data_dir, AUDIT_LOG),
+        history_log=read_table(spark, data_dir, HISTORY_LOG),
     )
 
 
@@ -512,38 +518,10 @@ def invalid_calendar_date(spark: SparkSession, data_dir: str) -> DataFrame:
 # The same results in DuckDB SQL over the input tables
 # ---------------------------------------------------------------------------------------
 
-def _rule_counts_sql(group: str = "") -> str:
-    from .workforce_queries import WORKFORCE_RULE_PREDICATES
-
-    select_group = f"{group}, " if group else ""
-    group_by = f" GROUP BY {group}" if group else ""
-    return "\nUNION ALL\n".join(
-        f"SELECT {select_group}'{n}' AS check_name, count(*) FILTER (WHERE {p}) AS failed_rows FROM src{group_by}"
-        for n, p in WORKFORCE_RULE_PREDICATES
-    )
-
-
-def _graded_sql(rows: str) -> str:
-    return f"""SELECT a.check_name, a.failed_rows, s.max_failed_rows, s.severity,
-  CASE WHEN a.failed_rows > s.max_failed_rows THEN 'FAIL' ELSE 'PASS' END AS sla_status, a.check_timestamp
-FROM ({rows}) a JOIN sla_rules s ON a.check_name = s.check_name"""
-
-
 def _sql_constants():
     from .customer_queries import DUPLICATE_VALUES_SQL, INACTIVE_CUSTOMERS_SQL, RECENCY_RANK_SQL, SIGNUP_COHORTS_SQL
-    from .log_queries import _TYPED_AUDIT_SQL
     from .workforce_queries import _FAILED_RULES_ARRAY_SQL, _W_SQL
 
-    audit_job = f"""WITH {_W_SQL}, src AS (SELECT * FROM w),
-c AS ({_rule_counts_sql()})
-{_graded_sql("SELECT check_name, failed_rows, check_timestamp FROM " + _TYPED_AUDIT_SQL + " t UNION ALL SELECT check_name, failed_rows, TIMESTAMPTZ '2026-07-01 12:00:00+00' FROM c")}"""
-
-    backfill = f"""WITH {_W_SQL}, src AS (SELECT CAST(date_trunc('month', reporting_date) AS DATE) AS month, * FROM w
-  WHERE reporting_date IS NOT NULL),
-c AS ({_rule_counts_sql("month")})
-SELECT check_name, check_timestamp, failed_rows, max_failed_rows, severity, sla_status FROM (
-{_graded_sql("SELECT check_name, failed_rows, timezone('UTC', CAST(month AS TIMESTAMP)) AS check_timestamp FROM c")})"""
-
     check_job = """WITH b AS (SELECT coalesce(max(run_id), 0) AS base FROM history_log),
 t AS (SELECT count(*) AS total_rows,
   count(*) FILTER (WHERE email IS NULL) AS missing_email,
@@ -577,12 +555,10 @@ SELECT record_id, len(f) = 0 AS accepted, f AS failed_rules FROM (
     export_sql = f"""SELECT CAST(record_id AS VARCHAR) AS record_id, CAST(customer_id AS VARCHAR) AS customer_id, name, country,
   CAST(last_active AS VARCHAR) AS last_active, CAST(days_inactive AS VARCHAR) AS days_inactive
 FROM ({INACTIVE_CUSTOMERS_SQL})"""
-    return audit_job, backfill, check_job, profile_job, quarantine_sql, export_sql
+    return check_job, profile_job, quarantine_sql, export_sql
 
 
 (
-    WORKFORCE_AUDIT_JOB_SQL,
-    WORKFORCE_MONTHLY_BACKFILL_SQL,
     CUSTOMER_CHECK_JOB_SQL,
     CUSTOMER_PROFILE_JOB_SQL,
     QUARANTINE_SPLIT_SQL,

@@ -80,64 +80,26 @@ def failure_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return sla.count_anomalies(merged, window=P.ANOMALY_WINDOW, min_history=P.ANOMALY_MIN_HISTORY, sigmas=P.ANOMALY_SIGMAS)
 
 
-SLA_EVALUATION_SQL = f"""
-SELECT a.check_name, a.failed_rows, s.max_failed_rows, s.severity,
-  CASE WHEN a.failed_rows > s.max_failed_rows THEN 'FAIL' ELSE 'PASS' END AS sla_status, a.check_timestamp
-FROM {_TYPED_AUDIT_SQL} a JOIN sla_rules s ON a.check_name = s.check_name
-"""
-
-
 def sla_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every audit log row graded against the count policy."""
     return _evaluated(spark, data_dir)
 
 
-SLA_VIOLATIONS_SQL = f"SELECT * FROM ({SLA_EVALUATION_SQL}) WHERE sla_status = 'FAIL'"
-
-
 def sla_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graded audit rows that breach their count limit."""
     return sla.violations(_evaluated(spark, data_dir))
 
 
-SLA_BY_SEVERITY_SQL = f"SELECT * FROM ({SLA_EVALUATION_SQL}) ORDER BY severity DESC"
-
-
 def sla_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graded audit rows ordered by severity text, descending."""
     return sla.by_severity(_evaluated(spark, data_dir))
 
 
-LATEST_FINDINGS_SQL = f"""
-SELECT check_name, failed_rows, max_failed_rows, severity, sla_status, check_timestamp FROM ({SLA_EVALUATION_SQL})
-QUALIFY row_number() OVER (PARTITION BY check_name ORDER BY check_timestamp DESC, failed_rows DESC NULLS LAST) = 1
-"""
-
-
-REPEATED_BREACHES_SQL = f"""
-WITH r AS (
-  SELECT check_name, check_timestamp, max(CASE WHEN sla_status = 'FAIL' THEN 1 ELSE 0 END) AS failed
-  FROM ({SLA_EVALUATION_SQL}) GROUP BY check_name, check_timestamp
-), l AS (
-  SELECT *, sum(1 - failed) OVER (PARTITION BY check_name ORDER BY check_timestamp ROWS UNBOUNDED PRECEDING) AS island FROM r
-)
-SELECT check_name, min(check_timestamp) AS streak_start, max(check_timestamp) AS streak_end, count(*) AS runs
-FROM l WHERE failed = 1 GROUP BY check_name, island HAVING count(*) >= 2
-"""
-
-
 def repeated_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents: stretches of two or more consecutive failing runs of one check."""
     return sla.breach_streaks(_evaluated(spark, data_dir), min_runs=2)
 
 
-FINDINGS_WITH_OWNERS_SQL = f"""
-SELECT f.check_name, f.failed_rows, f.failed_rows / (SELECT count(*) FROM workforce_records) AS share_of_dataset,
-  f.severity, f.sla_status, c.dimension, c.owner_team, f.check_timestamp
-FROM ({LATEST_FINDINGS_SQL}) f LEFT JOIN check_catalog c ON c.check_name = f.check_name
-"""
-
-
 def findings_with_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest findings with their share of the workforce table, dimension and owning team."""
     total = read_table(spark, data_dir, WORKFORCE).select(F.count(F.lit(1))).scalar()

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import MICROS_PER_DAY, nan_as_null
 from ..operators import checks, consistency, profiling
+from ..session import workspace
+from ..sources.store import read_parquet, replace_table
 from ..sources.tables import WORKFORCE, read_table
 from . import presets as P
 
@@ -53,11 +55,19 @@ FAILURE_STORE_SQL = f"WITH {_W_SQL}\n" + "\nUNION ALL\n".join(
 )
 
 
-def failure_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every (rule, record) pair where a workforce row fails one of the ten row rules."""
+def _failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.failure_pairs(_workforce(spark, data_dir), P.WORKFORCE_RULES, "record_id")
 
 
+def failure_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (rule, record) pair where a workforce row fails one of the ten row rules, as stored:
+    each run replaces the table."""
+    path = f"{workspace(spark, data_dir, 'failure_store')}/failures"
+    found = _failures(spark, data_dir)
+    replace_table(found, path)
+    return read_parquet(spark, path, found.schema)
+
+
 FAILURE_COUNTS_SQL = f"""
 SELECT check_name, count(*) AS failed_rows, TIMESTAMPTZ '2026-07-01 12:00:00+00' AS check_timestamp
 FROM ({FAILURE_STORE_SQL}) GROUP BY check_name
@@ -66,7 +76,7 @@ FROM ({FAILURE_STORE_SQL}) GROUP BY check_name
 
 def failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing records per rule from the failure store; rules without failures have no row."""
-    return checks.pair_counts(failure_store(spark, data_dir), P.RUN_TS)
+    return checks.pair_counts(_failures(spark, data_dir), P.RUN_TS)
 
 
 RECORD_FAILED_RULES_SQL = f"""

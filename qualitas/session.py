@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 WORKSPACE_CONF = "qualitas.workspace"
 
 # Version of the layout of job stores (log partitioning, columns, stream state).
-STORE_LAYOUT = 1
+STORE_LAYOUT = 2
 
 # Settings the jobs are written for: adaptive execution (runtime broadcast of small sides,
 # skew splitting, partition coalescing) and UTC as the session zone for any text rendering.

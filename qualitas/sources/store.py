@@ -67,24 +67,21 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
     )
 
 
-def replace_from_staging(spark: SparkSession, df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
-    """Replace ``path`` with ``df`` even when ``df`` is computed from ``path`` itself."""
+def replace_from_staging(spark: SparkSession, df: DataFrame, path: str, partition_cols: list[str] | None = None, whole: bool = False) -> None:
+    """Replace ``path`` with ``df`` even when ``df`` is computed from ``path`` itself. Partitions
+    without rows in ``df`` stay unless ``whole`` is set."""
     stage = staging_path(path)
     replace_table(df, stage, partition_cols)
-    staged = spark.read.parquet(stage)
-    if partition_cols:
+    staged = read_parquet(spark, stage, df.schema)
+    if whole:
+        replace_table(staged, path, partition_cols)
+    elif partition_cols:
         overwrite_partitions(staged, path, partition_cols)
     else:
         replace_table(staged, path)
     _remove_own_folder(spark, stage)
 
 
-def ensure_table(spark: SparkSession, path: str, seed: DataFrame, partition_cols: list[str]) -> None:
-    """Create the table from ``seed`` the first time; later calls leave it as it is."""
-    if not path_exists(spark, path):
-        replace_table(seed, path, partition_cols)
-
-
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a store; with ``schema`` an existing but empty store reads as no rows."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -98,9 +95,13 @@ def upsert(
     partition_col: str,
     key_cols: list[str],
     partition_values: list[str] | None = None,
+    replaced: DataFrame | None = None,
 ) -> None:
     """Replace the rows whose ``key_cols`` match ``new_rows`` and add the rest.
 
+    ``replaced`` (partition and key columns) names the keys to replace when some of them may have
+    no new rows; their old rows go as well.
+
     Only the partitions that ``new_rows`` touch are rewritten; rerunning the same upsert
     leaves the table unchanged. When the caller knows the partitions the new rows fall in
     (``partition_values``) and none of them exists yet, the rows are written straight into
@@ -113,11 +114,21 @@ def upsert(
         overwrite_partitions(new_rows, path, [partition_col])
         return
     existing = read_parquet(spark, path, new_rows.schema)
-    touched = new_rows.select(partition_col).distinct()
-    keys = new_rows.select(*key_cols).distinct()
-    kept = existing.join(touched, partition_col, "left_semi").join(keys, key_cols, "left_anti")
+    replaced = new_rows if replaced is None else replaced
+    touched = replaced.select(F.col(partition_col).alias("_touched")).distinct()
+    in_touched = F.col(partition_col).eqNullSafe(F.col("_touched"))
+    keys = replaced.select(*key_cols).distinct()
+    kept = existing.join(touched, in_touched, "left_semi").join(keys, key_cols, "left_anti")
     merged = kept.unionByName(new_rows.select(*existing.columns))
     stage = staging_path(path)
     replace_table(merged, stage, [partition_col])
-    overwrite_partitions(read_parquet(spark, stage, new_rows.schema), path, [partition_col])
+    staged = read_parquet(spark, stage, new_rows.schema)
+    filled = staged.select(F.col(partition_col).alias("_filled")).distinct()
+    emptied = existing.select(partition_col).distinct().join(touched, in_touched, "left_semi")
+    emptied = emptied.join(filled, F.col(partition_col).eqNullSafe(F.col("_filled")), "left_anti")
+    if emptied.isEmpty():
+        overwrite_partitions(staged, path, [partition_col])
+    else:  # a partition without rows is only removed when the whole table is replaced
+        others = existing.join(touched, in_touched, "left_anti")
+        replace_from_staging(spark, others.unionByName(staged), path, [partition_col], whole=True)
     _remove_own_folder(spark, stage)

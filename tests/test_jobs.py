@@ -9,9 +9,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from qualitas.operators import sla
 from qualitas.operators.sql_checks import run_sql_checks
 from qualitas.plans import jobs
 from qualitas.plans import presets as P
+from qualitas.sources import extracts
 from qualitas.sources.store import upsert
 
 UTC = dt.timezone.utc
@@ -24,46 +26,53 @@ def _tables(spark, data_root, name, folder="odd"):
 def test_customer_checks_append_once_per_run(spark, data_root, scratch_dir):
     customers = _tables(spark, data_root, "customer_accounts")
     history = _tables(spark, data_root, "history_log")
-    audit = _tables(spark, data_root, "audit_log")
     top = history.agg(F.max("run_id")).first()[0]
-    first = [tuple(r) for r in jobs.customer_checks(spark, customers, scratch_dir, P.RUN_TS, history, audit).collect()]
+    first = [tuple(r) for r in jobs.customer_checks(spark, customers, scratch_dir, P.RUN_TS, history).collect()]
     rows = sorted((r[0], r[2]) for r in first)
     assert [r[0] for r in rows] == list(range(top + 1, top + 6))
     assert [n for _, n in rows] == list(P.CUSTOMER_CHECK_ORDER)
-    again = jobs.customer_checks(spark, customers, scratch_dir, P.RUN_TS, history, audit)
+    again = jobs.customer_checks(spark, customers, scratch_dir, P.RUN_TS, history)
     assert sorted(tuple(r) for r in again.collect()) == sorted(first)
-    stored = spark.read.parquet(f"{scratch_dir}/history_log")
-    assert stored.count() == history.count() + 5
-    assert spark.read.parquet(f"{scratch_dir}/audit_log").count() == audit.count() + 5
-    later = jobs.customer_checks(spark, customers, scratch_dir, dt.datetime(2026, 7, 2, tzinfo=UTC), history, audit)
+    exported = spark.read.option("header", "true").csv(f"{scratch_dir}/history_csv")
+    assert exported.count() == history.count() + 5
+    assert spark.read.parquet(f"{scratch_dir}/audit_runs").count() == 5
+    later = jobs.customer_checks(spark, customers, scratch_dir, dt.datetime(2026, 7, 2, tzinfo=UTC), history)
     assert sorted(r.run_id for r in later.collect()) == list(range(top + 6, top + 11))
     exported = spark.read.option("header", "true").csv(f"{scratch_dir}/history_csv")
     assert exported.count() == history.count() + 10
+    # Rows that others add to the log appear in the next export, and their ids are not reused.
+    grown = history.unionByName(history.limit(1).withColumn("run_id", F.lit(top + 50).cast("long")))
+    last = jobs.customer_checks(spark, customers, scratch_dir, dt.datetime(2026, 7, 3, tzinfo=UTC), grown)
+    assert sorted(r.run_id for r in last.collect()) == list(range(top + 51, top + 56))
+    assert spark.read.option("header", "true").csv(f"{scratch_dir}/history_csv").count() == history.count() + 16
 
 
 def test_workforce_audit_is_idempotent(spark, data_root, scratch_dir):
     records = _tables(spark, data_root, "workforce_records")
     policy = _tables(spark, data_root, "sla_rules")
     audit = _tables(spark, data_root, "audit_log")
-    first = jobs.workforce_audit(spark, records, policy, scratch_dir, P.RUN_TS, audit_seed=audit)
+    first = jobs.workforce_audit(spark, records, policy, scratch_dir, P.RUN_TS, audit_log=audit)
     n = first.count()
-    second = jobs.workforce_audit(spark, records, policy, scratch_dir, P.RUN_TS, audit_seed=audit)
+    second = jobs.workforce_audit(spark, records, policy, scratch_dir, P.RUN_TS, audit_log=audit)
     assert second.count() == n
     pairs = spark.read.parquet(f"{scratch_dir}/failure_store")
-    stored_run = spark.read.parquet(f"{scratch_dir}/audit_log").filter(F.col("check_timestamp") == F.lit(P.RUN_TS))
+    stored_run = spark.read.parquet(f"{scratch_dir}/audit_runs").filter(F.col("check_timestamp") == F.lit(P.RUN_TS))
     counts = {r.check_name: r.failed_rows for r in stored_run.collect()}
     assert len(counts) == 10
     grouped = {r.check_name: r["count"] for r in pairs.groupBy("check_name").count().collect()}
     assert grouped == {k: v for k, v in counts.items() if v > 0}
     exported = spark.read.option("header", "true").csv(f"{scratch_dir}/sla_evaluation_csv")
     assert exported.count() == n
+    row = spark.createDataFrame([("missing_grade", "workforce", 3, "2026-06-30 01:02:03")], "check_name string, dataset_name string, failed_rows long, check_timestamp string")
+    grown = jobs.workforce_audit(spark, records, policy, scratch_dir, P.RUN_TS, audit_log=audit.unionByName(row.select(*audit.columns)))
+    assert grown.count() == n + policy.filter("check_name = 'missing_grade'").count()
 
 
 def test_sparse_counts_leave_out_clean_rules(spark, data_root, scratch_dir):
     records = _tables(spark, data_root, "workforce_records").filter(F.col("fte") > 100)
     policy = _tables(spark, data_root, "sla_rules")
     jobs.workforce_audit(spark, records, policy, scratch_dir, P.RUN_TS, include_passing=False)
-    logged = jobs.read_store(spark, f"{scratch_dir}/audit_log", ["check_name", "failed_rows"])
+    logged = jobs.read_store(spark, f"{scratch_dir}/audit_runs", ["check_name", "failed_rows"])
     assert logged.filter(F.col("failed_rows") == 0).count() == 0
 
 
@@ -74,6 +83,10 @@ def test_backfill_rerun_replaces_months(spark, data_root, scratch_dir):
     assert jobs.monthly_backfill(spark, records, policy, scratch_dir).count() == first
     months = records.filter(F.col("reporting_date").isNotNull()).select(F.trunc("reporting_date", "month")).distinct().count()
     assert spark.read.parquet(f"{scratch_dir}/audit_log").count() == months * 10
+    gone = records.filter(F.trunc("reporting_date", "month") != F.lit(dt.date(2025, 3, 1)))
+    left = jobs.monthly_backfill(spark, gone, policy, scratch_dir)
+    assert 0 < left.count() < first
+    assert left.filter(F.col("check_timestamp") == F.lit(dt.datetime(2025, 3, 1, tzinfo=UTC))).count() == 0
 
 
 def test_quarantine_split_is_complete(spark, data_root, scratch_dir):
@@ -196,3 +209,36 @@ def test_schema_changes_against_a_contract(spark, data_root):
         ("country", "missing", "string", None),
         ("signup_date", "retyped", "date", "string"),
     }
+
+
+def test_grading_a_small_log(spark):
+    # A made-up log and policy: over, at and under the limit, no limit, no count, no policy.
+    day = lambda n: dt.datetime(2025, 1, n)
+    log = [("a", 5, day(1)), ("a", 6, day(2)), ("a", 7, day(3)), ("a", 0, day(4)), ("b", 99, day(1)), ("c", None, day(1)), ("d", 1, day(1))]
+    policy = [("a", 5, "HIGH"), ("b", None, "LOW"), ("c", 0, "MEDIUM"), ("unused", 0, "LOW")]
+    graded = sla.evaluate_counts(
+        spark.createDataFrame(log, "check_name string, failed_rows long, check_timestamp timestamp"),
+        spark.createDataFrame(policy, "check_name string, max_failed_rows long, severity string"),
+    )
+    assert graded.columns == sla.EVALUATION_COLUMNS
+    status = {(r.check_name, r.check_timestamp.day): r.sla_status for r in graded.collect()}
+    assert status == {("a", 1): "PASS", ("a", 2): "FAIL", ("a", 3): "FAIL", ("a", 4): "PASS", ("b", 1): "PASS", ("c", 1): "PASS"}
+    assert sorted(r.failed_rows for r in sla.violations(graded).collect()) == [6, 7]
+    assert [r.severity for r in sla.by_severity(graded).collect()] == ["MEDIUM", "LOW", "HIGH", "HIGH", "HIGH", "HIGH"]
+    assert {r.check_name: r.failed_rows for r in sla.latest(graded).collect()} == {"a": 0, "b": 99, "c": None}
+    assert [tuple(r) for r in sla.breach_streaks(graded).collect()] == [("a", day(2), day(3), 2)]
+
+
+def test_a_redelivered_file_replaces_all_its_lines(spark, scratch_dir):
+    name = f"in{extracts.CUSTOMER_MARKER}customers_2025-03_a.csv"
+    header, good, bad = "customer_id,name,email,phone_number,signup_date,country,last_active", "7,Ann,a@b.c,1,2024-01-02,UK,2024-02-03", "7,Ann"
+
+    def deliver(*rows):
+        lines = [(name, i, bytearray(raw.encode())) for i, raw in enumerate([header, *rows], 1)]
+        found = jobs.ingest_extract(spark, spark.createDataFrame(lines, "file_name string, line_no long, raw binary"), "customers", scratch_dir)
+        rejected = spark.read.schema("file_name string, delivery_month date").parquet(f"{scratch_dir}/rejected")
+        return found.count(), rejected.count()
+
+    assert deliver(good, bad) == (1, 1)
+    assert deliver(bad, bad) == (0, 2)
+    assert deliver(good, good) == (2, 0)
