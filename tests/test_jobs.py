@@ -142,7 +142,7 @@ def test_dedup_jobs_replace_their_tables(spark, data_root, scratch_dir):
     records = _tables(spark, data_root, "workforce_records")
     kept_records = jobs.dedup_records(spark, records, f"{scratch_dir}/wf").count()
     assert kept_records == records.select("record_id").distinct().count()
-    again = jobs.dedup_records(spark, spark.read.parquet(f"{scratch_dir}/wf"), f"{scratch_dir}/wf")
+    again = jobs.dedup_records(spark, spark.read.parquet(f"{scratch_dir}/wf"), f"{scratch_dir}/wf", in_place=True)
     assert again.count() == kept_records
     history = _tables(spark, data_root, "history_log")
     kept = jobs.dedup_history_table(spark, history, f"{scratch_dir}/hist")
