@@ -3,16 +3,16 @@
 A standard-library parser streams tags and text. Block tags end a line; each line knows its
 text, the tags in it and the container it stands in. The ratio of text to tags per line is
 smoothed with a Gaussian, so a short paragraph between long ones counts as text and a long
-link in a menu does not. Two clusters of smoothed ratios are told apart by a threshold, and
-the content region is the container whose text lines above the threshold are longest in
-total. All its lines are kept, short ones too, except those in parts that never are article
-text: menus, sidebars, footers, notices, adverts, forms, scripts, styles and comments.
+link in a menu does not. Two clusters of smoothed ratios are told apart by a threshold. The
+content region is the smallest part of the page that holds the main heading and all lines above
+the threshold, or the article or main element around it. All its lines are kept, short ones too,
+except those in parts that never are article text: menus, sidebars, footers, notices, adverts,
+forms, scripts, styles and comments.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -36,6 +36,8 @@ DROPPED = frozenset(
 )
 # Elements whose end closes whatever was left open inside them.
 CONTAINERS = frozenset("article aside body div footer form header main nav section table td ul ol".split())
+# Containers that can bound an article; lists, tables and sections are pieces of one.
+REGIONS = frozenset("article body div main".split())
 # Elements that another one of the same kind, or a new block, closes.
 AUTO_CLOSED = frozenset("p li dt dd tr td th option".split())
 # Class names, identifiers and roles of parts that are not article text.
@@ -54,6 +56,8 @@ class LineParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
         self.parents: dict[int, int] = {0: 0}
+        self.kinds: dict[int, str] = {0: ""}
+        self.headings: set[int] = set()  # places of the lines in h1 elements
         self._open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, dropped
         self._text: list[str] = []
         self._tags = 0
@@ -62,6 +66,8 @@ class LineParser(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
+            if any(tag == "h1" for tag, _, _ in self._open):
+                self.headings.add(len(self.lines))
             self.lines.append((text, self._tags, self._open[-1][1]))
             self._tags = 0
         self._text = []
@@ -85,6 +91,7 @@ class LineParser(HTMLParser):
         if tag in CONTAINERS:
             self._containers += 1
             self.parents[self._containers] = container
+            self.kinds[self._containers] = tag
             container = self._containers
         self._open.append((tag, container, dropped))
 
@@ -104,8 +111,9 @@ class LineParser(HTMLParser):
             self._text.append(data)
 
 
-def content_region(lines: list[tuple[str, int, int]], parents: dict[int, int]) -> list[bool]:
-    """Which lines belong to the content region."""
+def content_region(page: LineParser) -> list[bool]:
+    """Which lines of the page belong to the content region."""
+    lines, parents = page.lines, page.parents
     ratio = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
     reach = np.arange(-3, 4)
     kernel = np.exp(-(reach**2) / (2 * SIGMA**2))
@@ -120,15 +128,15 @@ def content_region(lines: list[tuple[str, int, int]], parents: dict[int, int]) -
         low, high = below.mean(), above.mean()
     dense = smooth >= (low + high) / 2
 
-    weight: dict[int, int] = defaultdict(int)
-    for (text, _, container), is_dense in zip(lines, dense.tolist(), strict=True):
-        if is_dense:
-            weight[container] += len(text)
-    total = sum(weight.values())
-    # Go from the densest container outwards until the region holds most of the dense text.
-    region = max(weight, key=lambda c: (weight[c], -c))
-    while region and sum(w for c, w in weight.items() if _inside(c, region, parents)) < 0.6 * total:
+    wanted = {container for i, (_, _, container) in enumerate(lines) if dense[i] or i in page.headings}
+    region = min(wanted)
+    while region and not (page.kinds[region] in REGIONS and all(_inside(c, region, parents) for c in wanted)):
         region = parents[region]
+    around = region
+    while around:
+        if page.kinds[around] in ("article", "main"):
+            region = around
+        around = parents[around]
     return [_inside(container, region, parents) for _, _, container in lines]
 
 
@@ -146,7 +154,7 @@ def main_text(html: str | None) -> str:
     parser.end_line()
     if not parser.lines:
         return ""
-    keep = content_region(parser.lines, parser.parents)
+    keep = content_region(parser)
     return " ".join(text for (text, _, _), kept in zip(parser.lines, keep, strict=True) if kept)
 
 

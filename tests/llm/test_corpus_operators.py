@@ -122,6 +122,17 @@ def test_page_text_keeps_the_article_only():
     assert page_text.main_text(None) == "" and page_text.main_text("<p> </p>") == ""
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_page_text_keeps_every_part_of_an_article(tag):
+    # Made-up pages.
+    long = "A long paragraph of the first section. " * 7
+    parts = f"<h1>Title</h1><p>Introduction.</p><section><p>{long}</p></section><section><h2>Next</h2><p>{long[:117]}</p></section>"
+    expected = f"Title Introduction. {long}Next {long[:117]}".strip()
+    assert page_text.main_text(f"<body><nav>Menu</nav><{tag}>{parts}</{tag}></body>") == expected
+    items = f"<p>Introduction.</p><ul><li>{long}</li><li>{long}</li></ul><p>End.</p>"
+    assert page_text.main_text(f"<body><{tag}>{items}</{tag}></body>") == f"Introduction. {long}{long}End."
+
+
 def test_pages_are_judged_by_the_list_of_their_day(spark):
     day = lambda n: datetime.datetime(2025, 1, n)
     events = spark.createDataFrame([("Bad.org", day(5), True), ("bad.org", day(9), False)], "entry string, changed_at timestamp, listed boolean")
