@@ -7,12 +7,14 @@ link in a menu does not. Two clusters of smoothed ratios are told apart by a thr
 content region is the smallest part of the page that holds the main heading and all lines above
 the threshold, or the article or main element around it. All its lines are kept, short ones too,
 except those in parts that never are article text: menus, sidebars, footers, notices, adverts,
-forms, scripts, styles and comments.
+form controls, scripts, styles and comments. Some of these parts are known by their names only; one
+that holds most of the dense text is a wrapper around the article, whatever its name, and stays.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -32,7 +34,7 @@ BLOCKS = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that hold no article text.
 DROPPED = frozenset(
-    "aside button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split()
+    "aside button canvas datalist dialog footer head iframe label menu nav noscript object script select style svg template textarea title".split()
 )
 # Elements whose end closes whatever was left open inside them.
 CONTAINERS = frozenset("article aside body div footer form header main nav section table td ul ol".split())
@@ -40,12 +42,20 @@ CONTAINERS = frozenset("article aside body div footer form header main nav secti
 REGIONS = frozenset("article body div main".split())
 # Elements that another one of the same kind, or a new block, closes.
 AUTO_CLOSED = frozenset("p li dt dd tr td th option".split())
-# Class names, identifiers and roles of parts that are not article text.
-NOISE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget|complementary|contentinfo)(?:$|[\s_-])",
-    re.IGNORECASE,
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Whole class names, identifiers and roles of parts that are not article text. A name may add
+# words for the kind or place of the part, as in "site-footer" or "related-posts".
+REPLIES = r"comments?|disqus|respond"
+NOISE_WORDS = (
+    rf"ads?|advert|adverts|advertisement|advertising|banner|breadcrumbs?|{REPLIES}|consent|cookies?|footer|menu|modal|nav|navbar|navigation"
+    r"|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget|complementary|contentinfo"
 )
+PLACE_WORDS = (
+    r"area|articles?|bar|block|bottom|box|buttons?|container|form|header|icons?|inner|item|left|links?|list|main|page|posts?|primary"
+    r"|right|secondary|section|signup|site|slot|thread|top|unit|wrap|wrapper|\d+"
+)
+NOISE = re.compile(rf"(?:(?:{PLACE_WORDS})[_-]+)*(?:{NOISE_WORDS})(?:[_-]+(?:{NOISE_WORDS}|{PLACE_WORDS}))*", re.IGNORECASE)
+REPLY = re.compile(rf"(?:.*[_-])?(?:{REPLIES})(?:[_-].*)?", re.IGNORECASE)
 SIGMA = 1.0
 
 
@@ -58,6 +68,7 @@ class LineParser(HTMLParser):
         self.parents: dict[int, int] = {0: 0}
         self.kinds: dict[int, str] = {0: ""}
         self.headings: set[int] = set()  # places of the lines in h1 elements
+        self.noise: dict[int, bool] = {}  # containers with a name of NOISE, and whether they hold replies
         self._open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, dropped
         self._text: list[str] = []
         self._tags = 0
@@ -83,18 +94,28 @@ class LineParser(HTMLParser):
         if tag in EMPTY:
             return
         _, container, dropped = self._open[-1]
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         site_header = tag == "header" and not any(t in ("article", "main") for t, _, _ in self._open)
         hidden = any(k == "hidden" for k, _ in attrs)
         dropped = dropped or tag in DROPPED or site_header or hidden
-        dropped = dropped or (tag not in ("html", "body", "article", "main") and bool(names) and bool(NOISE.search(names)))
-        if tag in CONTAINERS:
+        noise = [name for name in self._names(tag, attrs) if NOISE.fullmatch(name)]
+        if tag in CONTAINERS or noise:
             self._containers += 1
             self.parents[self._containers] = container
             self.kinds[self._containers] = tag
             container = self._containers
+            if noise:
+                self.noise[container] = any(REPLY.fullmatch(name) for name in noise)
         self._open.append((tag, container, dropped))
 
+    def _names(self, tag: str, attrs: list[tuple[str, str | None]]) -> list[str]:
+        """The names that tell what an element is for. Headings, and sections of an article, have
+        identifiers made from their titles, which say nothing about that."""
+        if tag in ("html", "body", "article", "main"):
+            return []
+        titled = tag in HEADINGS or (tag == "section" and any(t in ("article", "main") for t, _, _ in self._open))
+        kinds = ("class", "role") if titled else ("class", "id", "role")
+        return [name for k, v in attrs if k in kinds and v for name in v.split()]
+
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
         if tag in BLOCKS:
@@ -111,9 +132,8 @@ class LineParser(HTMLParser):
             self._text.append(data)
 
 
-def content_region(page: LineParser) -> list[bool]:
-    """Which lines of the page belong to the content region."""
-    lines, parents = page.lines, page.parents
+def dense_lines(lines: list[tuple[str, int, int]]) -> list[bool]:
+    """Which lines are above the threshold between the two clusters of smoothed ratios."""
     ratio = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
     reach = np.arange(-3, 4)
     kernel = np.exp(-(reach**2) / (2 * SIGMA**2))
@@ -126,20 +146,48 @@ def content_region(page: LineParser) -> list[bool]:
         if not len(above) or (below.mean(), above.mean()) == (low, high):
             break
         low, high = below.mean(), above.mean()
-    dense = smooth >= (low + high) / 2
+    return (smooth >= (low + high) / 2).tolist()
+
+
+def drop_noise(page: LineParser) -> None:
+    """Take out the lines of parts with a name of noise.
+
+    A part that holds most of the dense text is kept as a wrapper. Replies can be longer than the
+    article they follow, so they are kept only if no other dense text is on the page.
+    """
+    if not page.noise:
+        return
+    held: dict[int, int] = defaultdict(int)
+    for (text, _, container), dense in zip(page.lines, dense_lines(page.lines), strict=True):
+        for part in (*_around(container, page.parents), 0) if dense else ():
+            held[part] += len(text)
+    noise = {part for part, replies in page.noise.items() if held[part] < held[0] and (replies or 2 * held[part] <= held[0])}
+    kept = [i for i, (_, _, container) in enumerate(page.lines) if not any(part in noise for part in _around(container, page.parents))]
+    page.headings = {place for place, i in enumerate(kept) if i in page.headings}
+    page.lines = [page.lines[i] for i in kept]
+
 
+def content_region(page: LineParser) -> list[bool]:
+    """Which lines of the page belong to the content region."""
+    lines, parents = page.lines, page.parents
+    dense = dense_lines(lines)
     wanted = {container for i, (_, _, container) in enumerate(lines) if dense[i] or i in page.headings}
     region = min(wanted)
     while region and not (page.kinds[region] in REGIONS and all(_inside(c, region, parents) for c in wanted)):
         region = parents[region]
-    around = region
-    while around:
-        if page.kinds[around] in ("article", "main"):
-            region = around
-        around = parents[around]
+    for container in _around(region, parents):
+        if page.kinds[container] in ("article", "main"):
+            region = container
     return [_inside(container, region, parents) for _, _, container in lines]
 
 
+def _around(container: int, parents: dict[int, int]) -> Iterator[int]:
+    """The container and those it stands in, from the inside out."""
+    while container:
+        yield container
+        container = parents[container]
+
+
 def _inside(container: int, region: int, parents: dict[int, int]) -> bool:
     while container > region:
         container = parents[container]
@@ -152,6 +200,8 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
+    if parser.lines:
+        drop_noise(parser)
     if not parser.lines:
         return ""
     keep = content_region(parser)

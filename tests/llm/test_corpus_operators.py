@@ -133,6 +133,22 @@ def test_page_text_keeps_every_part_of_an_article(tag):
     assert page_text.main_text(f"<body><{tag}>{items}</{tag}></body>") == f"Introduction. {long}{long}End."
 
 
+def test_page_text_is_not_lost_to_names_and_forms():
+    # Made-up pages.
+    long = "A long paragraph of the article, with more to read. " * 3
+    article = (
+        f"<article><h1>Title</h1><p>{long}</p><h2 id='social-history'>History</h2><p>{long}</p>"
+        f"<section id='related'><h2 id='notice'>Notice</h2><p>{long}</p></section></article>"
+    )
+    expected = f"Title {long}History {long}Notice {long}".strip()
+    menu = "<div class='site-nav'><a>Home</a></div>"
+    replies = f"<div id='comments' class='comments-area'><p>{long * 9}</p></div>"
+    for name in ("layout has-sidebar", "sidebar", "widget"):
+        assert page_text.main_text(f"<body>{menu}<div class='{name}'>{article}{replies}</div></body>") == expected
+    controls = "<input name='x'><select><option>One</select><button>Send</button>"
+    assert page_text.main_text(f"<body><form action='/'>{menu}{controls}{article}</form></body>") == expected
+
+
 def test_pages_are_judged_by_the_list_of_their_day(spark):
     day = lambda n: datetime.datetime(2025, 1, n)
     events = spark.createDataFrame([("Bad.org", day(5), True), ("bad.org", day(9), False)], "entry string, changed_at timestamp, listed boolean")
