@@ -8,13 +8,15 @@ log-likelihoods. A document is judged by that difference per word, over the whol
 its most suspicious words, so neither a long nor a short text is favoured. A logistic function
 of these values, fitted on labelled documents, gives the score.
 
-Stretches are counted where the documents are read and summed by Spark. The finished model is an
-array of fixed size, so it can be broadcast however large the corpus is.
+Spark counts the distinct words, and from them the stretches. The evidence of every stretch is a
+table that grows with the corpus, and so is the value of every word, the sum over its stretches.
+The values of the most common words are broadcast. They cover nearly all of a text; the values of
+its other words are joined to it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,7 +30,7 @@ from .staging import Staging
 
 ORDER = 7  # characters in a stretch: a context of six and the one it predicts
 BITS = 9  # bits a character takes in a stretch; characters from 510 on share codes
-CELLS = 1 << 20  # size of the broadcast model
+COMMON = 1 << 20  # words whose values are broadcast, at most
 SLICE = 2000  # texts whose words are held at a time
 DISCOUNT = 1.5  # documents taken off every count and given to the shared backoff
 
@@ -59,37 +61,48 @@ def _stretches(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return packed[np.repeat(first, lengths) + within], lengths
 
 
-def _cell(stretch: np.ndarray) -> np.ndarray:
-    mixed = stretch.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(64 - CELLS.bit_length() + 1)).astype(np.int64)
+def _keys(words: list[str]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return pd.util.hash_array(np.array(words, object), categorize=False).view(np.int64)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic, ordinary and all documents of a task have each stretch, once per word."""
-    keys, sums = np.zeros(0, np.int64), np.zeros((3, 0))
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many toxic, ordinary and all documents have each word, in parts to be summed."""
     for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
         index, distinct, counts = _words(batch.column("text"))
         rows = np.repeat(np.arange(len(counts)), counts)
         rows, index = np.divmod(np.unique(rows * max(1, len(distinct)) + index), max(1, len(distinct)))
         label = pc.fill_null(batch.column("label"), -1).to_numpy()[rows]
-        stretches, lengths = _stretches(distinct)
-        found = [np.repeat(np.bincount(index[pick], minlength=len(distinct)), lengths) for pick in (label == 1, label == 0, label > -2)]
-        keys, place = np.unique(np.concatenate([keys, stretches]), return_inverse=True)
-        sums = np.stack([np.bincount(place, np.concatenate([s, f]), len(keys)) for s, f in zip(sums, found, strict=True)])
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(keys), *[pa.array(s.astype(np.int64)) for s in sums]], names=["stretch", "toxic", "ordinary", "total"]
-    )
+        found = [np.bincount(index[pick], minlength=len(distinct)) for pick in (label == 1, label == 0, label > -2)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(distinct, pa.string()), *[pa.array(f.astype(np.int64)) for f in found]], names=["word", "toxic", "ordinary", "total"]
+        )
+
 
+def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per stretch of each word, with the word's key and counts."""
+    for batch in batches:
+        words = batch.column("word").to_pylist()
+        stretches, lengths = _stretches(words)
+        columns = [_keys(words), *[batch.column(c).to_numpy() for c in ("toxic", "ordinary", "total")]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(stretches), *[pa.array(np.repeat(c, lengths)) for c in columns]], names=["stretch", "key", "toxic", "ordinary", "total"]
+        )
 
-def fit_models(stage: Staging, docs: DataFrame) -> np.ndarray:
-    """Log-likelihood difference of each stretch, averaged per cell of the model's array.
+
+def word_values(stage: Staging, docs: DataFrame) -> DataFrame:
+    """``key, total, value`` of every distinct word: its hash, the documents that have it, and its
+    log-likelihood difference.
 
     ``docs`` has ``text`` and ``label`` (1 toxic, 0 ordinary, NULL unknown).
     """
     counted = docs.select("text", F.col("label").cast("int").alias("label")).mapInArrow(
-        _count, "stretch long, toxic long, ordinary long, total long"
+        _count_words, "word string, toxic long, ordinary long, total long"
     )
-    counts = stage.table("counts", counted.groupBy("stretch").agg(*[F.sum(c).alias(c) for c in ("toxic", "ordinary", "total")]))
+    sums = [F.sum(c).alias(c) for c in ("toxic", "ordinary", "total")]
+    words = stage.table("words", counted.groupBy("word").agg(*sums))
+    spelled = words.mapInArrow(_spell, "stretch long, key long, toxic long, ordinary long, total long")
+    counts = stage.table("counts", spelled.groupBy("stretch").agg(*sums))
     # The shared backoff: in how many different places a shorter stretch occurs, over all documents.
     shorter = F.col("stretch").bitwiseAND(F.lit((1 << BITS * (ORDER - 1)) - 1))
     stretches = counts.withColumn("context", F.shiftright("stretch", BITS)).withColumn("shorter", shorter)
@@ -107,33 +120,70 @@ def fit_models(stage: Staging, docs: DataFrame) -> np.ndarray:
         return F.when(F.col(f"{c}_sum") > 0, seen).otherwise(F.col("backoff"))
 
     scored = stretches.join(backoff, "shorter").join(contexts, "context")
-    scored = scored.select("stretch", "total", F.log(likelihood("toxic") / likelihood("ordinary")).alias("evidence"))
-
-    def by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cell = pa.array(_cell(batch.column("stretch").to_numpy()))
-            yield pa.RecordBatch.from_arrays([cell, batch.column("total"), batch.column("evidence")], names=["cell", "total", "evidence"])
-
-    cells = scored.mapInArrow(by_cell, "cell long, total long, evidence double").groupBy("cell")
-    table = cells.agg((F.sum(F.col("total") * F.col("evidence")) / F.sum("total")).cast("float").alias("evidence")).toArrow()
-    model = np.zeros(CELLS, np.float32)
-    stage.drop("counts")
-    model[table["cell"].to_numpy()] = table["evidence"].to_numpy()
-    return model
-
-
-def _evidence(texts: pa.Array, model: np.ndarray) -> np.ndarray:
+    evidence = stage.table("evidence", scored.select("stretch", F.log(likelihood("toxic") / likelihood("ordinary")).alias("evidence")))
+    summed = spelled.join(evidence, "stretch").groupBy("key").agg(F.max("total").alias("total"), F.sum("evidence").alias("value"))
+    values = stage.table("values", summed)
+    stage.drop("words", "counts", "evidence")
+    return values
+
+
+class _Lookup:
+    """Finds the values of a text's words: common ones in a broadcast array, others in a table."""
+
+    def __init__(self, values: DataFrame, common: int):
+        level = F.floor(F.log2("total") * 8)
+        sizes = sorted(map(tuple, values.groupBy(level.alias("level")).count().collect()), reverse=True)
+        kept = [a for (a, _), size in zip(sizes, np.cumsum([n for _, n in sizes]), strict=True) if size <= common]
+        least = kept[-1] if kept else np.inf
+        table = values.filter(level >= F.lit(float(least))).select("key", "value").toArrow()
+        order = np.argsort(table["key"].to_numpy())
+        self.common = values.sparkSession.sparkContext.broadcast((table["key"].to_numpy()[order], table["value"].to_numpy()[order]))
+        self._others = values.filter(level < F.lit(float(least))).select("key", "value") if len(kept) < len(sizes) else None
+
+    def with_others(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with the columns ``_keys`` and ``_values`` of each text's words that are not common."""
+        if self._others is None:
+            return docs.withColumn("_keys", F.lit(None).cast("array<long>")).withColumn("_values", F.lit(None).cast("array<double>"))
+        common = self.common
+
+        def uncommon(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
+                index, distinct, counts = _words(batch.column("text"))
+                keys = _keys(distinct)
+                pick = ~np.isin(keys, common.value[0])[index]
+                rows = np.repeat(np.arange(len(counts)), counts)[pick]
+                yield pa.RecordBatch.from_arrays([batch.column("_text").take(pa.array(rows)), pa.array(keys[index[pick]])], names=["_text", "key"])
+
+        text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+        digest = F.md5(text.cast("binary"))
+        texts = docs.select(digest.alias("_text"), text.alias("text"))
+        found = texts.mapInArrow(uncommon, "_text string, key long").distinct().join(self._others, "key")
+        found = found.groupBy("_text").agg(F.collect_list(F.struct("key", "value")).alias("_found"))
+        found = found.select("_text", F.col("_found.key").alias("_keys"), F.col("_found.value").alias("_values"))
+        return docs.withColumn("_text", digest).join(found, "_text", "left").drop("_text")
+
+
+def _find(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each key, 0 for one that is not among the sorted ``known``."""
+    if not len(known):
+        return np.zeros(len(keys))
+    place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[place] == keys, values[place], 0.0)
+
+
+def _evidence(texts: pa.Array, keys: pa.Array, values: pa.Array, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Per text: the likelihood difference per word over the whole text, of its most suspicious
     word, of the three most suspicious, and the share of words above 2."""
-    parts = [_evidence_of(texts.slice(i, SLICE), model) for i in range(0, len(texts), SLICE)]
+    parts = [_evidence_of(*[c.slice(i, SLICE) for c in (texts, keys, values)], common) for i in range(0, len(texts), SLICE)]
     return np.concatenate([np.zeros((4, 0)), *parts], axis=1)
 
 
-def _evidence_of(texts: pa.Array, model: np.ndarray) -> np.ndarray:
+def _evidence_of(texts: pa.Array, keys: pa.Array, values: pa.Array, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     index, distinct, counts = _words(texts)
-    stretches, lengths = _stretches(distinct)
-    word = np.add.reduceat(model[_cell(stretches)], np.cumsum(lengths) - lengths) if distinct else np.zeros(0)
-    value = word[index].astype(np.float64)
+    others, first = np.unique(keys.flatten().to_numpy(zero_copy_only=False).astype(np.int64), return_index=True)
+    wanted = _keys(distinct)
+    word = _find(wanted, *common) + _find(wanted, others, values.flatten().to_numpy(zero_copy_only=False).astype(np.float64)[first])
+    value = word[index]
     rows = np.zeros((4, len(counts)))
     for i, (end, n) in enumerate(zip(np.cumsum(counts).tolist(), counts.tolist(), strict=True)):
         if n:
@@ -158,16 +208,17 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarra
     return weights
 
 
-def toxicity_scorer(
-    spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_rows: int = 100_000, fit_rows: int = 10_000
-) -> Callable[[Column], Column]:
-    """A function that turns a text column into a score from 0 to 1, higher for toxic texts.
+def toxicity_scores(
+    spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_rows: int = 100_000, fit_rows: int = 10_000, common: int = COMMON
+) -> DataFrame:
+    """The rows of ``docs`` with ``score``, a number from 0 to 1 that is higher for toxic texts.
 
     ``docs`` has ``doc_id, text`` and ``labels`` has ``doc_id, toxic``. At most ``sample_rows``
     labelled documents are used, picked by a hash of the identifier: the class models learn from
     three quarters of them, the logistic function from up to ``fit_rows`` of the others, which
     the models have not seen. The shared backoff counts cover every document. NULL and empty texts
     get the score of a text without evidence. Without labels of both classes every score is 0.
+    ``common`` limits only how many word values are broadcast; the scores don't depend on it.
     """
     stage = Staging(spark, "toxicity")
     known = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
@@ -175,30 +226,32 @@ def toxicity_scorer(
     sample = stage.table("sample", known.orderBy(order).limit(sample_rows))
     to_fit = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    model = spark.sparkContext.broadcast(fit_models(stage, texts.join(F.broadcast(sample.filter(~to_fit)), "doc_id", "left")))
+    lookup = _Lookup(word_values(stage, texts.join(F.broadcast(sample.filter(~to_fit)), "doc_id", "left")), common)
+    known_values = lookup.common
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [pa.array(r) for r in _evidence(batch.column("text"), model.value)]
+            rows = [pa.array(r) for r in _evidence(*[batch.column(c) for c in ("text", "_keys", "_values")], known_values.value)]
             yield pa.RecordBatch.from_arrays([batch.column("label"), *rows], names=["label", "mean", "top", "top3", "density"])
 
     chosen = texts.join(F.broadcast(sample.filter(to_fit).orderBy(order).limit(fit_rows)), "doc_id").select("label", "text")
-    rows = chosen.mapInArrow(gather, "label int, mean double, top double, top3 double, density double").toPandas().to_numpy(np.float64).T
+    rows = lookup.with_others(chosen).mapInArrow(gather, "label int, mean double, top double, top3 double, density double").toPandas().to_numpy(np.float64).T
     if len(set(rows[0])) < 2:
-        return lambda text: F.lit(0.0)
+        return docs.withColumn("score", F.lit(0.0))
     weights = _fit_logistic(_inputs(rows[1:]), rows[0])
 
-    @F.pandas_udf("double")
-    def score(text: pd.Series) -> pd.Series:
-        x = _inputs(_evidence(pa.array(text, pa.string(), from_pandas=True), model.value))
-        return pd.Series(1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))))
+    @F.arrow_udf("double")
+    def score(text: pa.Array, keys: pa.Array, values: pa.Array) -> pa.Array:
+        x = _inputs(_evidence(text, keys, values, known_values.value))
+        return pa.array(1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))))
 
-    return lambda text: score(text.cast("string"))
+    scored = lookup.with_others(docs).withColumn("score", score(F.col("text").cast("string"), "_keys", "_values"))
+    return scored.select(*docs.columns, "score")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, labels: DataFrame, limit: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that score below ``limit``, with all their columns."""
-    return docs.filter(toxicity_scorer(spark, docs, labels)(F.col("text")) < limit)
+    return toxicity_scores(spark, docs, labels).filter(F.col("score") < limit).select(*docs.columns)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,6 +259,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held out, so the scores of those show how well the models generalise."""
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    score = toxicity_scorer(spark, docs, read_table(spark, data_dir, "labels").filter(~held_out))
-    scores = docs.select("doc_id", held_out.alias("held_out"), score(F.col("text")).alias("score"))
+    known = read_table(spark, data_dir, "labels").filter(~held_out)
+    scores = toxicity_scores(spark, docs.select("doc_id", "text"), known).select("doc_id", held_out.alias("held_out"), "score")
     return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from qualitas.llm import exact_duplicates, mixing, near_duplicates, packing, page_text, repeated_passages, url_filters, vector_search
+from qualitas.llm import exact_duplicates, mixing, near_duplicates, packing, page_text, repeated_passages, toxicity, url_filters, vector_search
 from qualitas.llm.huffman import Codebook, code_lengths
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -95,6 +95,36 @@ def test_vector_search_matches_all_inner_products(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_toxicity_knows_every_word_however_few_are_broadcast(spark):
+    # Made-up words: "zarg" and "vlim" stand for insults, in texts of words that hardly recur.
+    rng = np.random.default_rng(1)
+    rows, labels = [], []
+    for i in range(400):
+        words = ["".join(rng.choice(list("abcdeilmnorstu"), 6)) for _ in range(30)]
+        if i % 4 == 0:
+            words[i % 30] = "zarg" if i % 8 else "vlim"
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(i % 4 == 0)))
+    docs, labels = spark.createDataFrame([*rows, (900, None)], "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(spark, docs, labels).collect()}
+    for common in (0, 50):
+        others = {r.doc_id: r.score for r in toxicity.toxicity_scores(spark, docs, labels, common=common).collect()}
+        assert others == pytest.approx(scores)
+    assert len(scores) == 401 and min(s for i, s in scores.items() if i % 4 == 0 and i < 900) > max(s for i, s in scores.items() if i % 4)
+
+
+def test_toxicity_evidence_of_a_word_is_its_own(spark):
+    # Made-up words: one that all toxic texts have, beside more than a million stretches of other words.
+    docs = spark.range(20_000).select(
+        F.concat_ws(" ", F.sha2(F.col("id").cast("string"), 256), F.when(F.col("id") < 200, "zarg")).alias("text"),
+        F.when(F.col("id") < 400, (F.col("id") < 200).cast("int")).alias("label"),
+    )
+    values = toxicity.word_values(toxicity.Staging(spark, "test"), docs)
+    assert values.count() == 20_001
+    # Only its first letter tells the classes apart: half of all words in one, one of 17 backoffs in the other.
+    assert values.orderBy(F.desc("total")).first().value == pytest.approx(np.log(0.5 / (16 * 1.5 / 200 / 17)))
+
+
 def test_packing_reaches_the_bound_and_keeps_every_piece(spark):
     rows = [(i, 0, 0, length, 0) for i, length in enumerate([6, 4, 7, 3, 5, 5, 10, 1, 9])]
     items = spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, ids_crc32 long")
