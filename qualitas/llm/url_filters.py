@@ -40,12 +40,12 @@ def validity_intervals(events: DataFrame) -> DataFrame:
 
 
 def filter_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
-    """``page_id, host, blocked, entry, valid_from`` for every row of ``captures`` (``page_id, url,
-    fetched_at``).
+    """``page_id, fetched_at, host, blocked, entry, valid_from`` for every row of ``captures``
+    (``page_id, url, fetched_at``).
 
     ``entry`` is the longest matching domain on the list at the fetch time. An interval includes
-    its start and not its end. Captures without a host or a fetch time are not blocked. Repeated
-    page identifiers are one page and are blocked if any of their captures is.
+    its start and not its end. Captures without a host or a fetch time are not blocked. A page
+    captured several times has a row, and a decision, for each time.
 
     Pages of one host share few combinations of host and hour, so those are matched instead of
     the captures: a host with a third of all pages costs one row per hour.
@@ -63,9 +63,8 @@ def filter_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
         "active", lambda e: (e["valid_from"] <= F.col("fetched_at")) & (e["valid_until"].isNull() | (e["valid_until"] > F.col("fetched_at")))
     )
     match = F.array_max(at_fetch)
-    found = pages.join(active, ["host", "hour"], "left").select("page_id", "host", match.alias("match"))
-    found = found.groupBy("page_id").agg(F.max(F.struct("match", "host")).alias("best"))
+    found = pages.join(active, ["host", "hour"], "left").select("page_id", "fetched_at", "host", match.alias("match"))
     return found.select(
-        "page_id", F.col("best.host").alias("host"), F.col("best.match").isNotNull().alias("blocked"),
-        F.col("best.match.entry").alias("entry"), F.col("best.match.valid_from").alias("valid_from"),
+        "page_id", "fetched_at", "host", F.col("match").isNotNull().alias("blocked"),
+        F.col("match.entry").alias("entry"), F.col("match.valid_from").alias("valid_from"),
     )

@@ -185,3 +185,11 @@ def test_pages_are_judged_by_the_list_of_their_day(spark):
     rows = [(1, "http://x.bad.org/a", day(4)), (2, "http://x.bad.org/a", day(5)), (3, "//BAD.org", day(9)), (4, None, day(6)), (5, "http://bad.org", None)]
     found = url_filters.filter_captures(spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp"), events)
     assert {r.page_id: r.blocked for r in found.collect()} == {1: False, 2: True, 3: False, 4: False, 5: False}
+
+
+def test_every_capture_of_a_page_has_its_own_decision(spark):
+    day = lambda n: datetime.datetime(2025, 1, n)
+    events = spark.createDataFrame([("bad.org", day(5), True)], "entry string, changed_at timestamp, listed boolean")
+    rows = [(page, "http://bad.org/a", day(n)) for page in (1, None) for n in (4, 6)]
+    found = url_filters.filter_captures(spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp"), events)
+    assert {(r.page_id, r.fetched_at, r.blocked) for r in found.collect()} == {(page, day(n), n == 6) for page in (1, None) for n in (4, 6)}
