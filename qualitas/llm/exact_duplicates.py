@@ -103,8 +103,15 @@ def find_copies(
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    return rows_without_keys(docs, find_copies(spark, docs).filter("NOT kept"), "doc_id")
+    """One row of each group of equal texts, with all its columns.
+
+    The row with the smallest identifier stays. Rows are told apart by a number of their own, so
+    identifiers may be NULL, repeated, or shared by different texts.
+    """
+    rows = Staging(spark, "rows").numbered("docs", docs)
+    row = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row")
+    copies = find_copies(spark, rows.select(row.alias("doc_id"), "text")).filter("NOT kept")
+    return rows_without_keys(rows, copies.select("doc_id._row"), "_row").select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -258,8 +258,19 @@ def find_clusters(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """One row of each group, the one with the smallest identifier, with all columns of ``docs``."""
-    return rows_without_keys(docs, find_clusters(spark, docs).filter("doc_id <> component_id"), "doc_id")
+    """One row of each group, the one with the smallest identifier, with all columns of ``docs``.
+
+    Rows are told apart by a number of their own, so identifiers may be NULL or repeated.
+    """
+    stage = Staging(spark, "rows")
+    rows = stage.numbered("docs", docs)
+    found = find_clusters(spark, rows.select(F.col("_row").alias("doc_id"), "text"))
+    found = stage.table("groups", found.select(F.col("doc_id").alias("_row"), "component_id"))
+    several = found.filter("_row <> component_id").select("component_id").distinct()
+    members = found.join(several, "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row")).alias("first"))
+    others = members.join(first.select("first._row"), "_row", "left_anti")
+    return rows_without_keys(rows, others, "_row").select(*docs.columns)
 
 
 def document_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,10 @@ class Staging:
         self._made.add(name)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
+    def numbered(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` as a written table with ``_row``, a number of its own for each row."""
+        return self.table(name, df.withColumn("_row", F.monotonically_increasing_id()))
+
     def drop(self, *names: str) -> None:
         """Delete tables that this object wrote."""
         for name in names:

@@ -193,3 +193,13 @@ def test_every_capture_of_a_page_has_its_own_decision(spark):
     rows = [(page, "http://bad.org/a", day(n)) for page in (1, None) for n in (4, 6)]
     found = url_filters.filter_captures(spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp"), events)
     assert {(r.page_id, r.fetched_at, r.blocked) for r in found.collect()} == {(page, day(n), n == 6) for page in (1, None) for n in (4, 6)}
+
+
+def test_one_row_of_each_text_stays_whatever_its_identifier(spark):
+    # Made-up rows: a replayed one, copies without identifier, and two texts under one identifier.
+    rows = [(1, "a b"), (1, "a b"), (None, "c d"), (None, "c  d"), (3, "e f"), (4, "e f"), (4, "g h"), (6, "i"), (5, "i")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = exact_duplicates.drop_copies(spark, docs).collect()
+    assert sorted((r.text.split()[0], r.doc_id) for r in kept) == [("a", 1), ("c", None), ("e", 3), ("g", 4), ("i", 5)]
+    kept = near_duplicates.drop_near_duplicates(spark, docs).collect()
+    assert sorted((r.text.split()[0], r.doc_id) for r in kept) == [("a", 1), ("c", None), ("e", 3), ("g", 4), ("i", 5)]
