@@ -203,3 +203,18 @@ def test_one_row_of_each_text_stays_whatever_its_identifier(spark):
     assert sorted((r.text.split()[0], r.doc_id) for r in kept) == [("a", 1), ("c", None), ("e", 3), ("g", 4), ("i", 5)]
     kept = near_duplicates.drop_near_duplicates(spark, docs).collect()
     assert sorted((r.text.split()[0], r.doc_id) for r in kept) == [("a", 1), ("c", None), ("e", 3), ("g", 4), ("i", 5)]
+
+
+def test_vector_search_takes_every_finite_vector(spark):
+    rng = np.random.default_rng(4)
+    vectors = (rng.normal(size=(60, 8)) * 10.0 ** rng.integers(0, 9, (60, 1))).astype(np.float32).tolist()
+    vectors += [[3e38] * 8, [-3e38] * 8, [4096.0] + [0.0] * 7]
+    rows = [*enumerate(vectors), (900, [float("inf")] * 8), (901, [float("nan")] * 8), (902, None), (903, [None] * 8)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = vector_search.nearest(spark, table.select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector")), F.col("vec_id") % 3 == 0)
+    whole = [[int(np.floor(np.float64(np.float32(x)) * 256)) for x in v] for v in vectors]
+    expected = set()
+    for q in range(0, len(whole), 3):
+        scores = sorted((-sum(x * y for x, y in zip(whole[q], v, strict=True)), i) for i, v in enumerate(whole) if i != q)[:5]
+        expected |= {(q, rank, i, -s if -(2**63) <= -s < 2**63 else None) for rank, (s, i) in enumerate(scores, 1)}
+    assert {tuple(r) for r in found.collect()} == expected
