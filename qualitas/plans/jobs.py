@@ -302,10 +302,14 @@ def dedup_history_table(spark: SparkSession, history: DataFrame, path: str, in_p
 
 def store_merged_audit(spark: SparkSession, raw_audit: DataFrame, path: str) -> DataFrame:
     """Normalise the text audit log and upsert it, run by run, into a typed table
-    partitioned by run month. Merging the same runs again changes nothing."""
+    partitioned by run month. Merging the same runs again changes nothing.
+
+    The table keeps runs of earlier calls; the runs of this log are returned."""
     merged = _with_month(logs.merge_runs(logs.typed_audit(raw_audit)))
     upsert(spark, merged, path, "run_month", RUN_KEY)
-    return read_store(spark, path, logs.AUDIT_COLUMNS)
+    given = merged.select(*[F.col(c).alias(f"_{c}") for c in RUN_KEY]).distinct()
+    same_run = F.col("dataset_name").eqNullSafe(F.col("_dataset_name")) & F.col("check_timestamp").eqNullSafe(F.col("_check_timestamp"))
+    return read_store(spark, path, logs.AUDIT_COLUMNS).join(given, same_run, "left_semi")
 
 
 def load_policy(spark: SparkSession, count_rules: DataFrame, rate_rules: DataFrame, path: str) -> DataFrame:
@@ -320,25 +324,26 @@ def load_policy(spark: SparkSession, count_rules: DataFrame, rate_rules: DataFra
     return spark.read.parquet(path).select("check_name", "max_failed_rows", "severity", "max_rate")
 
 
+def blocking_rules(catalog: DataFrame, dataset: str = P.WORKFORCE_DATASET) -> list[Rule]:
+    """The rules of a dataset that hold a row back. The catalog is a small declaration table; its
+    blocking names are read to build the rule expressions."""
+    blocking = catalog.filter((F.col("dataset_name") == dataset) & F.col("blocking")).select("check_name").distinct()
+    return [P.rule_by_name(name) for name in sorted(row["check_name"] for row in blocking.collect())]
+
+
 def quarantine(spark: SparkSession, records: DataFrame, catalog: DataFrame, out_dir: str, dataset: str = P.WORKFORCE_DATASET) -> DataFrame:
     """Hold back rows failing any blocking rule of the catalog.
 
     Accepted rows are written unchanged to ``accepted``; held-back rows with their failed
     rule names to ``quarantine``. Returns ``record_id, accepted, failed_rules`` for every
-    input row. The catalog is a small declaration table; its blocking names are read to
-    build the rule expressions.
+    input row.
 
     Each table is written from its own scan of the input with the rules evaluated in the
     scan, rather than caching the flagged table: at scale a second Parquet scan is cheaper
     and safer than holding the whole table on executors (no eviction, no recomputation
     cascade when an executor is lost).
     """
-    names = [
-        r["check_name"]
-        for r in catalog.filter((F.col("dataset_name") == dataset) & F.col("blocking")).select("check_name").collect()
-    ]
-    blocking = [P.rule_by_name(n) for n in sorted(set(names))]
-    flagged = checks.quarantine_columns(records, blocking)
+    flagged = checks.quarantine_columns(records, blocking_rules(catalog, dataset))
     replace_table(flagged.filter("accepted").select(*records.columns), f"{out_dir}/accepted")
     replace_table(flagged.filter(~F.col("accepted")).select(*records.columns, "failed_rules"), f"{out_dir}/quarantine")
     accepted = spark.read.parquet(f"{out_dir}/accepted").select(
@@ -365,6 +370,7 @@ def ingest_extract(spark: SparkSession, lines: DataFrame, dataset: str, out_dir:
     Parsed rows go to ``rows`` and rejected lines (with a reason) to ``rejected``. Both are
     partitioned by the delivery month named in the file name. A delivered file replaces all that
     either table holds of it, so a file that is now all good or all bad leaves nothing behind.
+    Returns the rows of the files in ``lines``.
     """
     marker = extracts.WORKFORCE_MARKER if dataset == P.WORKFORCE_DATASET else extracts.CUSTOMER_MARKER
     split = extracts.split_lines(lines, marker).persist(StorageLevel.MEMORY_AND_DISK)
@@ -378,7 +384,7 @@ def ingest_extract(spark: SparkSession, lines: DataFrame, dataset: str, out_dir:
         upsert(spark, rejected, f"{out_dir}/rejected", "delivery_month", ["file_name"], replaced=files)
     finally:
         split.unpersist()
-    return read_parquet(spark, f"{out_dir}/rows", accepted.schema).select(*columns)
+    return read_parquet(spark, f"{out_dir}/rows", accepted.schema).join(files, "file_name", "left_semi").select(*columns)
 
 
 def drifted_rule_counts(lines: DataFrame, changes: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Logs and job outputs live in Parquet folders. Spark has no transactions over plain Parquet, so
 every write here is shaped to make a retried run harmless:
 
-* ``replace_table`` overwrites a whole table.
+* ``replace_table`` replaces a whole table. A table that exists is only overwritten once all rows of
+  its replacement are written elsewhere, so a query that fails leaves it as it was.
 * ``overwrite_partitions`` replaces only the partitions the new rows fall in (dynamic mode).
 * ``upsert`` replaces rows that share a key with the new rows, inside the partitions the new
   rows touch, and keeps everything else. The merged partitions are first written to a
@@ -50,14 +51,27 @@ def run_month(ts_col: str = "check_timestamp"):
     return F.trunc(day, "month")
 
 
-def replace_table(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
-    """Replace the whole table, including partitions the new rows do not touch."""
+def _write_table(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
 
 
+def replace_table(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
+    """Replace the whole table, including partitions the new rows do not touch. ``df`` may be
+    computed from the table itself.
+
+    Should the last step fail, copying the finished rows into place, the copy stays in the staging
+    folder next to the table.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        replace_from_staging(spark, df, path, partition_cols, whole=True)
+    else:
+        _write_table(df, path, partition_cols)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     (
         df.write.mode("overwrite")
@@ -71,14 +85,12 @@ def replace_from_staging(spark: SparkSession, df: DataFrame, path: str, partitio
     """Replace ``path`` with ``df`` even when ``df`` is computed from ``path`` itself. Partitions
     without rows in ``df`` stay unless ``whole`` is set."""
     stage = staging_path(path)
-    replace_table(df, stage, partition_cols)
+    _write_table(df, stage, partition_cols)
     staged = read_parquet(spark, stage, df.schema)
-    if whole:
-        replace_table(staged, path, partition_cols)
-    elif partition_cols:
+    if partition_cols and not whole:
         overwrite_partitions(staged, path, partition_cols)
     else:
-        replace_table(staged, path)
+        _write_table(staged, path, partition_cols)
     _remove_own_folder(spark, stage)
 
 
@@ -88,6 +100,20 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
+def stage_table(spark: SparkSession, df: DataFrame, path: str) -> tuple[DataFrame, str]:
+    """Write rows that several tables are built from to a new folder beside ``path``; returns them
+    as read from there, and the folder, for ``drop_staged``."""
+    stage = staging_path(path)
+    _write_table(df, stage)
+    return read_parquet(spark, stage, df.schema), stage
+
+
+def drop_staged(spark: SparkSession, *stages: str) -> None:
+    """Delete folders that ``stage_table`` wrote in this run."""
+    for stage in stages:
+        _remove_own_folder(spark, stage)
+
+
 def upsert(
     spark: SparkSession,
     new_rows: DataFrame,
@@ -108,7 +134,7 @@ def upsert(
     new partitions, with nothing to merge.
     """
     if not path_exists(spark, path):
-        replace_table(new_rows, path, [partition_col])
+        _write_table(new_rows, path, [partition_col])
         return
     if partition_values is not None and not any(path_exists(spark, f"{path}/{partition_col}={v}") for v in partition_values):
         overwrite_partitions(new_rows, path, [partition_col])
@@ -121,7 +147,7 @@ def upsert(
     kept = existing.join(touched, in_touched, "left_semi").join(keys, key_cols, "left_anti")
     merged = kept.unionByName(new_rows.select(*existing.columns))
     stage = staging_path(path)
-    replace_table(merged, stage, [partition_col])
+    _write_table(merged, stage, [partition_col])
     staged = read_parquet(spark, stage, new_rows.schema)
     filled = staged.select(F.col(partition_col).alias("_filled")).distinct()
     emptied = existing.select(partition_col).distinct().join(touched, in_touched, "left_semi")

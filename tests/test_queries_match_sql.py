@@ -19,6 +19,7 @@ PLAN_MODULES = [
     "qualitas.plans.log_queries",
     "qualitas.plans.jobs",
     "qualitas.plans.monitoring_queries",
+    "qualitas.plans.consistency_queries",
 ]
 
 
