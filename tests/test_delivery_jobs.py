@@ -91,6 +91,25 @@ def test_published_findings_equal_the_graded_rows(spark, data_root, scratch_dir)
     assert sorted(map(tuple, published.collect())) == sorted(map(tuple, found))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_published_workforce_loads_as_it_was(spark, data_root, scratch_dir, folder):
+    records = _table(spark, data_root, "workforce_records", folder)
+    awkward = {"unit": 'a\r\n"b",\n', "organisation": " 語\U0001f600é ", "grade": "N/A", "generic_job_title": "\ttab,", "fte": float("nan")}  # made-up text
+    extra = records.limit(1).withColumns({c: F.lit(v) for c, v in awkward.items()}).withColumn("record_id", F.lit(-5).cast("long"))
+    records = records.unionByName(extra)
+    found = delivery_jobs.publish_workforce(spark, records, scratch_dir)
+    expected = records.select(*[
+        F.when(~F.isnan(c), F.col(c)).alias(c) if t == "double"
+        else F.when(~F.col(c).isin(*extracts.NULL_TOKENS), F.regexp_replace(c, "[^\u0000-\u00ff]", "?")).alias(c) if t == "string" else F.col(c)
+        for c, t in records.select(*found.columns).dtypes
+    ])
+    assert found.count() == records.count() and found.exceptAll(expected).count() == 0
+    assert [tuple(r) for r in found.filter("record_id = -5").select(*awkward).collect()] == [('a\r\n"b",\n', " ??é ", None, "\ttab,", None)]
+    assert -5 in {r[0] for r in spark.read.parquet(f"{scratch_dir}/lost_characters").collect()}
+    again = delivery_jobs.publish_workforce(spark, found, scratch_dir)
+    assert again.count() == records.count() and again.exceptAll(expected).count() == 0
+
+
 def test_a_failed_replacement_leaves_the_old_table(spark, scratch_dir):
     path = f"{scratch_dir}/table"
     replace_table(spark.range(5), path)

@@ -20,6 +20,7 @@ PLAN_MODULES = [
     "qualitas.plans.jobs",
     "qualitas.plans.monitoring_queries",
     "qualitas.plans.consistency_queries",
+    "qualitas.plans.governance_reports",
 ]
 
 
