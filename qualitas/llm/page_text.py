@@ -4,11 +4,11 @@ A standard-library parser streams tags and text. Block tags end a line; each lin
 text, the tags in it and the container it stands in. The ratio of text to tags per line is
 smoothed with a Gaussian, so a short paragraph between long ones counts as text and a long
 link in a menu does not. Two clusters of smoothed ratios are told apart by a threshold. The
-content region is the smallest part of the page that holds the main heading and all lines above
-the threshold, or the article or main element around it. All its lines are kept, short ones too,
+content region is the article or main element around the main heading or, on pages without one, the smallest
+part that holds the main heading and all lines above the threshold. All its lines are kept, short ones too,
 except those in parts that never are article text: menus, sidebars, footers, notices, adverts,
 form controls, scripts, styles and comments. Some of these parts are known by their names only; one
-that holds most of the dense text is a wrapper around the article, whatever its name, and stays.
+around the main heading is a wrapper of the article, whatever its name, and stays.
 """
 
 from __future__ import annotations
@@ -45,10 +45,10 @@ AUTO_CLOSED = frozenset("p li dt dd tr td th option".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Whole class names, identifiers and roles of parts that are not article text. A name may add
 # words for the kind or place of the part, as in "site-footer" or "related-posts".
-REPLIES = r"comments?|disqus|respond"
+REPLIES = r"comments?|discussion|disqus|repl(?:y|ies)|respond"
 NOISE_WORDS = (
-    rf"ads?|advert|adverts|advertisement|advertising|banner|breadcrumbs?|{REPLIES}|consent|cookies?|footer|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget|complementary|contentinfo"
+    rf"ads?|advert|adverts|advertisement|advertising|alerts?|banner|breadcrumbs?|{REPLIES}|consent|cookies?|footer|gdpr|menu|modal|nav|navbar"
+    r"|navigation|newsletter|notice|overlay|paywall|popup|privacy|promo|related|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget|complementary|contentinfo"
 )
 PLACE_WORDS = (
     r"area|articles?|bar|block|bottom|box|buttons?|container|form|header|icons?|inner|item|left|links?|list|main|page|posts?|primary"
@@ -60,29 +60,49 @@ SIGMA = 1.0
 
 
 class LineParser(HTMLParser):
-    """Collects ``(text, tags, container)`` per line from the parser's events."""
+    """Collects ``(text, tags, container)`` per line from the parser's events.
+
+    Containers are numbered as they open, so those inside one follow it without a gap. All steps take
+    constant time per event on average, however deeply a broken page nests.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
-        self.parents: dict[int, int] = {0: 0}
-        self.kinds: dict[int, str] = {0: ""}
+        self.parents = [0]
+        self.kinds = [""]
         self.headings: set[int] = set()  # places of the lines in h1 elements
         self.noise: dict[int, bool] = {}  # containers with a name of NOISE, and whether they hold replies
         self._open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, dropped
+        self._places: dict[str, list[int]] = defaultdict(list)  # where each tag is open
+        self._bounds = [0]  # where containers are open
         self._text: list[str] = []
         self._tags = 0
-        self._containers = 0
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as ``<![if`` are comments up to the next '>' or the end, as browsers read them."""
+        end = self.parse_bogus_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
+
+    def _inside(self, *tags: str) -> bool:
+        return any(self._places[tag] for tag in tags)
 
     def end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            if any(tag == "h1" for tag, _, _ in self._open):
+            if self._inside("h1"):
                 self.headings.add(len(self.lines))
             self.lines.append((text, self._tags, self._open[-1][1]))
             self._tags = 0
         self._text = []
 
+    def _close(self, place: int) -> None:
+        """Close the element at ``place`` and all inside it."""
+        while len(self._open) > place:
+            self._places[self._open.pop()[0]].pop()
+        while self._bounds[-1] >= place:
+            self._bounds.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._tags += 1
         if tag == "br":
@@ -90,29 +110,31 @@ class LineParser(HTMLParser):
         if tag in BLOCKS:
             self.end_line()
             if self._open[-1][0] in AUTO_CLOSED and (tag == self._open[-1][0] or self._open[-1][0] == "p"):
-                self._open.pop()
+                self._close(len(self._open) - 1)
         if tag in EMPTY:
             return
         _, container, dropped = self._open[-1]
-        site_header = tag == "header" and not any(t in ("article", "main") for t, _, _ in self._open)
+        site_header = tag == "header" and not self._inside("article", "main")
         hidden = any(k == "hidden" for k, _ in attrs)
         dropped = dropped or tag in DROPPED or site_header or hidden
         noise = [name for name in self._names(tag, attrs) if NOISE.fullmatch(name)]
         if tag in CONTAINERS or noise:
-            self._containers += 1
-            self.parents[self._containers] = container
-            self.kinds[self._containers] = tag
-            container = self._containers
+            self.parents.append(container)
+            self.kinds.append(tag)
+            container = len(self.parents) - 1
             if noise:
                 self.noise[container] = any(REPLY.fullmatch(name) for name in noise)
+        self._places[tag].append(len(self._open))
+        if tag in CONTAINERS:
+            self._bounds.append(len(self._open))
         self._open.append((tag, container, dropped))
 
     def _names(self, tag: str, attrs: list[tuple[str, str | None]]) -> list[str]:
         """The names that tell what an element is for. Headings, and sections of an article, have
         identifiers made from their titles, which say nothing about that."""
-        if tag in ("html", "body", "article", "main"):
+        if tag in ("html", "body", "main") or (tag == "article" and not self._inside("article")):
             return []
-        titled = tag in HEADINGS or (tag == "section" and any(t in ("article", "main") for t, _, _ in self._open))
+        titled = tag in HEADINGS or (tag == "section" and self._inside("article", "main"))
         kinds = ("class", "role") if titled else ("class", "id", "role")
         return [name for k, v in attrs if k in kinds and v for name in v.split()]
 
@@ -120,12 +142,9 @@ class LineParser(HTMLParser):
         self._tags += 1
         if tag in BLOCKS:
             self.end_line()
-        for i in range(len(self._open) - 1, 0, -1):
-            if self._open[i][0] == tag:
-                del self._open[i:]
-                return
-            if self._open[i][0] in CONTAINERS and tag not in CONTAINERS and tag not in ("html", "body"):
-                return
+        # An end tag closes nothing outside the container it stands in, unless it ends a container.
+        if self._places[tag] and (tag in CONTAINERS or tag == "html" or self._places[tag][-1] > self._bounds[-1]):
+            self._close(self._places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1][2]:
@@ -150,50 +169,72 @@ def dense_lines(lines: list[tuple[str, int, int]]) -> list[bool]:
 
 
 def drop_noise(page: LineParser) -> None:
-    """Take out the lines of parts with a name of noise.
+    """Take out the lines of parts with a name of noise, however long they are.
 
-    A part that holds most of the dense text is kept as a wrapper. Replies can be longer than the
-    article they follow, so they are kept only if no other dense text is on the page.
+    Such a part stays only as a wrapper: around the first main heading or, on a page without one, around
+    the first article. Without either it stays if the page has no text outside it, unless it holds replies.
     """
     if not page.noise:
         return
-    held: dict[int, int] = defaultdict(int)
-    for (text, _, container), dense in zip(page.lines, dense_lines(page.lines), strict=True):
-        for part in (*_around(container, page.parents), 0) if dense else ():
-            held[part] += len(text)
-    noise = {part for part, replies in page.noise.items() if held[part] < held[0] and (replies or 2 * held[part] <= held[0])}
-    kept = [i for i, (_, _, container) in enumerate(page.lines) if not any(part in noise for part in _around(container, page.parents))]
+    parents, kinds = page.parents, page.kinds
+    replies = [False] * len(parents)
+    for part in range(1, len(parents)):
+        replies[part] = page.noise.get(part, replies[parents[part]])
+    if page.headings:
+        wrapped = page.lines[min(page.headings)][2]
+    else:
+        wrapped = next((c for c in range(1, len(parents)) if kinds[c] in ("article", "main") and not replies[c]), 0)
+    wrappers = set(_around(wrapped, parents))
+    if not wrapped and not page.headings:
+        first, last = (choose(container for _, _, container in page.lines) for choose in (min, max))
+        ends = _ends(parents)
+        wrappers = {part for part in _around(first, parents) if ends[part] >= last and not replies[part]}
+    gone = [False] * len(parents)
+    for part in range(1, len(parents)):
+        gone[part] = gone[parents[part]] or (part in page.noise and part not in wrappers)
+    kept = [i for i, (_, _, container) in enumerate(page.lines) if not gone[container]]
     page.headings = {place for place, i in enumerate(kept) if i in page.headings}
     page.lines = [page.lines[i] for i in kept]
 
 
 def content_region(page: LineParser) -> list[bool]:
-    """Which lines of the page belong to the content region."""
-    lines, parents = page.lines, page.parents
-    dense = dense_lines(lines)
-    wanted = {container for i, (_, _, container) in enumerate(lines) if dense[i] or i in page.headings}
-    region = min(wanted)
-    while region and not (page.kinds[region] in REGIONS and all(_inside(c, region, parents) for c in wanted)):
-        region = parents[region]
-    for container in _around(region, parents):
-        if page.kinds[container] in ("article", "main"):
-            region = container
-    return [_inside(container, region, parents) for _, _, container in lines]
-
-
-def _around(container: int, parents: dict[int, int]) -> Iterator[int]:
+    """Which lines of the page belong to the content region.
+
+    The article or main element around the first main heading is the region. Without one, it is the smallest part
+    of the page with all main headings and dense lines; where there are articles, dense lines outside them don't count.
+    """
+    lines, parents, kinds = page.lines, page.parents, page.kinds
+    article = [0] * len(parents)  # the outermost article or main element around each container
+    for part in range(1, len(parents)):
+        article[part] = article[parents[part]] or (part if kinds[part] in ("article", "main") else 0)
+    ends = _ends(parents)
+    region = article[lines[min(page.headings)][2]] if page.headings else 0
+    if not region:
+        dense = {container for (_, _, container), is_dense in zip(lines, dense_lines(lines), strict=True) if is_dense}
+        dense = {container for container in dense if article[container]} or dense
+        wanted = dense | {lines[i][2] for i in page.headings}
+        region, last = min(wanted), max(wanted)
+        while region and not (kinds[region] in REGIONS and ends[region] >= last):
+            region = parents[region]
+        region = article[region] or region
+    return [region <= container <= ends[region] for _, _, container in lines]
+
+
+def _ends(parents: list[int]) -> list[int]:
+    """The last container inside each one."""
+    ends = list(range(len(parents)))
+    for part in range(len(parents) - 1, 0, -1):
+        ends[parents[part]] = max(ends[parents[part]], ends[part])
+    return ends
+
+
+def _around(container: int, parents: list[int]) -> Iterator[int]:
     """The container and those it stands in, from the inside out."""
     while container:
         yield container
         container = parents[container]
 
 
-def _inside(container: int, region: int, parents: dict[int, int]) -> bool:
-    while container > region:
-        container = parents[container]
-    return container == region
-
-
 def main_text(html: str | None) -> str:
     """The article's lines in page order, joined by spaces; empty for a page without text."""
     parser = LineParser()
