@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .huffman import Codebook, code_lengths
 from .staging import Staging
-from .tokenize import SLICE, encoder, pieces_with_space, tokenizer_path
+from .tokenize import encoder, pieces_with_space, tokenizer_path
 
+SLICE = 2000  # texts whose ids are held at a time
 BLOCKS = (
     "part int, block int, doc_ids array<long>, doc_tokens array<long>, n_tokens long, lanes binary, packed binary"
 )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -19,8 +20,20 @@ from tokenizers import Tokenizer
 _DOUBLE_SPACE = r"\s\s|[\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _SEPARATOR = "<|endoftext|>"
-_SIGNS = ".,;:!?|"
-SLICE = 2000  # texts whose pieces are looked up together
+SLICE_BYTES = 1 << 22  # texts whose pieces are looked up together, one at least
+_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|$&%*#]*)")
+
+
+def _byte_characters() -> dict[int, str]:
+    """How byte-level models spell the letters above and a space: printable bytes as the character of that
+    number, the others as characters from 256 on, in ascending order."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    spelling = {b: chr(b) if b in printable else chr(256 + others.index(b)) for b in range(256)}
+    return {c: "".join(spelling[b] for b in chr(c).encode()) for c in (32, *range(128, 256))}
+
+
+_SPELLING = _byte_characters()
 
 
 def pieces_with_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray, bool]:
@@ -51,43 +64,61 @@ def tokenizer_path(name: str) -> str:
 
 
 class PieceEncoder:
-    """Ids of whole texts, as the tokenizer gives them without special tokens of its own."""
+    """Ids of whole texts, as the tokenizer gives them without special tokens of its own.
 
-    def __init__(self, path: str, split: Callable, most_pieces: int = 700_000):
+    The ids of at most ``most_pieces`` pieces are kept. When half of them are new, those not used since
+    the last time go.
+    """
+
+    def __init__(self, path: str, split: Callable, most_pieces: int = 500_000):
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self._separator = self._tokenizer.token_to_id(_SEPARATOR)
         self._split = split
         self._most = most_pieces
         self._ids: dict[str, bytes] = {"": b""}
+        self._older: dict[str, bytes] = {}
+        self._signs: dict[str, bytes] = {"": b""}
+        self._folds = self._whole("Größe") == self._whole("grÖße")
+        self._direct = all(self._spell(word) == self._whole(word) for word in ("word", "Éa", "xqzßÿ", "Unusualness", "a"))
+
+    def _whole(self, piece: str) -> bytes:
+        return array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+
+    def _spell(self, word: str) -> bytes:
+        """The ids of a word of letters, from the model alone."""
+        word = word.lower() if self._folds else word
+        return array("I", [token.id for token in self._model.tokenize(word.translate(_SPELLING))]).tobytes()
 
     def _look_up(self, pieces: list[str]) -> list[bytes]:
+        if len(self._ids) > self._most // 2:
+            self._ids, self._older = {"": b""}, self._ids
         found = list(map(self._ids.get, pieces))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        learned = self._learn([pieces[i] for i in new])
-        for i in new:
-            found[i] = learned[pieces[i]]
-        if len(self._ids) + len(learned) > self._most:
-            self._ids = {"": b""}
-        self._ids.update(learned)
+        others = []
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            piece = pieces[i]
+            ids = self._older.get(piece)
+            if ids is None:
+                word = _WORD.fullmatch(piece) if self._direct else None
+                if word is None:
+                    others.append(i)
+                    continue
+                ids = self._spell(word[1]) + self._after_word(word[2])
+            found[i] = self._ids[piece] = ids
+        if others:
+            learned = self._encode_new(list({pieces[i] for i in others}))
+            self._ids.update(learned)
+            for i in others:
+                found[i] = learned[pieces[i]]
         return found
 
-    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
-        """Encode new pieces. Signs after a letter or digit are tokens of their own, so a word and the
-        same word before a comma are encoded once."""
-        signed, plain = [], []
-        for piece in pieces:
-            word = piece.rstrip(_SIGNS)
-            if word and word != piece and word.lower()[-1].isalnum():
-                signed.append((piece, word, piece[len(word) :]))
-            else:
-                plain.append(piece)
-        parts = {part for _, word, signs in signed for part in (word, signs)}.difference(plain)
-        known = {part: ids for part in parts if (ids := self._ids.get(part))}
-        learned = self._encode_new([*plain, *(part for part in parts if part not in known)])
-        known |= learned
-        for piece, word, signs in signed:
-            learned[piece] = known[word] + known[signs]
-        return learned
+    def _after_word(self, signs: str) -> bytes:
+        """The ids of signs after a letter, which are never joined to it."""
+        if signs not in self._signs:
+            if len(self._signs) > 10_000:
+                self._signs = {"": b""}
+            self._signs[signs] = self._whole(signs)
+        return self._signs[signs]
 
     def _encode_new(self, pieces: list[str]) -> dict[str, bytes]:
         """Encode many pieces in one call, with a special token between them."""
@@ -107,8 +138,14 @@ class PieceEncoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; none for NULL and empty texts."""
         out: list[np.ndarray] = []
-        for start in range(0, len(texts), SLICE):
-            out.extend(self._encode(pc.fill_null(texts.slice(start, SLICE), "")))
+        texts = pc.fill_null(texts, "")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy())
+        start = 0
+        while start < len(texts):
+            limit = (ends[start - 1] if start else 0) + SLICE_BYTES
+            end = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
+            out.extend(self._encode(texts.slice(start, end - start)))
+            start = end
         return out
 
     def _encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -122,15 +159,9 @@ class PieceEncoder:
             keys = [" " + key for key in keys] + starts
             place = place.copy()
             place[first] = np.arange(len(keys) - len(starts), len(keys))
-        found = self._look_up(keys)
-        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        ids = np.frombuffer(b"".join(found), "<u4")
-        lengths = size[place]
-        ends = np.cumsum(lengths)
-        shift = (np.cumsum(size) - size)[place] - (ends - lengths)
-        ids = ids[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))]
-        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
-        return [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+        look_up = self._look_up(keys).__getitem__
+        bounds = np.concatenate([[0], np.cumsum(counts)]).tolist()
+        return [np.frombuffer(b"".join(map(look_up, place[a:b].tolist())), "<u4") for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
 _ENCODERS: dict[tuple, PieceEncoder] = {}
