@@ -3,27 +3,33 @@
 The stream's state is on disk (RocksDB, saved to the checkpoint folder) and never expires. For
 each digest of a normalised text it holds the smallest identifier seen, the file that holds
 that document, and the number of documents. A later run with the same state folder goes on
-from there. Where a digest was seen more than once, the whole texts are compared, so two texts
-that only share a digest stay apart.
+from there. Where a digest was seen before, the whole texts are compared, those of earlier runs as read from
+the files that the state names, so two texts that only share a digest stay apart.
 
 Everything here is DataFrame operations; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.store import path_exists
 from ..sources.tables import read_table
 from .staging import Staging, rows_near_keys, rows_without_keys
 
-# State on disk, without space set aside in advance for each of the many small stores.
+# State on disk, without space set aside in advance, and with one memory limit for all stores of an executor.
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "8",
 }
+STORE_ROWS = 500_000  # documents of the first run for each store of the state
 
 
 def normal_text(text: Column) -> Column:
@@ -64,11 +70,23 @@ def _shared_digests(texts: DataFrame, groups: DataFrame) -> tuple[DataFrame, Dat
     return distinct, distinct.groupBy("digest").count().filter("count > 1").select("digest")
 
 
+def _differing_digests(spark: SparkSession, texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Digests under which a text differs from that of the document that stays, which is read from its file."""
+    hits = groups.filter("group_size > 1").join(texts.select("digest").distinct(), "digest", "left_semi")
+    files = [row["keep_file"] for row in hits.select("keep_file").distinct().collect()]  # a few for each run
+    if not files:
+        return texts.select("digest").limit(0)
+    located = spark.read.schema(texts.schema).parquet(*files).select("digest", "doc_id", F.col("_text").alias("_kept"))
+    located = located.join(hits, "digest").filter(F.col("doc_id").eqNullSafe(F.col("keep_id"))).select("digest", "_kept").distinct()
+    return texts.join(located, "digest").filter("_text <> _kept").select("digest").distinct()
+
+
 def find_copies(
     spark: SparkSession,
     docs: DataFrame,
     digest: Callable[[Column], Column] = lambda text: F.sha2(text, 256),
     state_dir: str | None = None,
+    batch: str | None = None,
 ) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, digest`` for every row of ``docs`` (``doc_id, text``).
 
@@ -78,22 +96,44 @@ def find_copies(
     none. ``digest`` may be any function of the text: it decides only which texts are compared.
 
     With ``state_dir`` the state of earlier runs is continued: documents seen then count as
-    group members and can be the ones that stay. Without it, the state starts empty.
+    group members and can be the ones that stay. Their texts are kept there as well. ``batch`` names the
+    documents of a run; a run that is repeated under its name counts them once. Without ``state_dir`` the state starts empty.
     """
     stage = Staging(spark, "copies")
     texts = docs.select("doc_id", normal_text(F.col("text")).alias("_text")).withColumn("digest", digest(F.col("_text")))
-    arrived = stage.table("arrivals", texts.select("digest", "doc_id", F.input_file_name().alias("file")))
+    if state_dir is None:
+        folder = stage.path("arrivals")
+        arrived = stage.table("arrivals", texts.select("digest", "doc_id", F.input_file_name().alias("file")))
+    else:
+        folder = f"{state_dir}/arrivals"
+        arrivals = f"{folder}/{batch or uuid.uuid4().hex}"
+        if not path_exists(spark, f"{arrivals}/_SUCCESS"):
+            texts.write.mode("overwrite").option("compression", "zstd").parquet(arrivals)
+        arrived = texts = spark.read.schema(texts.schema).parquet(arrivals)
 
     streaming = spark.newSession()
     for key, value in STATE_CONF.items():
         streaming.conf.set(key, value)
-    stream = streaming.readStream.schema(arrived.schema).parquet(stage.path("arrivals"))
-    groups = stage.table("groups", remember(stream, state_dir or stage.path("state")))
+    stores = max(spark.sparkContext.defaultParallelism, -(-arrived.count() // STORE_ROWS))
+    streaming.conf.set("spark.sql.shuffle.partitions", stores)  # a continued state keeps its number
+    stream = streaming.readStream.schema(arrived.schema).option("recursiveFileLookup", "true").parquet(folder)
+    if state_dir is not None:
+        stream = stream.select("digest", "doc_id", F.col("_metadata.file_path").alias("file"))
+    groups = stage.table("groups", remember(stream, f"{state_dir}/state" if state_dir else stage.path("state")))
 
     columns = ["doc_id", "keep_id", "group_size", "digest"]
     found = arrived.join(groups, "digest").select(*columns)
-    distinct, collided = _shared_digests(texts, groups)
-    collided = stage.table("collided", collided)
+    if state_dir is None:
+        distinct, collided = _shared_digests(texts, groups)
+        collided = stage.table("collided", collided)
+    else:
+        # Digests that ever stood for two texts are remembered, since their groups in the state are mixed.
+        known = f"{state_dir}/collided"
+        new = _differing_digests(spark, texts, groups)
+        new.write.mode("append").parquet(known)
+        collided = spark.read.schema(new.schema).parquet(known).distinct()
+        every = spark.read.schema(texts.schema).option("recursiveFileLookup", "true").parquet(folder)
+        distinct, _ = _shared_digests(every.join(collided, "digest", "left_semi"), groups)
     if not collided.isEmpty():
         apart = texts.join(collided, "digest", "left_semi").join(distinct, ["digest", "_text"]).select(*columns)
         found = found.join(collided, "digest", "left_anti").unionByName(apart)
