@@ -69,8 +69,9 @@ def _offset(source: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.coalesce(source, F.lit("\x00"))), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
 
-def _copies_along_line(rows: DataFrame, seed: int, slice_rows: int) -> DataFrame:
-    """Add ``copies``: whole numbers crossed by each document's stretch of its source's line.
+def _copies_along_line(rows: DataFrame, offset: Column, slice_rows: int) -> DataFrame:
+    """Add ``copies``: whole numbers crossed by each document's stretch of its source's line, which
+    starts at ``offset``.
 
     ``rows`` has ``doc_id, source, size, rate`` with one rate per source, and ``_rows``, the
     source's number of rows, which sets its number of slices.
@@ -82,8 +83,8 @@ def _copies_along_line(rows: DataFrame, seed: int, slice_rows: int) -> DataFrame
         F.col("source").alias("_s"), F.col("_slice").alias("_k"), F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_before")
     )
     place = F.row_number().over(Window.partitionBy("source", "_slice").orderBy("size", "doc_id"))
-    end = F.floor(F.col("rate") * (F.col("_before") + F.col("_place")) + _offset(F.col("source"), seed))
-    start = F.floor(F.col("rate") * (F.col("_before") + F.col("_place") - 1) + _offset(F.col("source"), seed))
+    end = F.floor(F.col("rate") * (F.col("_before") + F.col("_place")) + offset)
+    start = F.floor(F.col("rate") * (F.col("_before") + F.col("_place") - 1) + offset)
     return (
         rows.withColumn("_place", place)
         .join(before, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_slice") == F.col("_k")))
@@ -111,8 +112,9 @@ def sample_copies(
 
     One document may hold much of its source's target. Documents are therefore sampled by
     length: first those above the largest of ``long_shares`` of the target, each step on a line
-    of its own at the rate that makes up for what the steps before took. A document longer
-    than the whole target is taken as often as it fits.
+    of its own at the rate that makes up for what the steps before took. The longest are few and nothing
+    may follow them, so their line starts at one half: as many are taken as come nearest to the rate. None is
+    taken more often than comes nearest to the whole target.
     """
     stage = Staging(spark, "mixing")
     sized = stage.table("sizes", docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
@@ -121,7 +123,7 @@ def sample_copies(
     same_source = F.col("source").eqNullSafe(F.col("_s"))
     rows = sized.join(targets, same_source).drop("_s")
     share = F.when(F.col("target") > 0, F.col("size") / F.col("target")).otherwise(F.lit(0.0))
-    fits = F.when(F.col("size") > 0, F.floor(F.col("target") / F.col("size"))).otherwise(F.lit(max_repeat))
+    fits = F.when(F.col("size") > 0, F.round(F.col("target") / F.col("size"))).otherwise(F.lit(max_repeat))
 
     sampled = None
     bounds = [float("inf"), *sorted(long_shares, reverse=True), -1.0]
@@ -135,7 +137,8 @@ def sample_copies(
             part = part.join(so_far, same_source, "left").drop("_s")
             missing, left = missing - F.coalesce("_taken", F.lit(0)), left - F.coalesce("_seen", F.lit(0))
         rate = F.when(left > 0, F.greatest(F.lit(0.0), F.least(missing / left, F.lit(float(max_repeat))))).otherwise(F.lit(0.0))
-        part = _copies_along_line(part.withColumn("rate", rate), seed + step, slice_rows)
+        offset = _offset(F.col("source"), seed + step) if step else F.lit(0.5)
+        part = _copies_along_line(part.withColumn("rate", rate), offset, slice_rows)
         part = part.withColumn("copies", F.least("copies", fits).cast("int")).select(
             "doc_id", "source", "size", "source_size", "target", "copies"
         )
@@ -151,14 +154,11 @@ def mix_documents(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
     Identifiers must be unique for this join; rows that share one are each repeated as often
     as the first of them.
     """
-    copies = sample_copies(spark, docs, **options).groupBy("doc_id").agg(F.first("copies").alias("_copies"))
-    key = copies.withColumnRenamed("doc_id", "_id")
-    return (
-        docs.join(key, F.col("doc_id").eqNullSafe(F.col("_id")))
-        .filter("_copies > 0")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*docs.columns)
-    )
+    copies = sample_copies(spark, docs, **options).groupBy("doc_id").agg(F.first("copies").alias("copies"))
+    given, mixed = docs.alias("given"), copies.alias("mixed")
+    repeated = given.join(mixed, F.col("given.doc_id").eqNullSafe(F.col("mixed.doc_id"))).filter("mixed.copies > 0")
+    whole = F.struct(*[F.col(f"given.`{c}`") for c in docs.columns])
+    return repeated.select(F.explode(F.array_repeat(whole, F.col("mixed.copies"))).alias("doc")).select("doc.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
