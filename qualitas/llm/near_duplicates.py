@@ -3,16 +3,15 @@
 Two documents are linked when the Jaccard similarity of their sets of five-word shingles is at
 least 0.75. The join is exact and compares few pairs:
 
-1. Documents with the same set are one group from here on.
-2. All sets are sorted alike, rare shingles first. Two linked sets must share a shingle among the
-   first quarter of each (the prefix), at a place that leaves room for the overlap they need.
-3. In the list of sets that share a prefix shingle, each set is first compared with one of
-   similar size only. That joins large families of copies without comparing all their pairs.
-4. Each joined set is grouped with a centre it is linked to, and its distance from the centre is
-   kept. Pairs of groups that share a prefix shingle remain, unless links join them already.
-5. Jaccard distance obeys the triangle inequality. So a pair of groups is ruled out where the
-   centres are further apart than the members' distances and one link can bridge. The few pairs
-   of groups left are expanded to their members and verified.
+1. Documents with the same set count as one. All sets are sorted alike, rare shingles first. Two
+   linked sets must share a shingle among the first quarter of each (the prefix), at a place that
+   leaves room for the overlap they need.
+2. Sets with identical prefixes and size form a group, which is listed once under each shingle of
+   its prefix.
+3. In each list, every group's leading set is compared with a few hubs only, and every member with
+   its leader. That joins large families of copies without comparing all their pairs.
+4. Groups whose members are joined already need no comparison. Pairs of the others that share a
+   prefix shingle are filtered by size and place, expanded to their members and verified.
 
 Before texts are compared, small bitmaps of the sets rule out nearly all pairs that merely share a
 passage. "Rare" is judged by a table of counts of fixed size over all documents; any order gives
@@ -28,7 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -38,8 +37,7 @@ from .words import gram_hashes, split_words, word_hashes
 
 SHINGLE = 5
 PERCENT = 75
-LINKED = 1 - PERCENT / 100  # the largest distance of two linked sets
-ROUNDING = 1e-9  # allowed for when distances are compared
+HUBS = 4  # sets of a list that all others in it are compared with first
 CELLS, CHUNK = 1 << 21, 1 << 16
 
 
@@ -92,28 +90,31 @@ def _bitmap(hashes: np.ndarray) -> bytes:
 
 
 def profiles(texts: DataFrame, counts: np.ndarray) -> DataFrame:
-    """``doc_id, n, node, prefix, bits``: the set's size, a hash of the whole set, its prefix in
-    the common order and its bitmap. ``node`` is NULL for documents without words."""
+    """``doc_id, n, node, prefix, shape, common, bits``: the set's size, a hash of the whole set, its
+    prefix in the common order, a hash of prefix and size, how common its shingles are, and its
+    bitmap. ``node`` is NULL for documents without words."""
     shared = texts.sparkSession.sparkContext.broadcast(counts)
+    schema = "doc_id long, n long, node long, prefix array<long>, shape long, common double, bits binary"
+
+    def describe(text: str | None) -> tuple:
+        own = shingles(text)
+        n = len(own)
+        if not n:
+            return 0, None, None, None, None, None
+        met = shared.value[_cell(own)]
+        prefix = own[np.lexsort((own, met))[: n - -(-n * PERCENT // 100) + 1]]
+        node, shape = (int(np.uint64(xxhash.xxh3_64_intdigest(x.tobytes(), n)).astype(np.int64)) for x in (own, prefix))
+        return n, node, prefix.view(np.int64), shape, float(np.log(met).mean()), _bitmap(own)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.float64(), pa.binary()]
         for batch in batches:
-            size, node, prefix, bits = [], [], [], []
-            for text in batch.column("text"):
-                own = shingles(text.as_py())
-                n = len(own)
-                size.append(n)
-                node.append(int(np.uint64(xxhash.xxh3_64_intdigest(own.tobytes())).astype(np.int64)) if n else None)
-                first = np.lexsort((own, shared.value[_cell(own)]))[: n - -(-n * PERCENT // 100) + 1 if n else 0]
-                prefix.append(own[first].view(np.int64))
-                bits.append(_bitmap(own) if n else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(node, pa.int64())]
-                + [pa.array(prefix, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
-                names=["doc_id", "n", "node", "prefix", "bits"],
-            )
-
-    return texts.mapInArrow(run, "doc_id long, n long, node long, prefix array<long>, bits binary")
+            found = [describe(text.as_py()) for text in batch.column("text")]
+            columns = [pa.array([row[i] for row in found], kind) for i, kind in enumerate(types)]
+            names = ["doc_id", "n", "node", "prefix", "shape", "common", "bits"]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=names)
+
+    return texts.mapInArrow(run, schema)
 
 
 def _needed(n: Column, m: Column) -> Column:
@@ -121,67 +122,101 @@ def _needed(n: Column, m: Column) -> Column:
     return F.ceil((n + m) * F.lit(PERCENT) / F.lit(100 + PERCENT))
 
 
-def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs that can be at most ``reach`` apart, with the least distance their bitmaps
-    allow: every bit that only one set has stands for at least one shingle the other lacks."""
+def _similar(n: Column, m: Column) -> Column:
+    """Whether sets of sizes n and m can be linked."""
+    return F.least(n, m) * 100 >= F.greatest(n, m) * PERCENT
+
+
+def _can_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs whose bitmaps allow a link: every bit that only one set has stands for at
+    least one shingle that the other lacks."""
     for batch in batches:
         columns = [batch.column(c) for c in ("n_a", "n_b", "bits_a", "bits_b")]
-        apart = np.zeros(batch.num_rows)
-        for i, (n, m, x, y) in enumerate(zip(columns[0].to_pylist(), columns[1].to_pylist(), columns[2], columns[3], strict=True)):
+        keep = []
+        for n, m, x, y in zip(columns[0].to_pylist(), columns[1].to_pylist(), columns[2], columns[3], strict=True):
             x, y = np.frombuffer(x.as_buffer(), "<u8"), np.frombuffer(y.as_buffer(), "<u8")
             while len(x) > len(y):
                 x = x[: len(x) // 2] | x[len(x) // 2 :]
             while len(y) > len(x):
                 y = y[: len(y) // 2] | y[len(y) // 2 :]
             most = min(n - int(np.bitwise_count(x & ~y).sum()), m - int(np.bitwise_count(y & ~x).sum()))
-            apart[i] = 1 - most / (n + m - most)
-        keep = pa.array(apart <= batch.column("reach").to_numpy() + ROUNDING)
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(apart)], names=["a", "b", "apart"]).filter(keep)
+            keep.append(100 * most >= PERCENT * (n + m - most))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the linked pairs, with their distance."""
+    """Keep the linked pairs."""
     for batch in batches:
-        keep, apart = [], []
+        keep = []
         for x, y in zip(batch.column("text_a"), batch.column("text_b"), strict=True):
             x, y = shingles(x.as_py()), shingles(y.as_py())
             overlap = len(np.intersect1d(x, y, assume_unique=True))
-            union = len(x) + len(y) - overlap
-            keep.append(100 * overlap >= PERCENT * union)
-            apart.append(1 - overlap / union)
-        columns = [batch.column("a"), batch.column("b"), pa.array(apart, pa.float64())]
-        yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "apart"]).filter(pa.array(keep, pa.bool_()))
-
-
-class _Verifier:
-    """Compares pairs of sets: by bitmap, then by whole text."""
-
-    def __init__(self, stage: Staging, texts: DataFrame, sets: DataFrame):
-        self._stage, self._texts = stage, texts
-        self._bits = sets.select("node", "n", "bits")
-        self._ids = sets.select("node", "doc_id")
-
-    def near(self, pairs: DataFrame) -> DataFrame:
-        """The pairs ``a, b`` that can be at most ``reach`` apart, and the least distance ``apart``
-        that they can have."""
-        for side in "ab":
-            columns = [F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")]
-            pairs = pairs.join(self._bits.select(*columns), side)
-        fits = F.lit(1.0) - F.least("n_a", "n_b") / F.greatest("n_a", "n_b") <= F.col("reach") + F.lit(ROUNDING)
-        return pairs.filter(fits).mapInArrow(_apart, "a long, b long, apart double")
-
-    def linked(self, pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs ``a, b`` of nodes that are linked, with their distance ``apart``."""
-        likely = self._stage.table(f"{name}_likely", self.near(pairs.withColumn("reach", F.lit(LINKED))).select("a", "b"))
-        nodes = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = self._stage.table(f"{name}_ids", self._ids.join(nodes, "node"))
-        texts = rows_near_keys(self._texts, wanted, "doc_id").join(wanted, "doc_id").select("node", "text")
-        texts = self._stage.table(f"{name}_texts", texts.dropDuplicates(["node"]))
-        both = likely.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        both = both.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        links = self._stage.table(f"{name}_links", both.mapInArrow(_compare, "a long, b long, apart double"))
-        self._stage.drop(f"{name}_texts", f"{name}_likely", f"{name}_ids")
-        return links
+            keep.append(100 * overlap >= PERCENT * (len(x) + len(y) - overlap))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _linked(stage: Staging, texts: DataFrame, sets: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+    """The pairs ``a, b`` of nodes that are linked: compared by bitmap, then by whole text."""
+    for side in "ab":
+        columns = [F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")]
+        pairs = pairs.join(sets.select(*columns), side)
+    pairs = pairs.filter(_similar(F.col("n_a"), F.col("n_b")))
+    likely = stage.table(f"{name}_likely", pairs.mapInArrow(_can_link, "a long, b long"))
+    nodes = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = stage.table(f"{name}_ids", sets.select("node", "doc_id").join(nodes, "node"))
+    found = rows_near_keys(texts, wanted, "doc_id").join(wanted, "doc_id").select("node", "text")
+    found = stage.table(f"{name}_texts", found.dropDuplicates(["node"]))
+    both = likely.join(found.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+    both = both.join(found.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+    links = stage.table(f"{name}_links", both.mapInArrow(_compare, "a long, b long"))
+    stage.drop(f"{name}_texts", f"{name}_likely", f"{name}_ids")
+    return links
+
+
+def _ordered(x: str, y: str) -> list[Column]:
+    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+
+
+def _with_hubs(shared: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of each leading set and the hubs among the sets of similar size in its lists.
+
+    The first hub is the set with the most common shingles: in a family of copies, the one with
+    the fewest changes of its own. The others are picked by hash, alike in all lists.
+    """
+    size = F.floor(F.log("n") / F.log(F.lit(100 / PERCENT)))
+    picked = [F.min_by("lead", F.xxhash64("lead", F.lit(k))) for k in range(1, HUBS)]
+    sized = shared.select("shingle", "lead", "common", size.alias("size"))
+    hubs = sized.groupBy("shingle", "size").agg(F.array_distinct(F.array(F.max_by("lead", "common"), *picked)).alias("hubs"))
+    pairs = sized.join(hubs, ["shingle", "size"]).select("lead", F.explode("hubs").alias("hub"))
+    return pairs.filter("lead <> hub").select(*_ordered("lead", "hub"))
+
+
+def _between_components(stage: Staging, shared: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of sets in different components that share a prefix shingle and can be
+    linked by size and place."""
+    parts = members.select("lead", "component").distinct()
+    lists = shared.select("shingle", "lead", "n", "room").join(parts, "lead")
+    mixed = lists.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    lists = stage.table("lists", lists.join(mixed, "shingle", "left_semi"))
+
+    # Sets of one component and size are one row here, however many there are.
+    tops = lists.groupBy("shingle", "component", "n").agg(F.max("room").alias("room"))
+    x, y = tops.alias("x"), tops.alias("y")
+    fits = _similar(F.col("x.n"), F.col("y.n")) & (F.least("x.room", "y.room") >= _needed(F.col("x.n"), F.col("y.n")))
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & fits)
+    pairs = pairs.select(
+        F.col("x.shingle").alias("shingle"), _needed(F.col("x.n"), F.col("y.n")).alias("needed"),
+        *(F.col(f"{side}.{c}").alias(f"{c}_{side}") for side in "xy" for c in ("component", "n")),
+    )
+    for side in "xy":
+        names = {"component": f"component_{side}", "n": f"n_{side}", "lead": f"lead_{side}"}
+        own = lists.withColumnsRenamed(names)
+        pairs = pairs.join(own, ["shingle", f"component_{side}", f"n_{side}"]).filter("room >= needed").drop("room")
+    pairs = pairs.select("lead_x", "component_x", "lead_y", "component_y").distinct()
+    for side in "xy":
+        own = members.select(F.col("lead").alias(f"lead_{side}"), F.col("component").alias(f"component_{side}"), F.col("node").alias(side))
+        pairs = pairs.join(own, [f"lead_{side}", f"component_{side}"])
+    return pairs.select(*_ordered("x", "y"))
 
 
 def find_clusters(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -193,60 +228,30 @@ def find_clusters(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     stage = Staging(spark, "near")
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    rows = stage.table("profiles", profiles(texts, shingle_counts(texts)))
-
-    # One row per distinct set, with the smallest identifier that has it.
-    first = rows.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sets = stage.table("sets", rows.select("doc_id", "node", "n", "bits").join(first, ["node", "doc_id"]).dropDuplicates(["node"]))
-
-    # Lists of the sets that share a prefix shingle; room is what can still follow in the order.
-    entries = rows.select("node", "n", F.posexplode("prefix").alias("place", "shingle"))
-    entries = entries.select("shingle", "node", "n", (F.col("n") - F.col("place")).alias("room"))
-    similar = F.floor(F.log("n") / F.log(F.lit(100 / PERCENT)))
-    in_list = Window.partitionBy("shingle")
-    several = F.min("node").over(in_list) < F.max("node").over(in_list)
-    shared = stage.table("shared", entries.withColumn("_several", several).filter("_several").drop("_several").distinct())
-
-    verifier = _Verifier(stage, texts, sets)
-    hub = F.min(F.struct("n", "node")).over(Window.partitionBy("shingle", similar))["node"]
-    near = shared.select("node", hub.alias("hub")).filter("node <> hub")
-    near = near.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-    links = verifier.linked(near, "near")
-
-    # Each joined set goes to the centre with most links among its neighbours and itself.
-    joined = stage.table("joined", components(stage, links, "joined"))
-    ends = links.select(F.col("a").alias("node"), F.col("b").alias("centre"), "apart")
-    ends = ends.unionByName(links.select(F.col("b").alias("node"), F.col("a").alias("centre"), "apart"))
-    degrees = ends.groupBy(F.col("node").alias("centre")).agg(F.count(F.lit(1)).alias("degree"))
-    itself = degrees.select(F.col("centre").alias("node"), "centre", F.lit(0.0).alias("apart"))
-    chosen = ends.unionByName(itself).join(degrees, "centre").groupBy("node").agg(F.max(F.struct("degree", "centre", "apart")).alias("to"))
-    members = sets.select("node", "n").join(joined, "node", "left").join(chosen, "node", "left")
-    members = stage.table("members", members.select(
-        "node", "n", F.coalesce("component", "node").alias("component"),
-        F.coalesce("to.centre", "node").alias("centre"), F.coalesce("to.apart", F.lit(0.0)).alias("away"),
-    ))
-
-    # Pairs of groups that no link joins yet and whose members can be near enough.
-    lists = shared.join(members.drop("n"), "node").groupBy("shingle", "component", "centre")
-    lists = lists.agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("room").alias("room"), F.max("away").alias("away"))
-    x, y = lists.alias("x"), lists.alias("y")
-    can_link = (
-        (F.col("x.component") < F.col("y.component"))
-        & (F.col("x.least") * PERCENT <= F.col("y.most") * 100)
-        & (F.col("y.least") * PERCENT <= F.col("x.most") * 100)
-        & (F.least("x.room", "y.room") >= _needed(F.col("x.least"), F.col("y.least")))
-    )
-    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & can_link)
-    pairs = pairs.groupBy(F.col("x.centre").alias("a"), F.col("y.centre").alias("b"))
-    pairs = verifier.near(pairs.agg((F.max(F.col("x.away") + F.col("y.away")) + F.lit(LINKED)).alias("reach")))
-    pairs = pairs.select(F.col("a").alias("g"), F.col("b").alias("h"), "apart")
-    for group, node in (("g", "a"), ("h", "b")):
-        own = [F.col("centre").alias(group), F.col("node").alias(node), F.col("n").alias(f"n_{group}"), F.col("away").alias(f"away_{group}")]
-        pairs = pairs.join(members.select(*own), group)
-    bridged = F.col("apart") <= F.col("away_g") + F.col("away_h") + F.lit(LINKED + ROUNDING)
-    similar = F.least("n_g", "n_h") * 100 >= F.greatest("n_g", "n_h") * PERCENT
-    expanded = pairs.filter(bridged & similar).select("a", "b")
-    links = links.unionByName(verifier.linked(expanded, "rest"))
+    rows = stage.numbered("profiles", profiles(texts, shingle_counts(texts)))
+
+    # One row per distinct set, that of the smallest identifier.
+    first = rows.filter("node IS NOT NULL").groupBy("node").agg(F.min_by("_row", "doc_id").alias("_row"))
+    sets = stage.table("sets", rows.join(first.select("_row"), "_row", "left_semi").drop("_row"))
+
+    # Groups of identical prefix and size, named by their leading set; one row for each list they are in.
+    groups = sets.groupBy("shape").agg(F.max_by("node", "common").alias("lead"), F.count(F.lit(1)).alias("members"))
+    groups = stage.table("groups", groups)
+    heads = sets.withColumnRenamed("node", "lead").join(groups.select("lead", "members"), "lead")
+    entries = heads.select("lead", "n", "common", "members", F.posexplode("prefix").alias("place", "shingle"))
+    several = entries.groupBy("shingle").agg(F.sum("members").alias("members")).filter("members > 1")
+    entries = entries.select("shingle", "lead", "n", "common", (F.col("n") - F.col("place")).alias("room"))
+    shared = stage.table("shared", entries.join(several, "shingle", "left_semi"))
+
+    led = sets.select("node", "shape", "n").join(groups, "shape").select("node", "n", "lead")
+    near = _with_hubs(shared).unionByName(led.filter("node <> lead").select(*_ordered("node", "lead"))).distinct()
+    links = _linked(stage, texts, sets, near, "near")
+
+    joined = components(stage, links, "joined")
+    members = led.join(joined, "node", "left").select("node", "lead", F.coalesce("component", "node").alias("component"))
+    members = stage.table("members", members)
+    rest = _between_components(stage, shared, members)
+    links = links.unionByName(_linked(stage, texts, sets, rest, "rest"))
 
     found = components(stage, links, "found")
     ids = sets.select("node", "doc_id").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
