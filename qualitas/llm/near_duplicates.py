@@ -90,11 +90,11 @@ def _bitmap(hashes: np.ndarray) -> bytes:
 
 
 def profiles(texts: DataFrame, counts: np.ndarray) -> DataFrame:
-    """``doc_id, n, node, prefix, shape, common, bits``: the set's size, a hash of the whole set, its
+    """``doc_id, n, digest, prefix, shape, common, bits``: the set's size, a hash of the whole set, its
     prefix in the common order, a hash of prefix and size, how common its shingles are, and its
-    bitmap. ``node`` is NULL for documents without words."""
+    bitmap. ``digest`` is NULL for documents without words."""
     shared = texts.sparkSession.sparkContext.broadcast(counts)
-    schema = "doc_id long, n long, node long, prefix array<long>, shape long, common double, bits binary"
+    schema = "doc_id long, n long, digest long, prefix array<long>, shape long, common double, bits binary"
 
     def describe(text: str | None) -> tuple:
         own = shingles(text)
@@ -103,15 +103,15 @@ def profiles(texts: DataFrame, counts: np.ndarray) -> DataFrame:
             return 0, None, None, None, None, None
         met = shared.value[_cell(own)]
         prefix = own[np.lexsort((own, met))[: n - -(-n * PERCENT // 100) + 1]]
-        node, shape = (int(np.uint64(xxhash.xxh3_64_intdigest(x.tobytes(), n)).astype(np.int64)) for x in (own, prefix))
-        return n, node, prefix.view(np.int64), shape, float(np.log(met).mean()), _bitmap(own)
+        digest, shape = (int(np.uint64(xxhash.xxh3_64_intdigest(x.tobytes(), n)).astype(np.int64)) for x in (own, prefix))
+        return n, digest, prefix.view(np.int64), shape, float(np.log(met).mean()), _bitmap(own)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.float64(), pa.binary()]
         for batch in batches:
             found = [describe(text.as_py()) for text in batch.column("text")]
             columns = [pa.array([row[i] for row in found], kind) for i, kind in enumerate(types)]
-            names = ["doc_id", "n", "node", "prefix", "shape", "common", "bits"]
+            names = ["doc_id", "n", "digest", "prefix", "shape", "common", "bits"]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=names)
 
     return texts.mapInArrow(run, schema)
@@ -228,22 +228,29 @@ def find_clusters(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     stage = Staging(spark, "near")
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    rows = stage.numbered("profiles", profiles(texts, shingle_counts(texts)))
-
-    # One row per distinct set, that of the smallest identifier.
-    first = rows.filter("node IS NOT NULL").groupBy("node").agg(F.min_by("_row", "doc_id").alias("_row"))
-    sets = stage.table("sets", rows.join(first.select("_row"), "_row", "left_semi").drop("_row"))
-
-    # Groups of identical prefix and size, named by their leading set; one row for each list they are in.
-    groups = sets.groupBy("shape").agg(F.max_by("node", "common").alias("lead"), F.count(F.lit(1)).alias("members"))
-    groups = stage.table("groups", groups)
-    heads = sets.withColumnRenamed("node", "lead").join(groups.select("lead", "members"), "lead")
-    entries = heads.select("lead", "n", "common", "members", F.posexplode("prefix").alias("place", "shingle"))
-    several = entries.groupBy("shingle").agg(F.sum("members").alias("members")).filter("members > 1")
-    entries = entries.select("shingle", "lead", "n", "common", (F.col("n") - F.col("place")).alias("room"))
-    shared = stage.table("shared", entries.join(several, "shingle", "left_semi"))
-
-    led = sets.select("node", "shape", "n").join(groups, "shape").select("node", "n", "lead")
+    profile = stage.numbered("profiles", profiles(texts, shingle_counts(texts)))
+
+    # One node per distinct set: the row of the smallest identifier that has it.
+    keyed = profile.select("_row", "doc_id", "n", "digest")
+    first = keyed.filter("digest IS NOT NULL").groupBy("digest")
+    first = first.agg(F.coalesce(F.min_by("_row", "doc_id"), F.min("_row")).alias("node"))
+    rows = stage.table("rows", keyed.join(first, "digest", "left").drop("digest"))
+    chosen = rows_without_keys(profile.filter("digest IS NOT NULL"), rows.filter("_row <> node"), "_row").withColumnRenamed("_row", "node")
+    sets = stage.table("sets", chosen.select("node", "doc_id", "n", "shape", "common", "bits"))
+
+    # Groups of identical prefix and size, named by their leading set.
+    groups = sets.groupBy("shape").agg(F.max_by("node", "common").alias("lead"))
+    led = stage.table("groups", sets.select("node", "shape", "n", "common").join(groups, "shape").drop("shape"))
+
+    # The lists: one row per group and prefix shingle that several sets have. What all entries carry
+    # through the shuffle is kept small; room is what can still follow in the order.
+    entries = chosen.select("node", "n", F.posexplode("prefix").alias("place", "shingle"))
+    several = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1").select("shingle")
+    entries = entries.select("shingle", F.col("node").alias("lead"), (F.col("n") - F.col("place")).alias("room"))
+    leads = led.filter("node = lead").select("lead", "n", "common")
+    shared = stage.table("shared", entries.join(several, "shingle", "left_semi").join(leads, "lead"))
+    stage.drop("profiles")
+
     near = _with_hubs(shared).unionByName(led.filter("node <> lead").select(*_ordered("node", "lead"))).distinct()
     links = _linked(stage, texts, sets, near, "near")
 
