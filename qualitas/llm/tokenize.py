@@ -88,7 +88,11 @@ class PieceEncoder:
     def _spell(self, word: str) -> bytes:
         """The ids of a word of letters, from the model alone."""
         word = word.lower() if self._folds else word
-        return array("I", [token.id for token in self._model.tokenize(word.translate(_SPELLING))]).tobytes()
+        if not word.isascii():
+            word = word.translate(_SPELLING)
+        elif word[0] == " ":
+            word = _SPELLING[32] + word[1:]
+        return array("I", [token.id for token in self._model.tokenize(word)]).tobytes()
 
     def _look_up(self, pieces: list[str]) -> list[bytes]:
         if len(self._ids) > self._most // 2:
@@ -159,9 +163,10 @@ class PieceEncoder:
             keys = [" " + key for key in keys] + starts
             place = place.copy()
             place[first] = np.arange(len(keys) - len(starts), len(keys))
-        look_up = self._look_up(keys).__getitem__
-        bounds = np.concatenate([[0], np.cumsum(counts)]).tolist()
-        return [np.frombuffer(b"".join(map(look_up, place[a:b].tolist())), "<u4") for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        found = pa.array(self._look_up(keys), pa.large_binary()).take(pa.array(place))
+        _, offsets, ids = found.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[np.concatenate([[0], np.cumsum(counts)])] // 4
+        return np.split(np.frombuffer(ids or b"", "<u4", int(bounds[-1])), bounds[1:-1])
 
 
 _ENCODERS: dict[tuple, PieceEncoder] = {}
