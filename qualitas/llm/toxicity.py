@@ -11,7 +11,8 @@ of these values, fitted on labelled documents, gives the score.
 Spark counts the distinct words, and from them the stretches. The evidence of every stretch is a
 table that grows with the corpus, and so is the value of every word, the sum over its stretches.
 The values of the most common words are broadcast. They cover nearly all of a text; the values of
-its other words are joined to it.
+its other words are joined to it. The joined tables grow with the corpus and take far more memory than
+disk, so their joins are sort-merge joins whatever their files' size.
 """
 
 from __future__ import annotations
@@ -22,16 +23,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .staging import Staging
+from .staging import Staging, rows_without_keys
 
 ORDER = 7  # characters in a stretch: a context of six and the one it predicts
 BITS = 9  # bits a character takes in a stretch; characters from 510 on share codes
 COMMON = 1 << 20  # words whose values are broadcast, at most
 SLICE = 2000  # texts whose words are held at a time
+SUSPICIOUS = 2.0  # a word's value from which on it speaks for a toxic text
+INPUTS = ("mean", "top", "top3", "density")  # what a text is judged by
 DISCOUNT = 1.5  # documents taken off every count and given to the shared backoff
 
 
@@ -108,7 +112,7 @@ def word_values(stage: Staging, docs: DataFrame) -> DataFrame:
     stretches = counts.withColumn("context", F.shiftright("stretch", BITS)).withColumn("shorter", shorter)
     places = stretches.groupBy("shorter").agg(F.count(F.lit(1)).alias("_places"))
     among = places.groupBy(F.shiftright("shorter", BITS).alias("_short")).agg(F.sum("_places").alias("_among"))
-    backoff = places.withColumn("_short", F.shiftright("shorter", BITS)).join(among, "_short")
+    backoff = places.withColumn("_short", F.shiftright("shorter", BITS)).join(among.hint("merge"), "_short")
     backoff = backoff.select("shorter", (F.col("_places") / F.col("_among")).alias("backoff"))
     contexts = stretches.groupBy("context").agg(
         *[F.sum(c).alias(f"{c}_sum") for c in ("toxic", "ordinary")], *[F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"{c}_held") for c in ("toxic", "ordinary")]
@@ -119,83 +123,89 @@ def word_values(stage: Staging, docs: DataFrame) -> DataFrame:
         seen = seen / F.col(f"{c}_sum")
         return F.when(F.col(f"{c}_sum") > 0, seen).otherwise(F.col("backoff"))
 
-    scored = stretches.join(backoff, "shorter").join(contexts, "context")
+    scored = stretches.join(backoff.hint("merge"), "shorter").join(contexts.hint("merge"), "context")
     evidence = stage.table("evidence", scored.select("stretch", F.log(likelihood("toxic") / likelihood("ordinary")).alias("evidence")))
-    summed = spelled.join(evidence, "stretch").groupBy("key").agg(F.max("total").alias("total"), F.sum("evidence").alias("value"))
+    summed = spelled.join(evidence.hint("merge"), "stretch").groupBy("key").agg(F.max("total").alias("total"), F.sum("evidence").alias("value"))
     values = stage.table("values", summed)
     stage.drop("words", "counts", "evidence")
     return values
 
 
-class _Lookup:
-    """Finds the values of a text's words: common ones in a broadcast array, others in a table."""
-
-    def __init__(self, values: DataFrame, common: int):
-        level = F.floor(F.log2("total") * 8)
-        sizes = sorted(map(tuple, values.groupBy(level.alias("level")).count().collect()), reverse=True)
-        kept = [a for (a, _), size in zip(sizes, np.cumsum([n for _, n in sizes]), strict=True) if size <= common]
-        least = kept[-1] if kept else np.inf
-        table = values.filter(level >= F.lit(float(least))).select("key", "value").toArrow()
-        order = np.argsort(table["key"].to_numpy())
-        self.common = values.sparkSession.sparkContext.broadcast((table["key"].to_numpy()[order], table["value"].to_numpy()[order]))
-        self._others = values.filter(level < F.lit(float(least))).select("key", "value") if len(kept) < len(sizes) else None
-
-    def with_others(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with the columns ``_keys`` and ``_values`` of each text's words that are not common."""
-        if self._others is None:
-            return docs.withColumn("_keys", F.lit(None).cast("array<long>")).withColumn("_values", F.lit(None).cast("array<double>"))
-        common = self.common
-
-        def uncommon(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
-                index, distinct, counts = _words(batch.column("text"))
-                keys = _keys(distinct)
-                pick = ~np.isin(keys, common.value[0])[index]
-                rows = np.repeat(np.arange(len(counts)), counts)[pick]
-                yield pa.RecordBatch.from_arrays([batch.column("_text").take(pa.array(rows)), pa.array(keys[index[pick]])], names=["_text", "key"])
-
-        text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-        digest = F.md5(text.cast("binary"))
-        texts = docs.select(digest.alias("_text"), text.alias("text"))
-        found = texts.mapInArrow(uncommon, "_text string, key long").distinct().join(self._others, "key")
-        found = found.groupBy("_text").agg(F.collect_list(F.struct("key", "value")).alias("_found"))
-        found = found.select("_text", F.col("_found.key").alias("_keys"), F.col("_found.value").alias("_values"))
-        return docs.withColumn("_text", digest).join(found, "_text", "left").drop("_text")
-
-
-def _find(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The value of each key, 0 for one that is not among the sorted ``known``."""
-    if not len(known):
-        return np.zeros(len(keys))
-    place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return np.where(known[place] == keys, values[place], 0.0)
-
-
-def _evidence(texts: pa.Array, keys: pa.Array, values: pa.Array, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Per text: the likelihood difference per word over the whole text, of its most suspicious
-    word, of the three most suspicious, and the share of words above 2."""
-    parts = [_evidence_of(*[c.slice(i, SLICE) for c in (texts, keys, values)], common) for i in range(0, len(texts), SLICE)]
-    return np.concatenate([np.zeros((4, 0)), *parts], axis=1)
-
-
-def _evidence_of(texts: pa.Array, keys: pa.Array, values: pa.Array, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    index, distinct, counts = _words(texts)
-    others, first = np.unique(keys.flatten().to_numpy(zero_copy_only=False).astype(np.int64), return_index=True)
-    wanted = _keys(distinct)
-    word = _find(wanted, *common) + _find(wanted, others, values.flatten().to_numpy(zero_copy_only=False).astype(np.float64)[first])
-    value = word[index]
-    rows = np.zeros((4, len(counts)))
-    for i, (end, n) in enumerate(zip(np.cumsum(counts).tolist(), counts.tolist(), strict=True)):
-        if n:
-            own = value[end - n : end]
-            best = np.partition(own, -min(3, n))[-min(3, n) :]
-            rows[:, i] = own.mean(), best.max(), best.mean(), (own > 2).mean()
-    return rows
-
-
-def _inputs(rows: np.ndarray) -> np.ndarray:
-    mean, top, top3, density = rows
-    return np.stack([np.ones(len(mean)), mean * 10, top, top3, np.sqrt(density) * 10], axis=1)
+def _common_values(values: DataFrame, most: int) -> tuple[tuple[np.ndarray, np.ndarray], DataFrame | None]:
+    """The keys, sorted, and values of the most common words, ``most`` at most, and a table of the others."""
+    level = F.floor(F.log2("total") * 8)
+    sizes = sorted(map(tuple, values.groupBy(level.alias("level")).count().collect()), reverse=True)
+    kept = [a for (a, _), size in zip(sizes, np.cumsum([n for _, n in sizes]), strict=True) if size <= most]
+    least = kept[-1] if kept else np.inf
+    table = values.filter(level >= F.lit(float(least))).select("key", "value").toArrow()
+    order = np.argsort(table["key"].to_numpy())
+    others = values.filter(level < F.lit(float(least))).select("key", "value") if len(kept) < len(sizes) else None
+    return (table["key"].to_numpy()[order], table["value"].to_numpy()[order]), others
+
+
+def _summaries(common: Broadcast):
+    """Per text: its number of words, the sum, the number above ``SUSPICIOUS`` and the three highest of
+    its common words' values, and the keys of its other words with how often each occurs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, values = common.value
+        for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
+            index, distinct, counts = _words(batch.column("text"))
+            keys = _keys(distinct)
+            place = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
+            is_common = known[place] == keys if len(known) else np.zeros(len(keys), bool)
+            value = np.where(is_common, values[place], 0.0) if len(known) else np.zeros(len(keys))
+            rows = []
+            for end, n in zip(np.cumsum(counts).tolist(), counts.tolist(), strict=True):
+                words = index[end - n : end]
+                pick = is_common[words]
+                own = value[words[pick]]
+                rare, times = np.unique(keys[words[~pick]], return_counts=True)
+                best = np.partition(own, -3)[-3:] if len(own) > 3 else own
+                rows.append((n, own.sum(), int((own > SUSPICIOUS).sum()), best, rare, times))
+            types = [pa.int64(), pa.float64(), pa.int64(), pa.list_(pa.float64()), pa.list_(pa.int64()), pa.list_(pa.int64())]
+            columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(types)]
+            yield pa.RecordBatch.from_arrays([batch.column("digest"), *columns], names=["digest", "n", "sum", "above", "best", "rare", "times"])
+
+    return run
+
+
+def _digest(text: Column) -> Column:
+    return F.md5(F.coalesce(text.cast("string"), F.lit("")).cast("binary"))
+
+
+def text_evidence(stage: Staging, texts: DataFrame, values: DataFrame, common: int) -> DataFrame:
+    """``digest`` and the columns ``INPUTS`` for every distinct text: the likelihood difference per
+    word over the whole text, of its most suspicious word and of the three most suspicious, and the
+    share of suspicious words. Only these few numbers and the rarer words are shuffled, not the texts.
+    """
+    known, others = _common_values(values, common)
+    schema = "digest string, n long, sum double, above long, best array<double>, rare array<long>, times array<long>"
+    read = texts.select(_digest(F.col("text")).alias("digest"), "text")
+    read = read.mapInArrow(_summaries(texts.sparkSession.sparkContext.broadcast(known)), schema)
+    found = stage.table("summaries", read.dropDuplicates(["digest"]))
+    if others is not None:
+        rare = found.select("digest", F.explode(F.arrays_zip("rare", "times")).alias("word"))
+        rare = rare.select("digest", F.col("word.rare").alias("key"), F.col("word.times").alias("times")).join(others.hint("merge"), "key")
+        rare = rare.groupBy("digest").agg(
+            F.sum(F.col("value") * F.col("times")).alias("_sum"),
+            F.sum(F.when(F.col("value") > SUSPICIOUS, F.col("times")).otherwise(0)).alias("_above"),
+            F.flatten(F.collect_list(F.expr("array_repeat(value, cast(least(times, 3) AS int))"))).alias("_best"),
+        )
+        found = found.join(rare, "digest", "left").select(
+            "digest", "n", (F.col("sum") + F.coalesce("_sum", F.lit(0.0))).alias("sum"),
+            (F.col("above") + F.coalesce("_above", F.lit(0))).alias("above"),
+            F.concat("best", F.coalesce("_best", F.array().cast("array<double>"))).alias("best"),
+        )
+    best = F.slice(F.sort_array("best", asc=False), 1, 3)
+    found = found.select("digest", "n", "sum", "above", best.alias("best"))
+    inputs = {
+        "mean": F.col("sum") / F.col("n") * 10,
+        "top": F.get("best", F.lit(0)),
+        "top3": F.aggregate("best", F.lit(0.0), lambda total, x: total + x) / F.size("best"),
+        "density": F.sqrt(F.col("above") / F.col("n")) * 10,
+    }
+    return stage.table("texts", found.select("digest", *[F.when(F.col("n") > 0, inputs[c]).otherwise(0.0).alias(c) for c in INPUTS]))
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -208,10 +218,41 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarra
     return weights
 
 
+def _text_scores(docs: DataFrame, labels: DataFrame, sample_rows: int, fit_rows: int, common: int) -> DataFrame:
+    """``digest, score`` of every distinct text; see ``toxicity_scores``."""
+    stage = Staging(docs.sparkSession, "toxicity")
+    known = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
+    order = F.xxhash64("doc_id")
+    sample = stage.table("sample", known.orderBy(order).limit(sample_rows))
+    to_fit = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    values = word_values(stage, texts.join(F.broadcast(sample.filter(~to_fit)), "doc_id", "left"))
+    found = text_evidence(stage, texts, values, common)
+    stage.drop("values", "summaries")
+
+    chosen = texts.join(F.broadcast(sample.filter(to_fit).orderBy(order).limit(fit_rows)), "doc_id")
+    rows = chosen.select("label", _digest(F.col("text")).alias("digest")).join(found, "digest").select("label", *INPUTS)
+    rows = rows.toPandas().to_numpy(np.float64)
+    if len(set(rows[:, 0])) < 2:
+        return found.select("digest", F.lit(0.0).alias("score"))
+    first, *weights = _fit_logistic(np.column_stack([np.ones(len(rows)), rows[:, 1:]]), rows[:, 0]).tolist()
+    sums = sum((F.col(c) * F.lit(w) for c, w in zip(INPUTS, weights, strict=True)), F.lit(first))
+    return found.select("digest", (1 / (1 + F.exp(-sums))).alias("score"))
+
+
+def _with_digest(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with the digest of each text, in a column whose name is still free."""
+    name = "_digest"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return docs.withColumn(name, _digest(F.col("text"))), name
+
+
 def toxicity_scores(
     spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_rows: int = 100_000, fit_rows: int = 10_000, common: int = COMMON
 ) -> DataFrame:
-    """The rows of ``docs`` with ``score``, a number from 0 to 1 that is higher for toxic texts.
+    """The rows of ``docs`` with ``score``, a number from 0 to 1 that is higher for toxic texts. It
+    replaces a column of that name.
 
     ``docs`` has ``doc_id, text`` and ``labels`` has ``doc_id, toxic``. At most ``sample_rows``
     labelled documents are used, picked by a hash of the identifier: the class models learn from
@@ -220,38 +261,17 @@ def toxicity_scores(
     get the score of a text without evidence. Without labels of both classes every score is 0.
     ``common`` limits only how many word values are broadcast; the scores don't depend on it.
     """
-    stage = Staging(spark, "toxicity")
-    known = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
-    order = F.xxhash64("doc_id")
-    sample = stage.table("sample", known.orderBy(order).limit(sample_rows))
-    to_fit = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    lookup = _Lookup(word_values(stage, texts.join(F.broadcast(sample.filter(~to_fit)), "doc_id", "left")), common)
-    known_values = lookup.common
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [pa.array(r) for r in _evidence(*[batch.column(c) for c in ("text", "_keys", "_values")], known_values.value)]
-            yield pa.RecordBatch.from_arrays([batch.column("label"), *rows], names=["label", "mean", "top", "top3", "density"])
-
-    chosen = texts.join(F.broadcast(sample.filter(to_fit).orderBy(order).limit(fit_rows)), "doc_id").select("label", "text")
-    rows = lookup.with_others(chosen).mapInArrow(gather, "label int, mean double, top double, top3 double, density double").toPandas().to_numpy(np.float64).T
-    if len(set(rows[0])) < 2:
-        return docs.withColumn("score", F.lit(0.0))
-    weights = _fit_logistic(_inputs(rows[1:]), rows[0])
-
-    @F.arrow_udf("double")
-    def score(text: pa.Array, keys: pa.Array, values: pa.Array) -> pa.Array:
-        x = _inputs(_evidence(text, keys, values, known_values.value))
-        return pa.array(1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))))
-
-    scored = lookup.with_others(docs).withColumn("score", score(F.col("text").cast("string"), "_keys", "_values"))
-    return scored.select(*docs.columns, "score")
+    scores = _text_scores(docs, labels, sample_rows, fit_rows, common)
+    rows, digest = _with_digest(docs.drop("score"))
+    return rows.join(scores.withColumnRenamed("digest", digest), digest).drop(digest)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, labels: DataFrame, limit: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that score below ``limit``, with all their columns."""
-    return toxicity_scores(spark, docs, labels).filter(F.col("score") < limit).select(*docs.columns)
+    scores = _text_scores(docs, labels, sample_rows=100_000, fit_rows=10_000, common=COMMON)
+    rows, digest = _with_digest(docs)
+    toxic = scores.filter(F.col("score") >= limit).select(F.col("digest").alias(digest))
+    return rows_without_keys(rows, toxic, digest).select(*docs.columns)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
