@@ -84,16 +84,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per stretch of each word, with the word's key and counts."""
+    """One row per stretch of each word, with the word's number and counts."""
     for batch in batches:
         words = batch.column("word").to_pylist()
         stretches, lengths = _stretches(words)
-        columns = [_keys(words), *[batch.column(c).to_numpy() for c in ("toxic", "ordinary", "total")]]
+        columns = [batch.column(c).to_numpy() for c in ("_row", "toxic", "ordinary", "total")]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(stretches), *[pa.array(np.repeat(c, lengths)) for c in columns]], names=["stretch", "key", "toxic", "ordinary", "total"]
+            [pa.array(stretches), *[pa.array(np.repeat(c, lengths)) for c in columns]], names=["stretch", "_row", "toxic", "ordinary", "total"]
         )
 
 
+def _name_by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = pa.array(_keys(batch.column("word").to_pylist()))
+        yield pa.RecordBatch.from_arrays([keys, batch.column("total"), batch.column("value")], names=["key", "total", "value"])
+
+
 def word_values(stage: Staging, docs: DataFrame) -> DataFrame:
     """``key, total, value`` of every distinct word: its hash, the documents that have it, and its
     log-likelihood difference.
@@ -104,8 +110,8 @@ def word_values(stage: Staging, docs: DataFrame) -> DataFrame:
         _count_words, "word string, toxic long, ordinary long, total long"
     )
     sums = [F.sum(c).alias(c) for c in ("toxic", "ordinary", "total")]
-    words = stage.table("words", counted.groupBy("word").agg(*sums))
-    spelled = words.mapInArrow(_spell, "stretch long, key long, toxic long, ordinary long, total long")
+    words = stage.numbered("words", counted.groupBy("word").agg(*sums))
+    spelled = words.mapInArrow(_spell, "stretch long, _row long, toxic long, ordinary long, total long")
     counts = stage.table("counts", spelled.groupBy("stretch").agg(*sums))
     # The shared backoff: in how many different places a shorter stretch occurs, over all documents.
     shorter = F.col("stretch").bitwiseAND(F.lit((1 << BITS * (ORDER - 1)) - 1))
@@ -124,9 +130,13 @@ def word_values(stage: Staging, docs: DataFrame) -> DataFrame:
         return F.when(F.col(f"{c}_sum") > 0, seen).otherwise(F.col("backoff"))
 
     scored = stretches.join(backoff.hint("merge"), "shorter").join(contexts.hint("merge"), "context")
-    evidence = stage.table("evidence", scored.select("stretch", F.log(likelihood("toxic") / likelihood("ordinary")).alias("evidence")))
-    summed = spelled.join(evidence.hint("merge"), "stretch").groupBy("key").agg(F.max("total").alias("total"), F.sum("evidence").alias("value"))
-    values = stage.table("values", summed)
+    # Every stretch of every word goes through two shuffles here, so their rows are kept small: words
+    # are known by number, and evidence has the precision of a float.
+    evidence = F.log(likelihood("toxic") / likelihood("ordinary")).cast("float").cast("double")
+    evidence = stage.table("evidence", scored.select("stretch", evidence.alias("evidence")))
+    summed = spelled.select("stretch", "_row").join(evidence.hint("merge"), "stretch").groupBy("_row").agg(F.sum("evidence").alias("value"))
+    summed = words.select("_row", "word", "total").join(summed.hint("merge"), "_row").select("word", "total", "value")
+    values = stage.table("values", summed.mapInArrow(_name_by_key, "key long, total long, value double"))
     stage.drop("words", "counts", "evidence")
     return values
 
