@@ -134,10 +134,11 @@ def word_values(stage: Staging, docs: DataFrame) -> DataFrame:
     # are known by number, and evidence has the precision of a float.
     evidence = F.log(likelihood("toxic") / likelihood("ordinary")).cast("float").cast("double")
     evidence = stage.table("evidence", scored.select("stretch", evidence.alias("evidence")))
+    stage.drop("counts")
     summed = spelled.select("stretch", "_row").join(evidence.hint("merge"), "stretch").groupBy("_row").agg(F.sum("evidence").alias("value"))
     summed = words.select("_row", "word", "total").join(summed.hint("merge"), "_row").select("word", "total", "value")
     values = stage.table("values", summed.mapInArrow(_name_by_key, "key long, total long, value double"))
-    stage.drop("words", "counts", "evidence")
+    stage.drop("words", "evidence")
     return values
 
 
