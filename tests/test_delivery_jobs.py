@@ -9,7 +9,7 @@ from qualitas.operators import logs, sla
 from qualitas.plans import delivery_jobs, jobs
 from qualitas.plans import presets as P
 from qualitas.sources import extracts
-from qualitas.sources.csv_io import export_csv, read_csv
+from qualitas.sources.csv_io import FILE_ROWS, export_csv, read_csv
 from qualitas.sources.store import replace_table
 
 LINES = "file_name string, line_no long, raw binary"
@@ -137,3 +137,10 @@ def test_line_breaks_in_exported_fields_survive(spark, scratch_dir):
     rows = [(1, "a\nb"), (2, "c\r\nd"), (3, "e\rf"), (4, ""), (5, None), (6, '"\n",')]  # made-up text
     export_csv(spark.createDataFrame(rows, "n long, t string"), f"{scratch_dir}/csv")
     assert sorted(tuple(r) for r in read_csv(spark, f"{scratch_dir}/csv", schema="n long, t string", null_tokens=()).collect()) == rows
+
+
+def test_an_export_is_read_back_by_several_tasks(spark, scratch_dir):
+    rows = 2 * FILE_ROWS + 1
+    export_csv(spark.range(0, rows, 1, 1), f"{scratch_dir}/csv")  # written by one task
+    files = read_csv(spark, f"{scratch_dir}/csv", schema="id long").groupBy(F.input_file_name()).agg(F.count("id").alias("n"), F.min("id")).orderBy("min(id)")
+    assert [r["n"] for r in files.collect()] == [FILE_ROWS, FILE_ROWS, 1]
