@@ -1,4 +1,4 @@
-"""Keeping one current row per key from sources of different precedence."""
+"""Keeping one row per key: any of equal copies, or the current one of different sources."""
 
 from __future__ import annotations
 
@@ -19,3 +19,22 @@ def newest_by_key(candidates: DataFrame, key: str, precedence: Sequence[str]) ->
     newest = F.max_by(F.struct(*precedence, *others), F.struct(*precedence)).alias("_newest")
     kept = candidates.filter(F.col(key).isNotNull()).groupBy(key).agg(newest)
     return kept.select(*[F.col(c) if c == key else F.col(f"_newest.{c}").alias(c) for c in candidates.columns])
+
+
+def without_copies(rows: DataFrame, key: str, cells: int = 1 << 24) -> DataFrame:
+    """One row per ``key``, a NULL key included, when rows of equal key are copies of each other.
+
+    Few keys repeat, so only their rows are sorted and shuffled whole. The repeated keys are found from
+    the key column alone and marked in a bitmap of ``cells`` hash cells, whose size does not depend on
+    their number. Rows of unmarked cells have no copy and stay where they are. ``rows`` is read
+    again for each step, so it should come from a stored table.
+    """
+    cell = F.pmod(F.xxhash64(key), F.lit(cells))
+    word, place = F.shiftright(cell, 6), (cell % 64).cast("int")
+    repeated = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    marked = repeated.groupBy(word.alias("_word")).agg(F.bit_or(mark).alias("_marks"))
+    placed = rows.withColumn("_word", word).join(F.broadcast(marked), "_word", "left")
+    has_copy = F.coalesce(F.getbit("_marks", place), F.lit(0)) == 1
+    alone, several = (placed.filter(keep).select(*rows.columns) for keep in (~has_copy, has_copy))
+    return alone.unionByName(several.dropDuplicates([key]))

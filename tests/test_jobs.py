@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from qualitas.operators import sla
+from qualitas.operators.master import without_copies
 from qualitas.operators.sql_checks import run_sql_checks
 from qualitas.plans import jobs
 from qualitas.plans import presets as P
@@ -242,3 +243,19 @@ def test_a_redelivered_file_replaces_all_its_lines(spark, scratch_dir):
     assert deliver(good, bad) == (1, 1)
     assert deliver(bad, bad) == (0, 2)
     assert deliver(good, good) == (2, 0)
+
+
+@pytest.mark.parametrize("cells", [64, 1 << 24])
+def test_only_records_with_copies_are_compared(spark, scratch_dir, cells):
+    made_up = [(None, "x"), (None, "x"), (-7, "y"), *((n, str(n)) for n in range(500)), *((n, str(n)) for n in range(0, 500, 50) for _ in range(3))]
+    spark.createDataFrame(made_up, "record_id long, value string").write.parquet(f"{scratch_dir}/rows")
+    rows = spark.read.parquet(f"{scratch_dir}/rows")
+    found = without_copies(rows, "record_id", cells)
+    assert found.columns == rows.columns
+    assert sorted(map(str, found.collect())) == sorted(map(str, rows.distinct().collect()))
+
+
+def test_records_without_copies_stay_where_they_are(spark, scratch_dir):
+    spark.range(0, 1000, 1, 1).withColumnRenamed("id", "record_id").write.parquet(f"{scratch_dir}/rows")
+    found = jobs.dedup_records(spark, spark.read.parquet(f"{scratch_dir}/rows"), f"{scratch_dir}/found")
+    assert [r["record_id"] for r in found.collect()] == list(range(1000))
