@@ -39,6 +39,7 @@ SHINGLE = 5
 PERCENT = 75
 HUBS = 4  # sets of a list that all others in it are compared with first
 CELLS, CHUNK = 1 << 21, 1 << 16
+STEPS = 1024  # of a doubling, in the scale of counts
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -69,16 +70,17 @@ def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _add_chunks(rows: pd.DataFrame) -> pd.DataFrame:
     total = sum(np.frombuffer(zlib.decompress(c), "<u4").astype(np.int64) for c in rows["counts"])
-    return pd.DataFrame({"chunk": rows["chunk"][:1], "counts": [total.astype("<i8").tobytes()]})
+    steps = np.rint(np.log2(np.maximum(total, 1)) * STEPS)
+    return pd.DataFrame({"chunk": rows["chunk"][:1], "counts": [steps.astype("<u2").tobytes()]})
 
 
 def shingle_counts(texts: DataFrame) -> np.ndarray:
-    """How many documents fall into each cell; an array of fixed size."""
+    """How many documents fall into each cell, on a logarithmic scale; an array of fixed size."""
     chunks = texts.select("text").mapInArrow(_count_shingles, "chunk int, counts binary")
     summed = chunks.groupBy("chunk").applyInPandas(_add_chunks, "chunk int, counts binary").collect()
-    counts = np.zeros((CELLS // CHUNK, CHUNK), np.int64)
+    counts = np.zeros((CELLS // CHUNK, CHUNK), np.uint16)
     for row in summed:
-        counts[row["chunk"]] = np.frombuffer(row["counts"], "<i8")
+        counts[row["chunk"]] = np.frombuffer(row["counts"], "<u2")
     return counts.reshape(-1)
 
 
@@ -104,7 +106,7 @@ def profiles(texts: DataFrame, counts: np.ndarray) -> DataFrame:
         met = shared.value[_cell(own)]
         prefix = own[np.lexsort((own, met))[: n - -(-n * PERCENT // 100) + 1]]
         digest, shape = (int(np.uint64(xxhash.xxh3_64_intdigest(x.tobytes(), n)).astype(np.int64)) for x in (own, prefix))
-        return n, digest, prefix.view(np.int64), shape, float(np.log(met).mean()), _bitmap(own)
+        return n, digest, prefix.view(np.int64), shape, float(met.mean()), _bitmap(own)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.float64(), pa.binary()]

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .hash_cells import split_by_keys
+
 
 def newest_by_key(candidates: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
     """The candidate with the greatest ``precedence`` columns for each ``key``, taken whole.
@@ -29,12 +31,6 @@ def without_copies(rows: DataFrame, key: str, cells: int = 1 << 24) -> DataFrame
     their number. Rows of unmarked cells have no copy and stay where they are. ``rows`` is read
     again for each step, so it should come from a stored table.
     """
-    cell = F.pmod(F.xxhash64(key), F.lit(cells))
-    word, place = F.shiftright(cell, 6), (cell % 64).cast("int")
     repeated = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    mark = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-    marked = repeated.groupBy(word.alias("_word")).agg(F.bit_or(mark).alias("_marks"))
-    placed = rows.withColumn("_word", word).join(F.broadcast(marked), "_word", "left")
-    has_copy = F.coalesce(F.getbit("_marks", place), F.lit(0)) == 1
-    alone, several = (placed.filter(keep).select(*rows.columns) for keep in (~has_copy, has_copy))
+    several, alone = split_by_keys(rows, repeated, key, cells)
     return alone.unionByName(several.dropDuplicates([key]))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from qualitas.llm import exact_duplicates, mixing, near_duplicates, packing, page_text, repeated_passages, toxicity, url_filters, vector_search
 from qualitas.llm.huffman import Codebook, code_lengths
+from qualitas.operators.hash_cells import split_by_keys
 
 WORDS = [f"w{i}" for i in range(400)]
 DOCS = "doc_id long, text string, source string, size string"
@@ -218,3 +219,20 @@ def test_vector_search_takes_every_finite_vector(spark):
         scores = sorted((-sum(x * y for x, y in zip(whole[q], v, strict=True)), i) for i, v in enumerate(whole) if i != q)[:5]
         expected |= {(q, rank, i, -s if -(2**63) <= -s < 2**63 else None) for rank, (s, i) in enumerate(scores, 1)}
     assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_counts_of_shingles_take_little_memory_of_the_driver(spark):
+    counts = near_duplicates.shingle_counts(_docs(spark))
+    assert counts.nbytes <= 2 * near_duplicates.CELLS
+    in_one_text = near_duplicates.shingles("pre " + " ".join(WORDS[:4]))
+    in_three = near_duplicates.shingles(" ".join(WORDS[100:105]) + " " + WORDS[105])
+    assert counts[near_duplicates._cell(in_one_text)].max() < counts[near_duplicates._cell(in_three)].min()
+
+
+def test_splitting_by_keys_loses_no_row_with_a_key(spark):
+    rows = spark.range(-500, 500).select(F.when(F.col("id") != 7, F.col("id")).alias("key"), F.lit("x").alias("value"))
+    keys = rows.filter("key % 9 = 0 OR key IS NULL")
+    near, far = split_by_keys(rows, keys, "key", 1 << 12)
+    assert near.columns == far.columns == rows.columns
+    assert near.unionAll(far).exceptAll(rows).count() == 0 and near.count() + far.count() == 1000
+    assert keys.exceptAll(near).count() == 0 and near.count() < 200
