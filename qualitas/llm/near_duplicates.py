@@ -259,11 +259,15 @@ def find_clusters(spark: SparkSession, docs: DataFrame) -> DataFrame:
     joined = components(stage, links, "joined")
     members = led.join(joined, "node", "left").select("node", "lead", F.coalesce("component", "node").alias("component"))
     members = stage.table("members", members)
-    rest = _between_components(stage, shared, members)
-    links = links.unionByName(_linked(stage, texts, sets, rest, "rest"))
+    rest = _linked(stage, texts, sets, _between_components(stage, shared, members), "rest")
 
-    found = components(stage, links, "found")
-    ids = sets.select("node", "doc_id").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # The links found last join whole components, so only those few are connected once more.
+    for side in "ab":
+        rest = rest.join(members.select(F.col("node").alias(side), F.col("component").alias(f"component_{side}")), side)
+    found = components(stage, rest.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")), "found")
+    wider = found.select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    ids = sets.select("node", "doc_id").join(members.select("node", "component"), "node").join(wider, "component", "left")
+    ids = stage.table("ids", ids.select("node", "doc_id", F.coalesce("whole", "component").alias("component")))
     names = ids.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = ids.join(names, "component").select("node", "component_id")
     return rows.select("doc_id", "n", "node").join(named, "node", "left").select(
@@ -281,9 +285,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     found = find_clusters(spark, rows.select(F.col("_row").alias("doc_id"), "text"))
     found = stage.table("groups", found.select(F.col("doc_id").alias("_row"), "component_id"))
     several = found.filter("_row <> component_id").select("component_id").distinct()
-    members = found.join(several, "component_id").join(rows.select("_row", "doc_id"), "_row")
+    members = stage.table("members", found.join(several, "component_id").join(rows.select("_row", "doc_id"), "_row"))
     first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row")).alias("first"))
-    others = members.join(first.select("first._row"), "_row", "left_anti")
+    others = stage.table("others", members.join(first.select("first._row"), "_row", "left_anti").select("_row"))
     return rows_without_keys(rows, others, "_row").select(*docs.columns)
 
 
