@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from qualitas.llm import exact_duplicates, mixing, near_duplicates, packing, page_text, repeated_passages, toxicity, url_filters, vector_search
 from qualitas.llm.huffman import Codebook, code_lengths
+from qualitas.llm.words import gram_hashes
 from qualitas.operators.hash_cells import split_by_keys
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -78,6 +81,46 @@ def test_repeated_windows_are_removed_everywhere(spark):
     assert rows[4].n_words == 0 and rows[6].kept == "one two"
 
 
+def _repeats(texts, window=35):
+    """The words that no repeated window covers, by a count of all windows."""
+    texts = [(text or "").split() for text in texts]
+    counts = Counter(tuple(words[i : i + window]) for words in texts for i in range(len(words) - window + 1))
+    for words in texts:
+        gone = {i + k for i in range(len(words) - window + 1) if counts[tuple(words[i : i + window])] > 1 for k in range(window)}
+        yield len(words), len(gone), " ".join(word for i, word in enumerate(words) if i not in gone)
+
+
+@pytest.mark.parametrize("group_rows", [50_000, 3])
+def test_repeated_windows_match_a_count_of_all_windows(spark, group_rows):
+    rng = np.random.default_rng(8)
+    passages = [" ".join(f"p{n}" for n in rng.integers(0, 50, size)) for size in (34, 35, 60, 120)]
+    texts = [None, "", "few words", *passages, passages[2], "on and on " * 40]
+    for _ in range(60):
+        own = [" ".join(f"o{n}" for n in rng.integers(0, 500, size)) for size in rng.integers(0, 80, 3)]
+        texts.append(f"{own[0]}  {passages[rng.integers(4)]}\n{own[1]} {passages[rng.integers(4)][40:]} {own[2]}")
+    ids = [None, None, *[i // 2 for i in range(2, len(texts))]]  # ids are absent or repeated
+    docs = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string")
+    rows = repeated_passages.remove_repeats(spark, docs, group_rows=group_rows).collect()
+    expected = Counter((i, *row) for i, row in zip(ids, _repeats(texts), strict=True))
+    assert Counter(tuple(row) for row in rows) == expected
+
+
+def test_short_texts_are_searched_for_repeats_together(monkeypatch):
+    calls = []
+    monkeypatch.setattr(repeated_passages, "gram_hashes", lambda *given: calls.append(1) or gram_hashes(*given))
+    texts = [" ".join(f"w{(i * k) % 97}" for k in range(40 + i)) for i in range(1, 60)]
+
+    def anchors(*batches):
+        found = Counter()
+        for batch in repeated_passages._anchors(35)(pa.record_batch({"text": batch}) for batch in batches):
+            found.update(dict(zip(*batch.to_pydict().values(), strict=True)))
+        return found
+
+    together = anchors(texts)
+    assert len(calls) == 1
+    assert together == anchors(*[[text] for text in texts])
+
+
 def test_mix_repeats_documents_within_the_limit(spark):
     rows = mixing.sample_copies(spark, _docs(spark)).collect()
     assert len(rows) == 9 and all(0 <= r.copies <= 3 for r in rows)
