@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from qualitas.functions.columns import is_ascii
 from qualitas.operators import logs, sla
 from qualitas.plans import delivery_jobs, jobs
 from qualitas.plans import presets as P
@@ -110,6 +111,22 @@ def test_published_workforce_loads_as_it_was(spark, data_root, scratch_dir, fold
     assert again.count() == records.count() and again.exceptAll(expected).count() == 0
 
 
+def test_only_ascii_text_is_published_without_a_search(spark, data_root, scratch_dir):
+    # Made-up job titles; the last two hold bytes that are no UTF-8.
+    titles = ["'Clerk'", "''", "NULL", "'Caf\u00e9 \u00a3'", "'Head \u2013 Pay'", "'\U0001f600'", "CAST(X'41A3' AS STRING)", "CAST(X'E9' AS STRING)"]
+    rows = spark.sql(" UNION ALL ".join(f"SELECT {i} AS id, {title} AS title" for i, title in enumerate(titles)))
+    assert {r.id: r.ascii for r in rows.select("id", is_ascii("title").alias("ascii")).collect()} == {
+        0: True, 1: True, 2: None, 3: False, 4: False, 5: False, 6: False, 7: False,
+    }
+    one = spark.read.parquet(f"{data_root}/sf0.001/workforce_records.parquet").limit(1).drop("record_id", "generic_job_title")
+    records = one.crossJoin(rows.selectExpr("IF(id = 5, NULL, id) AS record_id", "title AS generic_job_title"))
+    found = delivery_jobs.publish_workforce(spark, records, scratch_dir).collect()
+    assert {r.record_id: r.generic_job_title for r in found} == {
+        0: "Clerk", 1: None, 2: None, 3: "Caf\u00e9 \u00a3", 4: "Head ? Pay", None: "?", 6: "A?", 7: "?",
+    }
+    assert {r[0] for r in spark.read.parquet(f"{scratch_dir}/lost_characters").collect()} == {None, 4, 6, 7}
+
+
 def test_a_failed_replacement_leaves_the_old_table(spark, scratch_dir):
     path = f"{scratch_dir}/table"
     replace_table(spark.range(5), path)
