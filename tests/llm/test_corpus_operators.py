@@ -121,6 +121,15 @@ def test_short_texts_are_searched_for_repeats_together(monkeypatch):
     assert together == anchors(*[[text] for text in texts])
 
 
+def test_subtrees_follow_inner_nodes_only(monkeypatch):
+    followed, factorize = [], repeated_passages.pd.factorize
+    monkeypatch.setattr(repeated_passages.pd, "factorize", lambda values: followed.append(len(values)) or factorize(values))
+    words = np.append(np.arange(1000), np.arange(100, 140))  # 40 of the words come again at the end
+    repeats = repeated_passages._deep_nodes(words, np.arange(len(words) - 34), 35)
+    assert np.flatnonzero(repeats).tolist() == [*range(100, 106), *range(1000, 1006)]
+    assert max(followed[1:]) < 80
+
+
 def test_mix_repeats_documents_within_the_limit(spark):
     rows = mixing.sample_copies(spark, _docs(spark)).collect()
     assert len(rows) == 9 and all(0 <= r.copies <= 3 for r in rows)
